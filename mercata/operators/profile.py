@@ -59,6 +59,14 @@ def column_info(t: Tables) -> DataFrame:
     return _union(parts)
 
 
+def _exact_mean(dtype: T.DataType, x) -> object:
+    """Mean as a double; decimals and integers divide exactly before the cast."""
+    if isinstance(dtype, (T.DoubleType, T.FloatType)):
+        return F.avg(x)
+    total = F.sum(x).cast("decimal(22,2)") if isinstance(dtype, T.DecimalType) else F.sum(x).cast("decimal(20,0)")
+    return F.try_divide(total, F.count(x).cast("decimal(20,0)")).cast("double")
+
+
 def numeric_stats(df: DataFrame, cols: list[str], exact: bool = True,
                   accuracy: int = 10000) -> list:
     """Aggregate expressions for the summary statistics of ``cols``.
@@ -75,7 +83,7 @@ def numeric_stats(df: DataFrame, cols: list[str], exact: bool = True,
             qs = F.percentile(xd, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
         else:
             qs = F.percentile_approx(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), accuracy).cast("array<double>")
-        out += [F.count(x).alias(f"c{i}"), F.avg(x).cast("double").alias(f"m{i}"),
+        out += [F.count(x).alias(f"c{i}"), _exact_mean(df.schema[c].dataType, x).alias(f"m{i}"),
                 F.stddev_samp(xd).alias(f"s{i}"), F.min(x).cast("double").alias(f"lo{i}"),
                 qs.alias(f"q{i}"), F.max(x).cast("double").alias(f"hi{i}")]
     return out
