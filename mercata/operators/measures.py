@@ -32,6 +32,20 @@ class Slicers:
     categories: tuple[str, ...] = ()
 
 
+def _months_later(s: Slicers | None) -> tuple[Slicers | None, tuple[str, ...]]:
+    """Split a selection for growth measures: month filters apply after the comparison.
+
+    A month slicer must not hide the prior month a selected month compares with.
+    """
+    if s is None or not s.year_months:
+        return s, ()
+    return Slicers(states=s.states, categories=s.categories), s.year_months
+
+
+def _keep_months(df: DataFrame, months: tuple[str, ...]) -> DataFrame:
+    return df.where(X.year_month("month").isin(list(months))) if months else df
+
+
 def selected_orders(t: Tables, s: Slicers | None = None) -> DataFrame:
     """The orders passing every given slicer (semi joins keep order grain)."""
     s = s or Slicers()
@@ -132,7 +146,8 @@ def _monthly_sales(t: Tables, s: Slicers | None = None) -> DataFrame:
 
 def sales_mom(t: Tables, s: Slicers | None = None) -> DataFrame:
     """Monthly payment sales with change against the prior calendar month."""
-    df = _with_prior(_monthly_sales(t, s), "sales", "prior_sales")
+    s, months = _months_later(s)
+    df = _keep_months(_with_prior(_monthly_sales(t, s), "sales", "prior_sales"), months)
     exact = X.money_ratio(F.col("sales") - F.col("prior_sales"), "prior_sales", 100)
     return df.select(
         "month", X.round2("sales").alias("sales"), X.round2("prior_sales").alias("prior_sales"),
@@ -142,9 +157,10 @@ def sales_mom(t: Tables, s: Slicers | None = None) -> DataFrame:
 
 def orders_mom(t: Tables, s: Slicers | None = None) -> DataFrame:
     """Monthly distinct orders with change against the prior calendar month."""
+    s, months = _months_later(s)
     monthly = (selected_orders(t, s).groupBy(X.month_start(TS).alias("month"))
                .agg(F.count_distinct("order_id").alias("orders")).where(F.col("month").isNotNull()))
-    df = _with_prior(monthly, "orders", "prior_orders")
+    df = _keep_months(_with_prior(monthly, "orders", "prior_orders"), months)
     variance = F.col("orders") - F.col("prior_orders")
     exact = X.exact_ratio(variance, "prior_orders", 100)
     return df.select("month", "orders", "prior_orders", variance.alias("variance"),
@@ -154,11 +170,12 @@ def orders_mom(t: Tables, s: Slicers | None = None) -> DataFrame:
 
 def customers_mom(t: Tables, s: Slicers | None = None) -> DataFrame:
     """Monthly distinct buyers with change against the prior calendar month."""
+    s, months = _months_later(s)
     monthly = (selected_orders(t, s).join(_persons(t), "customer_id")
                .groupBy(X.month_start(TS).alias("month"))
                .agg(F.count_distinct("customer_unique_id").alias("customers"))
                .where(F.col("month").isNotNull() & (F.col("customers") > 0)))
-    df = _with_prior(monthly, "customers", "prior_customers")
+    df = _keep_months(_with_prior(monthly, "customers", "prior_customers"), months)
     exact = X.exact_ratio(F.col("customers") - F.col("prior_customers"), "prior_customers", 100)
     return df.select("month", "customers", "prior_customers", X.round2(exact).alias("mom_pct"),
                      X.signed_pct_text(exact).alias("mom_text")).orderBy("month")
@@ -202,12 +219,13 @@ def top_bottom_cities(t: Tables, n: int = 5, s: Slicers | None = None) -> DataFr
 
 def city_sales_growth(t: Tables, s: Slicers | None = None) -> DataFrame:
     """Monthly payment sales per customer city with growth against its prior month."""
+    s, months = _months_later(s)
     c = t.customers.select("customer_id", F.col("customer_city").alias("city"),
                            F.col("customer_state").alias("state"))
     o = (selected_orders(t, s).select("order_id", "customer_id", X.month_start(TS).alias("month"))
          .join(order_payment_totals(t), "order_id", "left").join(c, "customer_id"))
     monthly = o.groupBy("city", "state", "month").agg(F.sum("sales").alias("sales"))
-    df = _with_prior(monthly, "sales", "prior_sales", ["city", "state"])
+    df = _keep_months(_with_prior(monthly, "sales", "prior_sales", ["city", "state"]), months)
     variance = F.col("sales") - F.col("prior_sales")
     return df.select("city", "state", "month", X.round2("sales").alias("sales"),
                      X.round2("prior_sales").alias("prior_sales"), X.round2(variance).alias("variance"),
