@@ -166,3 +166,24 @@ def estimated_at() -> Column:
 def item_value() -> Column:
     """Item revenue: price plus freight, exact in cents."""
     return F.col("price") + F.col("freight_value")
+
+
+def orders_count(cond: Column | None = None) -> Column:
+    """Orders in an order-grain frame (one row per order), optionally where ``cond``.
+
+    order_id is the key of the orders table, so counting its non-null values
+    on a frame with one row per order counts distinct orders without the
+    extra shuffle a distinct count needs.
+    """
+    oid = F.col("order_id")
+    return F.count(oid if cond is None else F.when(cond, oid))
+
+
+def sql_ident(name: str) -> str:
+    """A column name quoted for a SQL expression."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def sql_str(text: str) -> str:
+    """A string literal for a SQL expression."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

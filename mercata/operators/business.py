@@ -23,10 +23,10 @@ def business_summary(t: Tables) -> DataFrame:
     """
     items = t.order_items.agg(X.round2(F.sum(X.item_value())).alias("total_revenue"),
                               F.count(F.lit(1)).alias("total_order_items"))
-    orders = t.orders.agg(F.count_distinct("order_id").alias("total_orders"))
+    orders = t.orders.agg(X.orders_count().alias("total_orders"))
     known = t.orders.select("order_id").distinct()
     aov = (order_item_totals(t).join(known, "order_id", "left_semi")
-           .agg(X.round2(X.money_ratio(F.sum("item_value"), F.count_distinct("order_id")))
+           .agg(X.round2(X.money_ratio(F.sum("item_value"), X.orders_count()))
                 .alias("average_order_value")))
     customers = t.customers.agg(F.count_distinct("customer_id").alias("total_customers"))
     sellers = t.sellers.agg(F.count_distinct("seller_id").alias("total_sellers"))
@@ -102,7 +102,7 @@ def customer_lifetime_value(t: Tables, n: int = 20) -> DataFrame:
     po = _person_orders(t).join(order_item_totals(t).select("order_id", "item_value"), "order_id", "left")
     agg = po.groupBy("customer_unique_id").agg(
         F.count_distinct("customer_id").alias("customer_ids"),
-        F.count_distinct("order_id").alias("total_orders"),
+        X.orders_count().alias("total_orders"),
         X.round2(F.sum("item_value")).alias("lifetime_value"))
     return (agg.where(F.col("total_orders") > 0)
             .orderBy(F.col("total_orders").desc(), F.asc("customer_unique_id")).limit(n))
@@ -111,7 +111,7 @@ def customer_lifetime_value(t: Tables, n: int = 20) -> DataFrame:
 def order_frequency_distribution(t: Tables) -> DataFrame:
     """How many persons placed zero, one, two or more orders."""
     per_person = _person_orders(t).groupBy("customer_unique_id").agg(
-        F.count_distinct("order_id").alias("order_count"))
+        X.orders_count().alias("order_count"))
     return (per_person.groupBy("order_count").agg(F.count(F.lit(1)).alias("num_customers"))
             .orderBy(F.col("order_count").desc()))
 

@@ -22,7 +22,7 @@ def buyer_orders(t: Tables) -> DataFrame:
 
 
 def _orders_per_buyer(t: Tables) -> DataFrame:
-    return buyer_orders(t).groupBy("customer_unique_id").agg(F.count_distinct("order_id").alias("n"))
+    return buyer_orders(t).groupBy("customer_unique_id").agg(X.orders_count().alias("n"))
 
 
 def repeat_purchase_rate(t: Tables) -> DataFrame:
@@ -83,7 +83,7 @@ def repeat_rate_by_review(t: Tables) -> DataFrame:
     """
     bo = buyer_orders(t)
     per_buyer = bo.groupBy("customer_unique_id").agg(
-        F.count_distinct("order_id").alias("n"),
+        X.orders_count().alias("n"),
         F.min(F.struct("order_purchase_timestamp", "order_id")).getField("order_id").alias("order_id"))
     r = parse_timestamps(t.reviews.select("order_id", "review_id", "review_score",
                                           "review_creation_date", "review_answer_timestamp"),
@@ -110,6 +110,6 @@ def approx_monthly_buyers(t: Tables, rsd: float = 0.01) -> DataFrame:
     o = t.orders.select("order_id", "customer_id", X.month_start("order_purchase_timestamp").alias("month"))
     persons = t.customers.select("customer_id", "customer_unique_id")
     return (o.join(persons, "customer_id", "left").groupBy("month")
-            .agg(F.count_distinct("order_id").alias("orders"),
+            .agg(X.orders_count().alias("orders"),
                  F.approx_count_distinct("customer_unique_id", rsd).alias("buyers"))
             .where(F.col("month").isNotNull()).orderBy("month"))

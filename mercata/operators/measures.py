@@ -72,10 +72,10 @@ def _headline() -> list[Column]:
     delay = X.seconds_between(X.delivered_at(), X.estimated_at())
     return [
         F.sum("sales").alias("_sales"),
-        F.count_distinct("order_id").alias("orders"),
+        X.orders_count().alias("orders"),
         F.count_distinct("customer_unique_id").alias("customers"),
-        F.count_distinct(F.when(X.is_delivered(), F.col("order_id"))).alias("_delivered"),
-        F.count_distinct(F.when(X.is_delivered() & (X.delivered_at() <= X.estimated_at()), F.col("order_id"))).alias("_on_time"),
+        X.orders_count(X.is_delivered()).alias("_delivered"),
+        X.orders_count(X.is_delivered() & (X.delivered_at() <= X.estimated_at())).alias("_on_time"),
         F.sum(delay).alias("_delay_sum"), F.count(delay).alias("_delay_n"),
         F.sum(F.when(X.delivered_at() > X.estimated_at(), delay)).alias("_late_sum"),
         F.count(F.when(X.delivered_at() > X.estimated_at(), delay)).alias("_late_n"),
@@ -117,7 +117,7 @@ def kpi_trend(t: Tables, grain: str = "month", s: Slicers | None = None) -> Data
     """
     df = order_facts(t, s).withColumn("period", X.period_start(TS, grain))
     agg = df.groupBy("period").agg(F.sum("sales").alias("_sales"),
-                                   F.count_distinct("order_id").alias("orders"),
+                                   X.orders_count().alias("orders"),
                                    F.count_distinct("customer_unique_id").alias("customers"))
     step = {"day": "INTERVAL 1 DAY", "month": "INTERVAL 1 MONTH",
             "quarter": "INTERVAL 3 MONTH", "year": "INTERVAL 1 YEAR"}[grain]
@@ -159,7 +159,7 @@ def orders_mom(t: Tables, s: Slicers | None = None) -> DataFrame:
     """Monthly distinct orders with change against the prior calendar month."""
     s, months = _months_later(s)
     monthly = (selected_orders(t, s).groupBy(X.month_start(TS).alias("month"))
-               .agg(F.count_distinct("order_id").alias("orders")).where(F.col("month").isNotNull()))
+               .agg(X.orders_count().alias("orders")).where(F.col("month").isNotNull()))
     df = _keep_months(_with_prior(monthly, "orders", "prior_orders"), months)
     variance = F.col("orders") - F.col("prior_orders")
     exact = X.exact_ratio(variance, "prior_orders", 100)
@@ -252,8 +252,8 @@ def payment_mix_trend(t: Tables, s: Slicers | None = None) -> DataFrame:
 def order_status_funnel(t: Tables, s: Slicers | None = None) -> DataFrame:
     """Orders and share per status at order grain."""
     o = selected_orders(t, s)
-    total = o.agg(F.count_distinct("order_id").alias("_all"))
-    agg = o.groupBy("order_status").agg(F.count_distinct("order_id").alias("orders"))
+    total = o.agg(X.orders_count().alias("_all"))
+    agg = o.groupBy("order_status").agg(X.orders_count().alias("orders"))
     return (agg.crossJoin(total).select("order_status", "orders", X.pct("orders", "_all").alias("share_pct"))
             .orderBy(F.col("orders").desc(), F.asc_nulls_last("order_status")))
 
@@ -262,7 +262,7 @@ def undelivered_orders(t: Tables, s: Slicers | None = None) -> DataFrame:
     """Orders not delivered, per purchase month and status."""
     o = selected_orders(t, s).where(~F.col("order_status").eqNullSafe(F.lit("delivered")))
     agg = o.groupBy(X.month_start(TS).alias("month"), "order_status").agg(
-        F.count_distinct("order_id").alias("orders"))
+        X.orders_count().alias("orders"))
     return agg.orderBy(F.asc_nulls_last("month"), F.col("orders").desc(), F.asc_nulls_last("order_status"))
 
 
@@ -272,8 +272,8 @@ def top_late_cities(t: Tables, n: int = 10, s: Slicers | None = None) -> DataFra
                            F.col("customer_state").alias("state"))
     o = selected_orders(t, s).where(X.is_delivered() & X.delivered_at().isNotNull()).join(c, "customer_id")
     agg = o.groupBy("city", "state").agg(
-        F.count_distinct("order_id").alias("delivered_orders"),
-        F.count_distinct(F.when(X.delivered_at() > X.estimated_at(), F.col("order_id"))).alias("late_orders"))
+        X.orders_count().alias("delivered_orders"),
+        X.orders_count(X.delivered_at() > X.estimated_at()).alias("late_orders"))
     return (agg.select("city", "state", "delivered_orders", "late_orders",
                        X.pct("late_orders", "delivered_orders").alias("late_rate_pct"))
             .orderBy(F.col("late_orders").desc(), F.asc("city"), F.asc("state")).limit(n))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mercata.functions import expressions as X
+from mercata.functions.stats import exact_quantiles
 from mercata.operators.model import enrich_items, with_durations
 
 from mercata.tables import Tables
@@ -49,13 +50,14 @@ def column_info(t: Tables) -> DataFrame:
     """Per table and column: position, stored type and non-null count."""
     parts = []
     for name, df in t.items():
-        counts = df.agg(*[F.count(F.col(f"`{c}`")).alias(f"n{i}") for i, c in enumerate(df.columns)])
-        structs = [F.struct(F.lit(name).alias("table_name"), F.lit(f.name).alias("column_name"),
-                            F.lit(i + 1).cast("int").alias("position"),
-                            F.lit(f.dataType.simpleString()).alias("data_type"),
-                            F.col(f"n{i}").cast("bigint").alias("non_null_count"))
-                   for i, f in enumerate(df.schema.fields)]
-        parts.append(_rows_from_structs(counts, structs))
+        counts = df.selectExpr(*[f"count({X.sql_ident(c)}) AS n{i}" for i, c in enumerate(df.columns)])
+        rows = ", ".join(f"{X.sql_str(f.name)}, {i + 1}, {X.sql_str(f.dataType.simpleString())}, n{i}"
+                         for i, f in enumerate(df.schema.fields))
+        parts.append(counts.selectExpr(
+            f"{X.sql_str(name)} AS table_name",
+            f"stack({len(df.columns)}, {rows}) AS (column_name, position, data_type, non_null_count)"
+        ).selectExpr("table_name", "column_name", "CAST(position AS INT) AS position", "data_type",
+                     "CAST(non_null_count AS BIGINT) AS non_null_count"))
     return _union(parts)
 
 
@@ -68,7 +70,7 @@ def _exact_mean(dtype: T.DataType, x) -> object:
 
 
 def numeric_stats(df: DataFrame, cols: list[str], exact: bool = True,
-                  accuracy: int = 10000) -> list:
+                  accuracy: int = 10000, quantiles: bool = True) -> list:
     """Aggregate expressions for the summary statistics of ``cols``.
 
     Quartiles are exact and linearly interpolated (``percentile``) or, with
@@ -85,7 +87,9 @@ def numeric_stats(df: DataFrame, cols: list[str], exact: bool = True,
             qs = F.percentile_approx(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), accuracy).cast("array<double>")
         out += [F.count(x).alias(f"c{i}"), _exact_mean(df.schema[c].dataType, x).alias(f"m{i}"),
                 F.stddev_samp(xd).alias(f"s{i}"), F.min(x).cast("double").alias(f"lo{i}"),
-                qs.alias(f"q{i}"), F.max(x).cast("double").alias(f"hi{i}")]
+                F.max(x).cast("double").alias(f"hi{i}")]
+        if quantiles:
+            out.append(qs.alias(f"q{i}"))
     return out
 
 
@@ -100,21 +104,45 @@ def _stat_struct(i: int, labels: list) -> object:
                     F.col(f"hi{i}").alias("max"))
 
 
+def _describe(df: DataFrame, cols: list[str], labels: list[tuple], label_names: list[str],
+              method: str) -> DataFrame:
+    """Summary statistics of ``cols`` of ``df``, one row per column, labelled by ``labels``."""
+    one = df.agg(*numeric_stats(df, cols, exact=True, quantiles=method == "percentile"))
+    if method == "percentile":
+        return _rows_from_structs(one, [
+            _stat_struct(i, [F.lit(v).alias(n) for v, n in zip(lab, label_names)])
+            for i, lab in enumerate(labels)])
+    if method != "refine":
+        raise ValueError(f"unknown quantile method {method!r}")
+    quartiles = exact_quantiles(df, cols, (0.25, 0.5, 0.75))
+    structs = []
+    for i, (c, lab) in enumerate(zip(cols, labels)):
+        q25, q50, q75 = quartiles[c]
+        structs.append(F.struct(
+            *[F.lit(v).alias(n) for v, n in zip(lab, label_names)],
+            F.col(f"c{i}").cast("bigint").alias("count"), F.col(f"m{i}").alias("mean"),
+            F.when(F.col(f"c{i}") >= 2, F.col(f"s{i}")).alias("std"), F.col(f"lo{i}").alias("min"),
+            F.lit(q25).cast("double").alias("q25"), F.lit(q50).cast("double").alias("q50"),
+            F.lit(q75).cast("double").alias("q75"), F.col(f"hi{i}").alias("max")))
+    return _rows_from_structs(one, structs)
+
+
 DESCRIBED_TABLES = ("order_items", "order_payments", "order_reviews", "products", "geolocations")
 
 
-def describe_numeric(t: Tables, tables=DESCRIBED_TABLES) -> DataFrame:
-    """Count, mean, sample std, min, exact quartiles and max of every numeric column."""
+def describe_numeric(t: Tables, tables=DESCRIBED_TABLES, method: str = "refine") -> DataFrame:
+    """Count, mean, sample std, min, exact quartiles and max of every numeric column.
+
+    ``method="refine"`` finds the exact quartiles with bounded memory per task
+    (:func:`mercata.functions.stats.exact_quantiles`); ``"percentile"`` uses
+    Spark's ``percentile``, which holds each column's distinct values in one task.
+    """
     parts = []
     for name in tables:
         df = t.table(name)
         cols = [f.name for f in df.schema.fields if isinstance(f.dataType, NUMERIC_TYPES)]
-        if not cols:
-            continue
-        one = df.agg(*numeric_stats(df, cols))
-        parts.append(_rows_from_structs(one, [
-            _stat_struct(i, [F.lit(name).alias("table_name"), F.lit(c).alias("column_name")])
-            for i, c in enumerate(cols)]))
+        if cols:
+            parts.append(_describe(df, cols, [(name, c) for c in cols], ["table_name", "column_name"], method))
     return _union(parts)
 
 
@@ -174,7 +202,7 @@ def describe_categorical(t: Tables, tables=("shop_orders", "customers")) -> Data
                     F.col("_top.v").alias("top"), (-F.col("_top.k")).cast("bigint").alias("freq")))
 
 
-def describe_duration(t: Tables) -> DataFrame:
+def describe_duration(t: Tables, method: str = "refine") -> DataFrame:
     """Statistics of delay and lead time in seconds, over all and over delivered orders."""
     o = with_durations(t.orders).select(
         "delay_seconds", "lead_time_seconds",
@@ -184,10 +212,7 @@ def describe_duration(t: Tables) -> DataFrame:
                  F.when(F.col("_d"), F.col("lead_time_seconds")).alias("lead_delivered"))
     cols = ["delay_seconds", "lead_time_seconds", "delay_delivered", "lead_delivered"]
     labels = [("delay", "all"), ("lead_time", "all"), ("delay", "delivered"), ("lead_time", "delivered")]
-    one = o.agg(*numeric_stats(o, cols))
-    return _rows_from_structs(one, [
-        _stat_struct(i, [F.lit(m).alias("measure"), F.lit(p).alias("population")])
-        for i, (m, p) in enumerate(labels)])
+    return _describe(o, cols, labels, ["measure", "population"], method)
 
 
 def value_counts(t: Tables) -> DataFrame:
@@ -215,9 +240,9 @@ def orders_overview(t: Tables) -> DataFrame:
     o = t.orders
     d = F.to_date("order_purchase_timestamp")
     one = o.agg(
-        F.count_distinct("order_id").alias("total_orders"),
-        F.count_distinct(F.when(F.col("order_status") == "delivered", F.col("order_id"))).alias("delivered_orders"),
-        F.count_distinct(F.when(F.col("order_status") == "canceled", F.col("order_id"))).alias("canceled_orders"),
+        X.orders_count().alias("total_orders"),
+        X.orders_count(F.col("order_status") == "delivered").alias("delivered_orders"),
+        X.orders_count(F.col("order_status") == "canceled").alias("canceled_orders"),
         F.min(d).cast("string").alias("first_purchase_date"),
         F.max(d).cast("string").alias("last_purchase_date"))
     return X.metric_rows(one, ["total_orders", "delivered_orders", "canceled_orders",

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from mercata.functions import expressions as X
 from mercata.tables import Tables
 
 
@@ -25,14 +26,17 @@ def _q(c: str):
 
 
 def null_counts(df: DataFrame, table_name: str, cols: list[str] | None = None) -> DataFrame:
-    """``table_name, column_name, null_count`` for ``cols`` (default all), one scan."""
+    """``table_name, column_name, null_count`` for ``cols`` (default all), one scan.
+
+    All counts are one global aggregate, then ``stack`` turns the row into one
+    row per column.
+    """
     cols = list(cols or df.columns)
-    one = df.agg(F.count(F.lit(1)).alias("_rows"),
-                 *[F.count(_q(c)).alias(f"n{i}") for i, c in enumerate(cols)])
-    return one.select(F.explode(F.array(*[
-        F.struct(F.lit(table_name).alias("table_name"), F.lit(c).alias("column_name"),
-                 (F.col("_rows") - F.col(f"n{i}")).cast("bigint").alias("null_count"))
-        for i, c in enumerate(cols)])).alias("_r")).select("_r.*")
+    one = df.selectExpr("count(1) AS _rows", *[f"count({X.sql_ident(c)}) AS n{i}" for i, c in enumerate(cols)])
+    pairs = ", ".join(f"{X.sql_str(c)}, _rows - n{i}" for i, c in enumerate(cols))
+    return one.selectExpr(f"{X.sql_str(table_name)} AS table_name",
+                          f"stack({len(cols)}, {pairs}) AS (column_name, null_count)"
+                          ).selectExpr("table_name", "column_name", "CAST(null_count AS BIGINT) AS null_count")
 
 
 def null_counts_all(t: Tables) -> DataFrame:

@@ -29,7 +29,7 @@ def _orders_by_place(t: Tables, n: int, place: list[str]) -> DataFrame:
     o = t.orders.select("order_id", "customer_id").join(
         orders_with_item_value(t).select("order_id", "item_value"), "order_id")
     agg = o.join(c, "customer_id").groupBy(*place).agg(
-        F.count_distinct("order_id").alias("total_orders"),
+        X.orders_count().alias("total_orders"),
         X.round2(F.sum("item_value")).alias("total_revenue"))
     return agg.orderBy(F.col("total_orders").desc(), *[F.asc(p) for p in place]).limit(n)
 

@@ -19,9 +19,9 @@ TS = "order_purchase_timestamp"
 
 def _share_of_orders(t: Tables, key_cols: list, names: list[str]) -> DataFrame:
     o = t.orders
-    total = o.agg(F.count_distinct("order_id").alias("_all"))
+    total = o.agg(X.orders_count().alias("_all"))
     counts = o.groupBy(*[c.alias(n) for c, n in zip(key_cols, names)]).agg(
-        F.count_distinct("order_id").alias("orders_count"))
+        X.orders_count().alias("orders_count"))
     return counts.crossJoin(total).select(*names, "orders_count",
                                           X.pct("orders_count", "_all").alias("pct_of_total"))
 
@@ -46,7 +46,7 @@ def orders_with_item_value(t: Tables) -> DataFrame:
 
 def _revenue_by(t: Tables, keys: list, order: list[str], orders_name: str = "orders_count") -> DataFrame:
     agg = orders_with_item_value(t).groupBy(*keys).agg(
-        F.count_distinct("order_id").alias(orders_name),
+        X.orders_count().alias(orders_name),
         X.round2(F.sum("item_value")).alias("total_revenue"))
     return agg.orderBy(*order)
 
@@ -75,7 +75,7 @@ def month_seasonality(t: Tables) -> DataFrame:
     The mean is per item row, not per order, as the metric is defined.
     """
     agg = orders_with_item_value(t).groupBy(F.month(F.to_date(TS)).alias("month")).agg(
-        F.count_distinct("order_id").alias("orders"),
+        X.orders_count().alias("orders"),
         F.sum("item_value").alias("_rev"),
         F.sum("n_items").alias("_n"))
     return agg.select("month", "orders", X.round2("_rev").alias("total_revenue"),

@@ -35,7 +35,7 @@ def read_csv_table(spark: SparkSession, path: str, table: str,
 def read_raw(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> Tables:
     """The nine raw tables under ``data_dir`` as ``<name>.parquet`` or ``<name>.csv``."""
     if fmt == "parquet":
-        return Tables.from_parquet(spark, data_dir)
+        return Tables.from_parquet(spark, data_dir, infer_schema=True)
     if fmt == "csv":
         root = data_dir.rstrip("/")
         return Tables({n: read_csv_table(spark, f"{root}/{n}.csv", n) for n in TABLE_NAMES})

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +19,8 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     known columns are added as typed nulls, and unknown columns pass through
     as strings after the known ones.
     """
+    if [(f.name, f.dataType) for f in df.schema.fields] == [(f.name, f.dataType) for f in schema.fields]:
+        return df
     present = set(df.columns)
     cols: list[Column] = []
     for field in schema.fields:
@@ -47,25 +49,43 @@ class Tables:
     the columns each query needs down to the Parquet scan.
     """
 
-    def __init__(self, frames: Mapping[str, DataFrame]):
+    def __init__(self, frames: Mapping[str, DataFrame | Callable[[], DataFrame]]):
         missing = [n for n in TABLE_NAMES if n not in frames]
         if missing:
             raise ValueError(f"missing tables: {missing}")
-        self._frames = {n: conform(frames[n], RAW_SCHEMAS[n]) for n in TABLE_NAMES}
+        self._sources = {n: frames[n] for n in TABLE_NAMES}
+        self._frames: dict[str, DataFrame] = {}
+
+    def _get(self, name: str) -> DataFrame:
+        # Tables are bound on first use, so a query pays only for what it reads.
+        if name not in self._frames:
+            src = self._sources[name]
+            df = src if isinstance(src, DataFrame) else src()
+            self._frames[name] = conform(df, RAW_SCHEMAS[name])
+        return self._frames[name]
 
     @classmethod
     def from_parquet(cls, spark: SparkSession, data_dir: str,
-                     names: Mapping[str, str] | None = None) -> "Tables":
+                     names: Mapping[str, str] | None = None,
+                     infer_schema: bool = False) -> "Tables":
         """Read ``<data_dir>/<name>.parquet`` for each table.
 
+        By default the scan uses the fixed schema, which Parquet binds by
+        column name and which spares reading file footers to infer it; other
+        stored columns are then not read. With ``infer_schema`` the stored
+        schema is read first, so extra columns pass through as strings.
         ``names`` maps a table name to a different file or folder name.
         """
         names = dict(names or {})
         root = data_dir.rstrip("/")
-        frames = {}
-        for n in TABLE_NAMES:
-            frames[n] = spark.read.parquet(f"{root}/{names.get(n, n + '.parquet')}")
-        return cls(frames)
+
+        def reader(n: str) -> Callable[[], DataFrame]:
+            path = f"{root}/{names.get(n, n + '.parquet')}"
+            if infer_schema:
+                return lambda: spark.read.parquet(path)
+            return lambda: spark.read.schema(RAW_SCHEMAS[n]).parquet(path)
+
+        return cls({n: reader(n) for n in TABLE_NAMES})
 
     @classmethod
     def from_frames(cls, spark: SparkSession, **frames: DataFrame) -> "Tables":
@@ -76,43 +96,43 @@ class Tables:
         return cls(full)
 
     def table(self, name: str) -> DataFrame:
-        return self._frames[name]
+        return self._get(name)
 
     def items(self):
-        return self._frames.items()
+        return [(n, self._get(n)) for n in TABLE_NAMES]
 
     @property
     def orders(self) -> DataFrame:
-        return self._frames["shop_orders"]
+        return self._get("shop_orders")
 
     @property
     def customers(self) -> DataFrame:
-        return self._frames["customers"]
+        return self._get("customers")
 
     @property
     def order_items(self) -> DataFrame:
-        return self._frames["order_items"]
+        return self._get("order_items")
 
     @property
     def payments(self) -> DataFrame:
-        return self._frames["order_payments"]
+        return self._get("order_payments")
 
     @property
     def reviews(self) -> DataFrame:
-        return self._frames["order_reviews"]
+        return self._get("order_reviews")
 
     @property
     def products(self) -> DataFrame:
-        return self._frames["products"]
+        return self._get("products")
 
     @property
     def sellers(self) -> DataFrame:
-        return self._frames["sellers"]
+        return self._get("sellers")
 
     @property
     def geolocations(self) -> DataFrame:
-        return self._frames["geolocations"]
+        return self._get("geolocations")
 
     @property
     def translation(self) -> DataFrame:
-        return self._frames["category_translation"]
+        return self._get("category_translation")
