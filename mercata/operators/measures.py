@@ -109,6 +109,32 @@ def sliced_kpis(t: Tables, s: Slicers | None = None) -> DataFrame:
     return order_facts(t, s).agg(*_headline()).select(*_headline_cols().values())
 
 
+SLICER_DIMENSIONS = ("year_month", "customer_state", "product_category", "order_status")
+
+
+def kpis_by(t: Tables, by: list[str], s: Slicers | None = None) -> DataFrame:
+    """The headline measures per value of the slicer dimensions ``by``.
+
+    Dimensions: year_month, customer_state, order_status and product_category.
+    An order counts once in every category it contains, so category rows
+    overlap like the category slicer does.
+    """
+    unknown = [b for b in by if b not in SLICER_DIMENSIONS]
+    if unknown:
+        raise ValueError(f"unknown dimensions {unknown}; use {SLICER_DIMENSIONS}")
+    df = order_facts(t, s).withColumn("year_month", X.year_month(TS))
+    if "customer_state" in by:
+        df = df.join(t.customers.select("customer_id", "customer_state"), "customer_id", "left")
+    if "product_category" in by:
+        cats = product_categories(t).select("product_id", F.col("product_category_name_english").alias("product_category"))
+        bridge = (t.order_items.select("order_id", "product_id").join(cats, "product_id")
+                  .select("order_id", "product_category").distinct())
+        df = df.join(bridge, "order_id", "left")
+    # The bridge is distinct per (order, category), so every group still has
+    # one row per order and the order counts stay exact.
+    return df.groupBy(*by).agg(*_headline()).select(*by, *_headline_cols().values())
+
+
 def kpi_trend(t: Tables, grain: str = "month", s: Slicers | None = None) -> DataFrame:
     """Sales, orders and customers per period, gaps filled with zeros.
 

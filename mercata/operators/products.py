@@ -93,33 +93,71 @@ def categories_by_weighted_value(t: Tables, n: int = 10) -> DataFrame:
     return _two_sided(df, "weighted_value", n, [F.asc(CATEGORY)])
 
 
-def category_performance(t: Tables) -> DataFrame:
+def order_category_items(t: Tables) -> DataFrame:
+    """Items whose product exists, summed per order and English category.
+
+    One row per (order_id, category) with item rows and price sum; pairing
+    these with an order's reviews gives the item-by-review fan-out without
+    materialising one row per item and review.
+    """
+    cats = product_categories(t).select("product_id", F.col("product_category_name_english").alias(CATEGORY))
+    return (t.order_items.select("order_id", "product_id", "price").join(cats, "product_id")
+            .groupBy("order_id", CATEGORY)
+            .agg(F.count(F.lit(1)).alias("n_items"), F.sum("price").alias("price_sum")))
+
+
+def category_performance(t: Tables, fanout_safe: bool = False) -> DataFrame:
     """Per English category: orders, units, revenue, mean price and review measures.
 
     Items are paired with every review row of their order, so a second review
     doubles an item's units and revenue and an unreviewed item scores 0; this
-    is the fan-out the report is defined with.
+    is the fan-out the report is defined with. ``fanout_safe=True`` instead
+    takes each order's mean score once per item, so units and revenue count
+    every item once.
     """
-    cats = product_categories(t).select("product_id", F.col("product_category_name_english").alias(CATEGORY))
-    items = t.order_items.select("order_id", "product_id", "price").join(cats, "product_id")
+    if fanout_safe:
+        return _category_performance_per_order(t)
     reviews = t.reviews.select("order_id", "review_id", "review_score")
-    joined = items.join(reviews, "order_id", "left")
+    joined = order_category_items(t).join(reviews, "order_id", "left")
+    units = F.sum("n_items")
     agg = joined.groupBy(CATEGORY).agg(
         F.count_distinct("order_id").alias("orders_containing_category"),
-        F.count(F.lit(1)).alias("units_sold"),
-        F.sum("price").alias("_revenue"),
-        X.money_mean("price").alias("_avg_price"),
-        X.int_mean(F.coalesce(F.col("review_score"), F.lit(0))).alias("_avg_score"),
+        units.alias("units_sold"),
+        F.sum("price_sum").alias("_revenue"),
+        F.sum(F.col("n_items") * F.coalesce(F.col("review_score"), F.lit(0))).alias("_score_sum"),
         F.count_distinct("review_id").alias("total_reviews"))
     return agg.select(
-        CATEGORY, "orders_containing_category", "units_sold",
+        CATEGORY, "orders_containing_category", F.col("units_sold").cast("bigint").alias("units_sold"),
         X.round2("_revenue").alias("product_revenue"),
-        X.round2("_avg_price").alias("avg_price"),
-        X.round2("_avg_score").alias("avg_review_score"),
+        X.round2(X.money_ratio("_revenue", "units_sold")).alias("avg_price"),
+        X.round2(X.exact_ratio("_score_sum", "units_sold")).alias("avg_review_score"),
         "total_reviews", "_revenue",
     ).orderBy(F.col("_revenue").desc(), F.asc_nulls_last(CATEGORY)).drop("_revenue")
 
 
+def _category_performance_per_order(t: Tables) -> DataFrame:
+    r = t.reviews
+    per_order = r.groupBy("order_id").agg(F.sum("review_score").alias("_s"), F.count("review_score").alias("_n"))
+    oc = order_category_items(t)
+    joined = oc.join(per_order, "order_id", "left")
+    order_mean = X.exact_ratio("_s", "_n")
+    ids = (oc.select("order_id", CATEGORY)
+           .join(r.select("order_id", "review_id").where(F.col("review_id").isNotNull()), "order_id")
+           .groupBy(CATEGORY).agg(F.count_distinct("review_id").alias("total_reviews")))
+    agg = joined.groupBy(CATEGORY).agg(
+        F.count(F.lit(1)).alias("orders_containing_category"),
+        F.sum("n_items").alias("units_sold"),
+        F.sum("price_sum").alias("_revenue"),
+        F.sum(F.col("n_items") * F.coalesce(order_mean, F.lit(0))).alias("_score_sum"))
+    return (agg.join(ids, agg[CATEGORY].eqNullSafe(ids[CATEGORY]), "left").select(
+        agg[CATEGORY], "orders_containing_category", F.col("units_sold").cast("bigint").alias("units_sold"),
+        X.round2("_revenue").alias("product_revenue"),
+        X.round2(X.money_ratio("_revenue", "units_sold")).alias("avg_price"),
+        X.round2(F.try_divide(F.col("_score_sum"), F.col("units_sold").cast("decimal(20,0)"))).alias("avg_review_score"),
+        F.coalesce(F.col("total_reviews"), F.lit(0)).alias("total_reviews"), "_revenue")
+        .orderBy(F.col("_revenue").desc(), F.asc_nulls_last(agg[CATEGORY])).drop("_revenue"))
+
+
 def category_concentration(t: Tables) -> DataFrame:
     """Each English category's share of item revenue, rank and cumulative share.
 

@@ -21,6 +21,15 @@ NUMERIC_TYPES = (T.IntegerType, T.LongType, T.ShortType, T.ByteType, T.DecimalTy
 STAT_COLUMNS = ("count", "mean", "std", "min", "q25", "q50", "q75", "max")
 
 
+def preview(df: DataFrame, n: int = 10, order_by: list | None = None) -> DataFrame:
+    """The first ``n`` rows of ``df`` by ``order_by`` (default: all columns), as a top-k.
+
+    Every sort ends with all columns, so ties never depend on file order.
+    """
+    keys = list(order_by or []) + [F.asc_nulls_last(f"`{c}`") for c in df.columns]
+    return df.orderBy(*keys).limit(n)
+
+
 def table_preview(t: Tables, n: int = 10) -> DataFrame:
     """The first ``n`` orders by purchase time, then order_id."""
     return t.orders.orderBy(F.asc_nulls_last("order_purchase_timestamp"), F.asc("order_id")).limit(n)

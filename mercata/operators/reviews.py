@@ -11,22 +11,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mercata.functions import expressions as X
-from mercata.operators.model import enrich_item_reviews, product_categories
-from mercata.operators.products import CATEGORY, _two_sided
+from mercata.operators.model import analytics_reviews, enrich_item_reviews
+from mercata.operators.products import CATEGORY, _two_sided, order_category_items
 from mercata.tables import Tables
 
 
-def _review_item_rows(t: Tables) -> DataFrame:
-    cats = product_categories(t).select("product_id", F.col("product_category_name_english").alias(CATEGORY))
-    items = t.order_items.select("order_id", "product_id").join(cats, "product_id")
-    return t.reviews.select("order_id", "review_id", "review_score").join(items, "order_id")
-
-
 def category_review_scores(t: Tables) -> DataFrame:
-    """Per English category: distinct reviews and the item-weighted mean, min and max score."""
-    agg = _review_item_rows(t).groupBy(CATEGORY).agg(
+    """Per English category: distinct reviews and the item-weighted mean, min and max score.
+
+    Each review row pairs with the items of its order, summed per category
+    first, so a review of an order with three items of a category weighs three.
+    """
+    rows = t.reviews.select("order_id", "review_id", "review_score").join(
+        order_category_items(t).select("order_id", CATEGORY, "n_items"), "order_id")
+    score = F.col("review_score")
+    agg = rows.groupBy(CATEGORY).agg(
         F.count_distinct("review_id").alias("review_count"),
-        X.round2(X.int_mean("review_score")).alias("avg_review_score"),
+        X.round2(X.exact_ratio(F.sum(F.col("n_items") * score),
+                               F.sum(F.when(score.isNotNull(), F.col("n_items"))))).alias("avg_review_score"),
         F.min("review_score").alias("min_score"),
         F.max("review_score").alias("max_score"))
     return agg.orderBy(F.col("avg_review_score").desc_nulls_last(), F.asc_nulls_last(CATEGORY))
@@ -66,3 +68,21 @@ def review_score_distribution(t: Tables) -> DataFrame:
             .crossJoin(total)
             .select("score", "count", X.pct("count", "_all").alias("pct"))
             .orderBy(F.col("score").desc_nulls_last()))
+
+
+def review_response_time(t: Tables) -> DataFrame:
+    """Per review score: review rows, answered rows and hours from creation to answer.
+
+    Answer times that precede the creation date count as early answers and
+    are kept in the mean as negative durations.
+    """
+    r = analytics_reviews(t).select(
+        "review_score", X.seconds_between("review_answer_timestamp", "review_creation_date").alias("_s"))
+    agg = r.groupBy(F.col("review_score").alias("score")).agg(
+        F.count(F.lit(1)).alias("review_rows"),
+        F.count("_s").alias("answered_rows"),
+        F.count(F.when(F.col("_s") < 0, 1)).alias("answered_before_creation"),
+        F.sum("_s").alias("_sum"))
+    return agg.select("score", "review_rows", "answered_rows", "answered_before_creation",
+                      X.round2(X.exact_ratio("_sum", F.col("answered_rows") * 3600)).alias("avg_response_hours")
+                      ).orderBy(F.col("score").desc_nulls_last())

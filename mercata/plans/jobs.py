@@ -135,3 +135,8 @@ completion_by_payment = _job(insights.completion_by_payment)
 state_concentration = _job(insights.state_concentration)
 repeat_rate_by_review = _job(insights.repeat_rate_by_review)
 approx_monthly_buyers = _job(insights.approx_monthly_buyers)
+
+# Further delivery, freight and review reports
+seller_delivery_performance = _job(delivery.seller_delivery_performance)
+freight_share_by_state = _job(delivery.freight_share_by_state)
+review_response_time = _job(reviews.review_response_time)

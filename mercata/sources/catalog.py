@@ -17,11 +17,18 @@ def ensure_database(spark: SparkSession, database: str, location: str | None = N
 def replace_tables(spark: SparkSession, frames: Mapping[str, DataFrame], database: str) -> DataFrame:
     """Replace one catalog table per frame and report rows and columns read back.
 
-    Overwrite replaces the table as a whole, so a rerun after a stop yields
-    the same tables, never doubled ones.
+    Each table's data is written to a folder under the database location,
+    replacing what was there, and the catalog entry is then re-created over
+    that folder. A rerun after a stop, even from a new session whose catalog
+    has forgotten the tables, therefore yields the same tables, never doubled
+    ones.
     """
+    root = spark.catalog.getDatabase(database).locationUri.rstrip("/")
     for name, df in frames.items():
-        df.write.mode("overwrite").format("parquet").saveAsTable(f"`{database}`.`{name}`")
+        path = f"{root}/{name}"
+        df.write.mode("overwrite").parquet(path)
+        spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}`")
+        spark.sql(f"CREATE TABLE `{database}`.`{name}` USING parquet LOCATION '{path}'")
     parts = []
     for name in frames:
         stored = spark.table(f"`{database}`.`{name}`")
@@ -32,3 +39,8 @@ def replace_tables(spark: SparkSession, frames: Mapping[str, DataFrame], databas
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def read_table(spark: SparkSession, name: str) -> DataFrame:
+    """A schema-qualified catalog table such as ``staging.shop_orders``."""
+    return spark.table(name)

@@ -51,3 +51,9 @@ def read_processed(spark: SparkSession, processed_dir: str) -> dict[str, DataFra
     """The processed layer: one Parquet folder per table, types as written."""
     root = processed_dir.rstrip("/")
     return {n: spark.read.parquet(f"{root}/{n}") for n in TABLE_NAMES}
+
+
+def write_csv(df: DataFrame, path: str) -> None:
+    """Write ``df`` as CSV with a header, quoting text that holds separators or line breaks."""
+    (df.write.mode("overwrite").option("header", True).option("quote", '"').option("escape", '"')
+       .option("encoding", "UTF-8").csv(path))

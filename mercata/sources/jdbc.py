@@ -32,3 +32,15 @@ def publish_tables(spark: SparkSession, frames: Mapping[str, DataFrame], url: st
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def read_jdbc(spark: SparkSession, url: str, table: str, properties: Mapping[str, str] | None = None,
+              partition_column: str | None = None, lower: int | None = None, upper: int | None = None,
+              num_partitions: int = 8) -> DataFrame:
+    """Read a table over JDBC, split into ``num_partitions`` range reads when a
+    numeric ``partition_column`` and its bounds are given."""
+    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table).options(**dict(properties or {}))
+    if partition_column is not None:
+        reader = (reader.option("partitionColumn", partition_column).option("lowerBound", lower)
+                  .option("upperBound", upper).option("numPartitions", num_partitions))
+    return reader.load()
