@@ -3,13 +3,14 @@
 Spark's ``percentile`` keeps a map of every distinct value of a group in the
 final aggregation task, which does not fit for high-cardinality columns at
 scale. :func:`exact_quantiles` instead narrows, pass by pass, the interval
-that holds each target rank: every pass is one distributed aggregate that
-splits each interval into equal-width buckets and returns per bucket its row
-count and smallest and largest value, so the driver only ever sees
-``targets x buckets`` small rows. The bucket holding the rank becomes the
-next interval, bounded by real data values; a target is done when its
-interval holds one value. When passes stop narrowing quickly, a final pass
-counts the values left inside each (by then narrow) interval.
+that holds each target rank. Every pass is one distributed aggregate that
+splits each open interval into equal-width buckets and counts rows, smallest
+and largest value per bucket. Only non-empty bucket rows reach the driver, at
+most ``buckets`` per open interval whatever the size of the data, and the
+bucket holding each target rank, bounded by real data values, becomes the
+next interval; a target is done when its interval
+holds one value. Targets still open after ``max_passes`` are settled by one
+pass that counts the values left inside their (by then narrow) intervals.
 
 Quantiles are interpolated linearly at position ``p * (n - 1)`` of the sorted
 values, the same definition as ``percentile``.
@@ -20,32 +21,64 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _long(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """(k, v) rows: column index and value as double, nulls dropped."""
-    pairs = F.array(*[F.struct(F.lit(i).alias("k"), F.col(f"`{c}`").cast("double").alias("v"))
+def _long(df: DataFrame, cols: Sequence[str], first: int = 0) -> DataFrame:
+    """(k, v) rows: column index (from ``first``) and value as double, nulls dropped."""
+    pairs = F.array(*[F.struct(F.lit(first + i).alias("k"), F.col(f"`{c}`").cast("double").alias("v"))
                       for i, c in enumerate(cols)])
     return df.select(F.explode(pairs).alias("_p")).select("_p.k", "_p.v").where(F.col("v").isNotNull())
 
 
+def _union(frames: list[DataFrame]) -> DataFrame:
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
 def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float],
-                    buckets: int = 1024, max_passes: int = 8) -> dict[str, list[float | None]]:
+                    buckets: int = 4096, max_passes: int = 8) -> dict[str, list[float | None]]:
     """Exact, linearly interpolated quantiles ``probs`` of each column in ``cols``.
 
     Returns ``{column: [value per prob]}``, with None for a column without
     values. Values compare as doubles.
     """
-    spark = df.sparkSession
-    long = _long(df, cols)
-    bounds = {r["k"]: r for r in long.groupBy("k").agg(
+    return exact_quantiles_many([(df, list(cols))], probs, buckets, max_passes)[0]
+
+
+def exact_quantiles_many(sources: Sequence[tuple[DataFrame, Sequence[str]]], probs: Sequence[float],
+                         buckets: int = 4096, max_passes: int = 8) -> list[dict[str, list[float | None]]]:
+    """:func:`exact_quantiles` for columns of several DataFrames in shared passes.
+
+    All columns are refined together, and each pass reads only the tables
+    that still have open targets.
+    """
+    spark = sources[0][0].sparkSession
+    spans: list[tuple[DataFrame, list[str], int]] = []
+    first = 0
+    for df, cs in sources:
+        spans.append((df, list(cs), first))
+        first += len(cs)
+
+    def values(ks: set[int]) -> DataFrame:
+        parts = []
+        for df, cs, start in spans:
+            mine = [(start + i, c) for i, c in enumerate(cs) if start + i in ks]
+            if mine:
+                parts.append(_long(df, [c for _, c in mine], 0).select(
+                    F.element_at(F.array(*[F.lit(k) for k, _ in mine]), F.col("k") + 1).alias("k"), "v"))
+        return _union(parts)
+
+    all_ks = set(range(first))
+    bounds = {r["k"]: r for r in values(all_ks).groupBy("k").agg(
         F.count("v").alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")).collect()}
 
     # One target per (column, rank); state is [lo, hi, below, value].
     targets: dict[tuple[int, int], list] = {}
-    for k in range(len(cols)):
+    for k in all_ks:
         b = bounds.get(k)
         if b is None or b["n"] == 0:
             continue
@@ -62,63 +95,65 @@ def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float],
         # Targets that share a column and interval share one bucket count.
         intervals = sorted({(k, st[0], st[1]) for (k, _r), st in open_.items()})
         index = {iv: j for j, iv in enumerate(intervals)}
-        tdf = spark.createDataFrame([(j, k, float(lo), float(hi)) for (k, lo, hi), j in index.items()],
+        ivs = spark.createDataFrame([(j, k, float(lo), float(hi)) for (k, lo, hi), j in index.items()],
                                     "t int, k int, lo double, hi double")
+        keys = list(open_)
         width = (F.col("hi") - F.col("lo")) / buckets
-        counted = (long.join(F.broadcast(tdf), "k")
-                   .where((F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi")))
-                   .select("t", "v", F.least(F.lit(buckets - 1),
-                                             F.floor((F.col("v") - F.col("lo")) / width)).cast("int").alias("b"))
-                   .groupBy("t", "b").agg(F.count("v").alias("c"), F.min("v").alias("bmin"),
-                                          F.max("v").alias("bmax"))
-                   .collect())
+        counts = (values({k for k, _ in open_}).join(F.broadcast(ivs), "k")
+                  .where((F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi")))
+                  .select("t", "v", F.least(F.lit(buckets - 1),
+                                            F.floor((F.col("v") - F.col("lo")) / width)).cast("int").alias("b"))
+                  .groupBy("t", "b").agg(F.count("v").alias("c"), F.min("v").alias("bmin"),
+                                         F.max("v").alias("bmax")))
         per_interval: dict[int, list] = {}
-        for row in counted:
+        for row in counts.collect():
             per_interval.setdefault(row["t"], []).append(row)
         for rows in per_interval.values():
             rows.sort(key=lambda x: x["b"])
-        for key, state in open_.items():
-            below = state[2]
+        for q, key in enumerate(keys):
+            state = targets[key]
+            before = 0
+            off = key[1] - state[2]
             for row in per_interval.get(index[(key[0], state[0], state[1])], []):
-                if below + row["c"] > key[1]:
-                    state[0], state[1], state[2] = row["bmin"], row["bmax"], below
+                if before + row["c"] > off:
+                    state[0], state[1], state[2] = row["bmin"], row["bmax"], state[2] + before
                     if row["bmin"] == row["bmax"]:
                         state[3] = row["bmin"]
                     break
-                below += row["c"]
+                before += row["c"]
 
-    left = {key: s for key, s in targets.items() if s[3] is None}
+    left = {key: st for key, st in targets.items() if st[3] is None}
     if left:
-        ids = list(left)
+        keys = list(left)
         tdf = spark.createDataFrame(
-            [(j, k, float(left[(k, r)][0]), float(left[(k, r)][1])) for j, (k, r) in enumerate(ids)],
-            "t int, k int, lo double, hi double")
-        rows = (long.join(F.broadcast(tdf), "k")
+            [(q, key[0], float(left[key][0]), float(left[key][1]), key[1] - left[key][2]) for q, key in enumerate(keys)],
+            "q int, k int, lo double, hi double, off long")
+        upto = Window.partitionBy("q").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        hits = (values({k for k, _ in left}).join(F.broadcast(tdf), "k")
                 .where((F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi")))
-                .groupBy("t", "v").agg(F.count("v").alias("c")).collect())
-        per_target = {}
-        for row in rows:
-            per_target.setdefault(row["t"], []).append(row)
-        for j, key in enumerate(ids):
-            state = targets[key]
-            below = state[2]
-            for row in sorted(per_target.get(j, []), key=lambda x: x["v"]):
-                below += row["c"]
-                if below > key[1]:
-                    state[3] = row["v"]
-                    break
+                .groupBy("q", "v", "off").agg(F.count("v").alias("c"))
+                .withColumn("_end", F.sum("c").over(upto))
+                .where((F.col("_end") - F.col("c") <= F.col("off")) & (F.col("off") < F.col("_end")))
+                .select("q", "v").collect())
+        for h in hits:
+            targets[keys[h["q"]]][3] = h["v"]
 
-    out: dict[str, list[float | None]] = {}
-    for k, c in enumerate(cols):
-        b = bounds.get(k)
-        if b is None or b["n"] == 0:
-            out[c] = [None for _ in probs]
-            continue
-        vals = []
-        for p in probs:
-            pos = p * (b["n"] - 1)
-            v0 = targets[(k, math.floor(pos))][3]
-            v1 = targets[(k, math.ceil(pos))][3]
-            vals.append(v0 + (pos - math.floor(pos)) * (v1 - v0))
-        out[c] = vals
-    return out
+    results: list[dict[str, list[float | None]]] = []
+    k = 0
+    for _df, cs, _start in spans:
+        out: dict[str, list[float | None]] = {}
+        for c in cs:
+            b = bounds.get(k)
+            if b is None or b["n"] == 0:
+                out[c] = [None for _ in probs]
+            else:
+                vals = []
+                for p in probs:
+                    pos = p * (b["n"] - 1)
+                    v0 = targets[(k, math.floor(pos))][3]
+                    v1 = targets[(k, math.ceil(pos))][3]
+                    vals.append(v0 + (pos - math.floor(pos)) * (v1 - v0))
+                out[c] = vals
+            k += 1
+        results.append(out)
+    return results

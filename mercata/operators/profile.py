@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mercata.functions import expressions as X
-from mercata.functions.stats import exact_quantiles
+from mercata.functions.stats import exact_quantiles, exact_quantiles_many
 from mercata.operators.model import enrich_items, with_durations
 
 from mercata.tables import Tables
@@ -114,8 +114,12 @@ def _stat_struct(i: int, labels: list) -> object:
 
 
 def _describe(df: DataFrame, cols: list[str], labels: list[tuple], label_names: list[str],
-              method: str) -> DataFrame:
-    """Summary statistics of ``cols`` of ``df``, one row per column, labelled by ``labels``."""
+              method: str, quartiles: dict | None = None) -> DataFrame:
+    """Summary statistics of ``cols`` of ``df``, one row per column, labelled by ``labels``.
+
+    With ``method="refine"``, ``quartiles`` maps each column to its exact
+    quartiles, found beforehand by :func:`exact_quantiles_many`.
+    """
     one = df.agg(*numeric_stats(df, cols, exact=True, quantiles=method == "percentile"))
     if method == "percentile":
         return _rows_from_structs(one, [
@@ -123,7 +127,8 @@ def _describe(df: DataFrame, cols: list[str], labels: list[tuple], label_names:
             for i, lab in enumerate(labels)])
     if method != "refine":
         raise ValueError(f"unknown quantile method {method!r}")
-    quartiles = exact_quantiles(df, cols, (0.25, 0.5, 0.75))
+    if quartiles is None:
+        quartiles = exact_quantiles(df, cols, (0.25, 0.5, 0.75))
     structs = []
     for i, (c, lab) in enumerate(zip(cols, labels)):
         q25, q50, q75 = quartiles[c]
@@ -146,13 +151,17 @@ def describe_numeric(t: Tables, tables=DESCRIBED_TABLES, method: str = "refine")
     (:func:`mercata.functions.stats.exact_quantiles`); ``"percentile"`` uses
     Spark's ``percentile``, which holds each column's distinct values in one task.
     """
-    parts = []
+    sources = []
     for name in tables:
         df = t.table(name)
         cols = [f.name for f in df.schema.fields if isinstance(f.dataType, NUMERIC_TYPES)]
         if cols:
-            parts.append(_describe(df, cols, [(name, c) for c in cols], ["table_name", "column_name"], method))
-    return _union(parts)
+            sources.append((name, df, cols))
+    found = [None] * len(sources)
+    if method == "refine" and sources:
+        found = exact_quantiles_many([(df, cols) for _, df, cols in sources], (0.25, 0.5, 0.75))
+    return _union([_describe(df, cols, [(name, c) for c in cols], ["table_name", "column_name"], method, q)
+                   for (name, df, cols), q in zip(sources, found)])
 
 
 APPROX_COLUMNS = (("order_items", "price"), ("order_items", "freight_value"),
