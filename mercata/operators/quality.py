@@ -171,6 +171,11 @@ def multi_review_orders(t: Tables, n: int = 20) -> DataFrame:
     return _repeated(t.reviews, "order_id", "review_count", n)
 
 
+def distinct_keys(df: DataFrame, key: str) -> DataFrame:
+    """The distinct non-null values of ``key``."""
+    return df.select(key).where(F.col(key).isNotNull()).distinct()
+
+
 def orphan_count(left: DataFrame, right: DataFrame, key: str, null_aware: bool = False) -> DataFrame:
     """Distinct non-null ``key`` values of ``left`` absent from ``right``, as one row.
 
@@ -178,9 +183,9 @@ def orphan_count(left: DataFrame, right: DataFrame, key: str, null_aware: bool =
     gives SQL ``NOT IN`` semantics, where any null on the right empties the
     result.
     """
-    lk = left.select(key).where(F.col(key).isNotNull()).distinct()
-    rk = right.select(key).distinct()
-    missing = lk.join(rk.where(F.col(key).isNotNull()), key, "left_anti")
+    # Both sides use the same distinct-key plan, so checks sharing a table
+    # share one shuffle through exchange reuse.
+    missing = distinct_keys(left, key).join(distinct_keys(right, key), key, "left_anti")
     n = missing.agg(F.count(F.lit(1)).alias("orphan_keys"))
     if null_aware:
         has_null = right.agg(F.max(F.col(key).isNull().cast("int")).alias("_null"))
@@ -189,36 +194,70 @@ def orphan_count(left: DataFrame, right: DataFrame, key: str, null_aware: bool =
     return n
 
 
-def orphan_checks(t: Tables) -> list[tuple[str, str, str, DataFrame, DataFrame]]:
-    """The ten referential checks: (check, first table, key, first, second)."""
-    o, i, p, s, pay, r = t.orders, t.order_items, t.products, t.sellers, t.payments, t.reviews
-    return [
-        ("items_without_orders", "order_items", "order_id", i, o),
-        ("orders_without_items", "shop_orders", "order_id", o, i),
-        ("products_without_items", "products", "product_id", p, i),
-        ("sellers_without_items", "sellers", "seller_id", s, i),
-        ("items_without_products", "order_items", "product_id", i, p),
-        ("items_without_sellers", "order_items", "seller_id", i, s),
-        ("payments_without_orders", "order_payments", "order_id", pay, o),
-        ("orders_without_payments", "shop_orders", "order_id", o, pay),
-        ("reviews_without_orders", "order_reviews", "order_id", r, o),
-        ("orders_without_reviews", "shop_orders", "order_id", o, r),
-    ]
+def key_presence(frames: list[tuple[str, DataFrame]], key: str) -> DataFrame:
+    """One row per distinct non-null ``key`` with a bit for every frame that holds it.
+
+    All frames' key columns go through one aggregate: map-side partial
+    aggregation removes repeats before the shuffle, and each frame's key
+    column is read once however many checks use it.
+    """
+    parts = [df.select(F.col(key).alias("key"), F.lit(1 << i).alias("bit")) for i, (_, df) in enumerate(frames)]
+    return _union(parts).where(F.col("key").isNotNull()).groupBy("key").agg(F.bit_or("bit").alias("present"))
+
+
+def _bit(frames: list[tuple[str, DataFrame]], name: str) -> int:
+    return 1 << [n for n, _ in frames].index(name)
+
+
+ORPHAN_CHECKS = (
+    ("items_without_orders", "order_items", "shop_orders", "order_id"),
+    ("orders_without_items", "shop_orders", "order_items", "order_id"),
+    ("products_without_items", "products", "order_items", "product_id"),
+    ("sellers_without_items", "sellers", "order_items", "seller_id"),
+    ("items_without_products", "order_items", "products", "product_id"),
+    ("items_without_sellers", "order_items", "sellers", "seller_id"),
+    ("payments_without_orders", "order_payments", "shop_orders", "order_id"),
+    ("orders_without_payments", "shop_orders", "order_payments", "order_id"),
+    ("reviews_without_orders", "order_reviews", "shop_orders", "order_id"),
+    ("orders_without_reviews", "shop_orders", "order_reviews", "order_id"),
+)
+
+
+def orphan_counts(t: Tables) -> DataFrame:
+    """The ten referential checks as ``check_name, first_table, key_column, orphan_keys``.
+
+    One key-presence aggregate per key (order, product, seller) answers all
+    checks on that key with conditional counts.
+    """
+    by_key: dict[str, list[tuple[str, str, str]]] = {}
+    for check, first, second, key in ORPHAN_CHECKS:
+        by_key.setdefault(key, []).append((check, first, second))
+    parts = []
+    for key, checks in by_key.items():
+        names = list(dict.fromkeys([n for _, a, b in checks for n in (a, b)]))
+        frames = [(n, t.table(n)) for n in names]
+        present = key_presence(frames, key)
+        counts = present.agg(*[
+            F.count(F.when((F.col("present").bitwiseAND(_bit(frames, a)) != 0) & (F.col("present").bitwiseAND(_bit(frames, b)) == 0), 1))
+            .alias(check) for check, a, b in checks])
+        pairs = ", ".join(f"{X.sql_str(c)}, {X.sql_str(a)}, {X.sql_str(key)}, {X.sql_ident(c)}" for c, a, _ in checks)
+        parts.append(counts.selectExpr(f"stack({len(checks)}, {pairs}) AS (check_name, first_table, key_column, orphan_keys)"))
+    return _union(parts).select("check_name", "first_table", "key_column",
+                                F.col("orphan_keys").cast("bigint").alias("orphan_keys"))
 
 
 def orphan_keys(t: Tables) -> DataFrame:
     """Distinct unmatched keys for the ten referential checks."""
-    return _union([orphan_count(a, b, key).select(F.lit(name).alias("check_name"), "orphan_keys")
-                   for name, _, key, a, b in orphan_checks(t)])
+    return orphan_counts(t).select("check_name", "orphan_keys")
 
 
 def key_coverage(t: Tables) -> DataFrame:
     """Distinct order ids in orders, in items, and in both."""
-    oi = t.orders.select("order_id").where(F.col("order_id").isNotNull()).distinct()
-    ii = t.order_items.select("order_id").where(F.col("order_id").isNotNull()).distinct()
-    return (oi.agg(F.count(F.lit(1)).alias("order_ids"))
-            .crossJoin(ii.agg(F.count(F.lit(1)).alias("item_order_ids")))
-            .crossJoin(oi.join(ii, "order_id", "left_semi").agg(F.count(F.lit(1)).alias("common_order_ids"))))
+    frames = [("shop_orders", t.orders), ("order_items", t.order_items)]
+    present = key_presence(frames, "order_id")
+    return present.agg(F.count(F.when(F.col("present").bitwiseAND(1) != 0, 1)).alias("order_ids"),
+                       F.count(F.when(F.col("present").bitwiseAND(2) != 0, 1)).alias("item_order_ids"),
+                       F.count(F.when(F.col("present") == 3, 1)).alias("common_order_ids"))
 
 
 def join_cardinality_check(name: str, left: DataFrame, right: DataFrame, key: str,

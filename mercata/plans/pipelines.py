@@ -121,10 +121,9 @@ def quality_checks(t: Tables) -> DataFrame:
         F.lit(name).alias("table_name"), F.lit("extra_key_rows").alias("check_name"),
         F.lit(",".join(k)).alias("column_name"),
         (F.col("row_count") - F.col("distinct_keys")).alias("value")) for name, k in KEY_CHECKS])
-    orphans = _union([quality.orphan_count(a, b, key).select(
-        F.lit(first).alias("table_name"), F.lit(check).alias("check_name"),
-        F.lit(key).alias("column_name"), F.col("orphan_keys").alias("value"))
-        for check, first, key, a, b in quality.orphan_checks(t)])
+    orphans = quality.orphan_counts(t).select(
+        F.col("first_table").alias("table_name"), "check_name", F.col("key_column").alias("column_name"),
+        F.col("orphan_keys").alias("value"))
     return _union([nulls, dups, keys, orphans]).select(
         "table_name", "check_name", "column_name", F.col("value").cast("bigint"))
 
