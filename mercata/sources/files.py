@@ -24,6 +24,7 @@ def read_csv_table(spark: SparkSession, path: str, table: str,
     """Read one raw CSV export and bind it to the table's fixed schema by name."""
     raw = (spark.read.option("header", True).option("multiLine", True)
            .option("quote", '"').option("escape", '"').option("encoding", "UTF-8")
+           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
            .option("inferSchema", False).option("mode", "FAILFAST").csv(path))
     tokens = list(null_tokens)
     renamed = {c: c.lstrip("\ufeff").strip() for c in raw.columns}
@@ -56,4 +57,5 @@ def read_processed(spark: SparkSession, processed_dir: str) -> dict[str, DataFra
 def write_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as CSV with a header, quoting text that holds separators or line breaks."""
     (df.write.mode("overwrite").option("header", True).option("quote", '"').option("escape", '"')
-       .option("encoding", "UTF-8").csv(path))
+       .option("encoding", "UTF-8").option("ignoreLeadingWhiteSpace", False)
+       .option("ignoreTrailingWhiteSpace", False).option("quoteAll", True).csv(path))
