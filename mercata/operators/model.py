@@ -108,7 +108,7 @@ def enrich_item_reviews(t: Tables) -> DataFrame:
 def sequence_weighted_value(t: Tables) -> DataFrame:
     """Items with ``price + freight_value * order_item_id``, exact in cents.
 
-    This is the notebook's sequence-weighted value, kept as written: it is
+    The sequence-weighted value is kept as the analysis defines it; it is
     not revenue, since later items' freight weighs more.
     """
     i = t.order_items

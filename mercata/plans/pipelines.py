@@ -57,11 +57,20 @@ def raw_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest(spark, data_dir, processed_dir_for(spark, data_dir))
 
 
+# The order-keyed tables share one bucketing, so their joins on order_id are co-located.
+ORDER_BUCKETS = {"shop_orders": ("order_id",), "order_items": ("order_id",),
+                 "order_payments": ("order_id",), "order_reviews": ("order_id",)}
+
+
 def load_staging(spark: SparkSession, processed_dir: str, database: str = "staging",
-                 location: str | None = None) -> DataFrame:
-    """Publish the processed tables as catalog tables ``<database>.<table>``."""
+                 location: str | None = None, buckets: int = 64) -> DataFrame:
+    """Publish the processed tables as catalog tables ``<database>.<table>``.
+
+    Orders, items, payments and reviews are bucketed alike on order_id.
+    """
     catalog.ensure_database(spark, database, location)
-    return catalog.replace_tables(spark, files.read_processed(spark, processed_dir), database)
+    return catalog.replace_tables(spark, files.read_processed(spark, processed_dir), database,
+                                  ORDER_BUCKETS, buckets)
 
 
 def staging_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -87,6 +87,14 @@ class Tables:
 
         return cls({n: reader(n) for n in TABLE_NAMES})
 
+    @classmethod
+    def from_catalog(cls, spark: SparkSession, database: str) -> "Tables":
+        """The tables of a catalog database, such as the one the staging load fills."""
+        def reader(n: str) -> Callable[[], DataFrame]:
+            return lambda: spark.table(f"`{database}`.`{n}`")
+
+        return cls({n: reader(n) for n in TABLE_NAMES})
+
     @classmethod
     def from_frames(cls, spark: SparkSession, **frames: DataFrame) -> "Tables":
         """Build a bundle from DataFrames; absent tables are empty."""

@@ -1,4 +1,4 @@
-"""Queries without reference SQL against brute-force pandas versions and exact round trips."""
+"""Queries without a DuckDB SQL version against brute-force pandas versions and exact round trips."""
 
 from decimal import ROUND_HALF_UP, Decimal
 

@@ -1,4 +1,4 @@
-"""Every query with reference SQL matches DuckDB over the same Parquet tables."""
+"""Every query with a DuckDB SQL version matches it over the same Parquet tables."""
 
 import pytest
 
@@ -14,7 +14,7 @@ def con(sf001):
 
 
 @pytest.mark.parametrize("path", SQL_FILES, ids=[p.stem for p in SQL_FILES])
-def test_matches_reference_sql(spark, sf001, con, path):
+def test_matches_duckdb_sql(spark, sf001, con, path):
     job = getattr(jobs, path.stem)
     df = job(spark, sf001)
     dc, dr = run_sql(con, path.read_text())

@@ -98,3 +98,17 @@ def test_csv_scan_handles_mark_quoted_breaks_quotes_and_null_tokens(spark, tmp_p
     assert got["r1"]["review_comment_message"] == 'linha um\nlinha "dois"'
     assert got["r1"]["review_comment_title"] is None and got["r2"]["review_answer_timestamp"] is None
     assert got["r1"]["review_score"] == 5
+
+
+def test_staging_order_tables_join_without_a_shuffle(spark, sf001):
+    pipelines.staging_load(spark, sf001)
+    t = Tables.from_catalog(spark, "staging")
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = model.fact_order_items(t)
+        plan = spark._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "simple")
+        assert "SortMergeJoin" in plan and "Exchange" not in plan
+        assert df.count() == t.order_items.count()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
