@@ -140,3 +140,4 @@ approx_monthly_buyers = _job(insights.approx_monthly_buyers)
 seller_delivery_performance = _job(delivery.seller_delivery_performance)
 freight_share_by_state = _job(delivery.freight_share_by_state)
 review_response_time = _job(reviews.review_response_time)
+delivery_by_distance = _job(delivery.delivery_by_distance)
