@@ -57,6 +57,26 @@ def row_duplicates(df: DataFrame, table_name: str) -> DataFrame:
         (F.col("row_count") - F.col("distinct_rows")).alias("duplicate_rows"))
 
 
+def row_profile(df: DataFrame, table_name: str) -> DataFrame:
+    """Null counts per column and whole-row duplicates of one table from a single shuffle.
+
+    Rows are grouped by every column (copies collapse map-side); the null
+    count of a column is then the sum of group sizes where it is null.
+    Returns ``table_name, check_name, column_name, value`` rows with
+    ``null_count`` per column and one ``duplicate_rows`` row.
+    """
+    cols = df.columns
+    g = df.groupBy(*[_q(c) for c in cols]).agg(F.count(F.lit(1)).alias("_n"))
+    one = g.selectExpr("coalesce(sum(_n), 0) AS _rows", "count(1) AS _distinct",
+                       *[f"coalesce(sum(CASE WHEN {X.sql_ident(c)} IS NULL THEN _n END), 0) AS n{i}"
+                         for i, c in enumerate(cols)])
+    rows = ", ".join([f"'null_count', {X.sql_str(c)}, n{i}" for i, c in enumerate(cols)]
+                     + ["'duplicate_rows', CAST(NULL AS STRING), _rows - _distinct"])
+    return one.selectExpr(f"{X.sql_str(table_name)} AS table_name",
+                          f"stack({len(cols) + 1}, {rows}) AS (check_name, column_name, value)"
+                          ).selectExpr("table_name", "check_name", "column_name", "CAST(value AS BIGINT) AS value")
+
+
 def duplicate_rows(t: Tables) -> DataFrame:
     """Whole-row duplicates of every table."""
     return _union([row_duplicates(df, name) for name, df in t.items()])

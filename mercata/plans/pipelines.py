@@ -120,12 +120,7 @@ KEY_CHECKS = (
 
 def quality_checks(t: Tables) -> DataFrame:
     """Every check of the suite as ``table_name, check_name, column_name, value`` rows."""
-    nulls = quality.null_counts_all(t).select(
-        "table_name", F.lit("null_count").alias("check_name"), "column_name",
-        F.col("null_count").alias("value"))
-    dups = quality.duplicate_rows(t).select(
-        "table_name", F.lit("duplicate_rows").alias("check_name"),
-        F.lit(None).cast("string").alias("column_name"), F.col("duplicate_rows").alias("value"))
+    rows = _union([quality.row_profile(df, name) for name, df in t.items()])
     keys = _union([quality.key_counts(t.table(name), list(k)).select(
         F.lit(name).alias("table_name"), F.lit("extra_key_rows").alias("check_name"),
         F.lit(",".join(k)).alias("column_name"),
@@ -133,7 +128,7 @@ def quality_checks(t: Tables) -> DataFrame:
     orphans = quality.orphan_counts(t).select(
         F.col("first_table").alias("table_name"), "check_name", F.col("key_column").alias("column_name"),
         F.col("orphan_keys").alias("value"))
-    return _union([nulls, dups, keys, orphans]).select(
+    return _union([rows, keys, orphans]).select(
         "table_name", "check_name", "column_name", F.col("value").cast("bigint"))
 
 
