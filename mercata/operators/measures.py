@@ -122,9 +122,10 @@ def kpis_by(t: Tables, by: list[str], s: Slicers | None = None) -> DataFrame:
     unknown = [b for b in by if b not in SLICER_DIMENSIONS]
     if unknown:
         raise ValueError(f"unknown dimensions {unknown}; use {SLICER_DIMENSIONS}")
-    df = order_facts(t, s).withColumn("year_month", X.year_month(TS))
-    if "customer_state" in by:
-        df = df.join(t.customers.select("customer_id", "customer_state"), "customer_id", "left")
+    person_cols = ["customer_id", "customer_unique_id"] + (["customer_state"] if "customer_state" in by else [])
+    df = (selected_orders(t, s).join(order_payment_totals(t), "order_id", "left")
+          .join(t.customers.select(*person_cols), "customer_id", "left")
+          .withColumn("year_month", X.year_month(TS)))
     if "product_category" in by:
         cats = product_categories(t).select("product_id", F.col("product_category_name_english").alias("product_category"))
         bridge = (t.order_items.select("order_id", "product_id").join(cats, "product_id")
@@ -135,6 +136,20 @@ def kpis_by(t: Tables, by: list[str], s: Slicers | None = None) -> DataFrame:
     return df.groupBy(*by).agg(*_headline()).select(*by, *_headline_cols().values())
 
 
+def kpis_by_state_month(t: Tables, s: Slicers | None = None) -> DataFrame:
+    """The headline measures per customer state and purchase month: the slicer matrix of the dashboard."""
+    return kpis_by(t, ["customer_state", "year_month"], s)
+
+
+def kpis_by_category(t: Tables, s: Slicers | None = None) -> DataFrame:
+    """The headline measures per English product category.
+
+    An order counts in every category it holds; orders with no categorised
+    item fall in the null category.
+    """
+    return kpis_by(t, ["product_category"], s)
+
+
 def kpi_trend(t: Tables, grain: str = "month", s: Slicers | None = None) -> DataFrame:
     """Sales, orders and customers per period, gaps filled with zeros.
 

@@ -114,6 +114,8 @@ order_status_distribution = _job(business.order_status_distribution)
 
 # Dashboard measures
 sliced_kpis = _job(measures.sliced_kpis)
+kpis_by_state_month = _job(measures.kpis_by_state_month)
+kpis_by_category = _job(measures.kpis_by_category)
 kpi_trend = _job(measures.kpi_trend)
 sales_mom = _job(measures.sales_mom)
 orders_mom = _job(measures.orders_mom)
