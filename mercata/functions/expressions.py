@@ -187,3 +187,13 @@ def sql_ident(name: str) -> str:
 def sql_str(text: str) -> str:
     """A string literal for a SQL expression."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def with_one_row(df: DataFrame, one: DataFrame) -> DataFrame:
+    """Append the columns of ``one`` to every row of ``df``.
+
+    ``one`` must be a global aggregate (no grouping keys), so it holds at most
+    one row however large the data grows; it is broadcast, and ``df`` is
+    neither shuffled nor multiplied.
+    """
+    return df.crossJoin(F.broadcast(one))

@@ -32,7 +32,7 @@ def business_summary(t: Tables) -> DataFrame:
     sellers = t.sellers.agg(F.count_distinct("seller_id").alias("total_sellers"))
     cats = (t.products.select("product_category_name").join(t.translation, "product_category_name")
             .agg(F.count_distinct("product_category_name_english").alias("total_product_categories")))
-    one = items.crossJoin(orders).crossJoin(aov).crossJoin(customers).crossJoin(sellers).crossJoin(cats)
+    one = items.transform(X.with_one_row, orders).transform(X.with_one_row, aov).transform(X.with_one_row, customers).transform(X.with_one_row, sellers).transform(X.with_one_row, cats)
     return X.metric_rows(one, ["total_revenue", "total_orders", "total_order_items",
                                "average_order_value", "total_customers", "total_sellers",
                                "total_product_categories"], "double")
@@ -74,7 +74,7 @@ def payment_type_distribution(t: Tables) -> DataFrame:
         F.count_distinct("order_id").alias("order_count"),
         F.sum("payment_value").alias("_total"),
         X.money_mean("payment_value").alias("_mean"))
-    return (agg.crossJoin(total)
+    return (agg.transform(X.with_one_row, total)
             .select("payment_type", "order_count", X.round2("_total").alias("total_value"),
                     X.round2("_mean").alias("avg_value"),
                     X.pct("order_count", "_all").alias("pct_of_orders"))
@@ -129,7 +129,7 @@ def order_status_distribution(t: Tables) -> DataFrame:
     agg = joined.groupBy("order_status").agg(
         F.sum(F.greatest(F.coalesce(F.col("n_items"), F.lit(0)), F.lit(1))).alias("order_count"),
         F.sum(F.coalesce(F.col("item_value"), F.lit(0))).alias("_value"))
-    return (agg.crossJoin(total)
+    return (agg.transform(X.with_one_row, total)
             .select("order_status", F.col("order_count").cast("bigint").alias("order_count"),
                     X.pct("order_count", "_all").alias("pct_of_total"),
                     X.round2("_value").alias("total_value"))

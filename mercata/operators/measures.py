@@ -295,7 +295,7 @@ def order_status_funnel(t: Tables, s: Slicers | None = None) -> DataFrame:
     o = selected_orders(t, s)
     total = o.agg(X.orders_count().alias("_all"))
     agg = o.groupBy("order_status").agg(X.orders_count().alias("orders"))
-    return (agg.crossJoin(total).select("order_status", "orders", X.pct("orders", "_all").alias("share_pct"))
+    return (agg.transform(X.with_one_row, total).select("order_status", "orders", X.pct("orders", "_all").alias("share_pct"))
             .orderBy(F.col("orders").desc(), F.asc_nulls_last("order_status")))
 
 

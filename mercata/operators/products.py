@@ -41,7 +41,7 @@ def _units_report(t: Tables, n: int, ascending: bool) -> DataFrame:
     total = t.order_items.agg(F.count(F.lit(1)).alias("all_items"))
     units = F.col("units_sold")
     order = [units.asc() if ascending else units.desc(), F.asc_nulls_last(CATEGORY)]
-    return (category_item_totals(t).crossJoin(total)
+    return (category_item_totals(t).transform(X.with_one_row, total)
             .select(CATEGORY, F.col("units_sold").cast("bigint").alias("units_sold"),
                     X.pct("units_sold", "all_items").alias("pct_of_total"))
             .orderBy(*order).limit(n))

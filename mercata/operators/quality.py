@@ -209,7 +209,7 @@ def orphan_count(left: DataFrame, right: DataFrame, key: str, null_aware: bool =
     n = missing.agg(F.count(F.lit(1)).alias("orphan_keys"))
     if null_aware:
         has_null = right.agg(F.max(F.col(key).isNull().cast("int")).alias("_null"))
-        n = n.crossJoin(has_null).select(
+        n = n.transform(X.with_one_row, has_null).select(
             F.when(F.col("_null") == 1, F.lit(0)).otherwise(F.col("orphan_keys")).cast("bigint").alias("orphan_keys"))
     return n
 

@@ -65,7 +65,7 @@ def review_score_distribution(t: Tables) -> DataFrame:
     r = t.reviews
     total = r.agg(F.count(F.lit(1)).alias("_all"))
     return (r.groupBy(F.col("review_score").alias("score")).agg(F.count(F.lit(1)).alias("count"))
-            .crossJoin(total)
+            .transform(X.with_one_row, total)
             .select("score", "count", X.pct("count", "_all").alias("pct"))
             .orderBy(F.col("score").desc_nulls_last()))
 

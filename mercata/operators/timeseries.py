@@ -22,7 +22,7 @@ def _share_of_orders(t: Tables, key_cols: list, names: list[str]) -> DataFrame:
     total = o.agg(X.orders_count().alias("_all"))
     counts = o.groupBy(*[c.alias(n) for c, n in zip(key_cols, names)]).agg(
         X.orders_count().alias("orders_count"))
-    return counts.crossJoin(total).select(*names, "orders_count",
+    return counts.transform(X.with_one_row, total).select(*names, "orders_count",
                                           X.pct("orders_count", "_all").alias("pct_of_total"))
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mercata.functions import expressions as X
 from mercata.operators import measures, model, quality
 from mercata.schema import REVIEW_DATE_COLUMNS, TABLE_NAMES
 from mercata.session import job_dir
@@ -43,7 +44,7 @@ def ingest(spark: SparkSession, raw_dir: str, processed_dir: str, fmt: str = "pa
     back = files.read_processed(spark, processed_dir)
     return _union([
         t.table(n).agg(F.count(F.lit(1)).alias("rows_read"))
-        .crossJoin(back[n].agg(F.count(F.lit(1)).alias("rows_written")))
+        .transform(X.with_one_row, back[n].agg(F.count(F.lit(1)).alias("rows_written")))
         .select(F.lit(n).alias("table_name"), "rows_read", "rows_written")
         for n in TABLE_NAMES])
 
