@@ -5,12 +5,13 @@ final aggregation task, which does not fit for high-cardinality columns at
 scale. :func:`exact_quantiles` instead narrows, pass by pass, the interval
 that holds each target rank. Every pass is one distributed aggregate that
 splits each open interval into equal-width buckets and counts rows, smallest
-and largest value per bucket. Only non-empty bucket rows reach the driver, at
-most ``buckets`` per open interval whatever the size of the data, and the
-bucket holding each target rank, bounded by real data values, becomes the
-next interval; a target is done when its interval
-holds one value. Targets still open after ``max_passes`` are settled by one
-pass that counts the values left inside their (by then narrow) intervals.
+and largest value per bucket; a running count over the (at most ``buckets``)
+bucket rows of each interval picks, on the cluster, the bucket holding each
+target rank, so one row per target reaches the driver whatever the size of
+the data. That bucket, bounded by real data values, becomes the next
+interval; a target is done when its interval holds one value. Targets still
+open after ``max_passes`` are settled by one pass that counts the values left
+inside their (by then narrow) intervals.
 
 Quantiles are interpolated linearly at position ``p * (n - 1)`` of the sorted
 values, the same definition as ``percentile``.
@@ -98,6 +99,12 @@ def exact_quantiles_many(sources: Sequence[tuple[DataFrame, Sequence[str]]], pro
         ivs = spark.createDataFrame([(j, k, float(lo), float(hi)) for (k, lo, hi), j in index.items()],
                                     "t int, k int, lo double, hi double")
         keys = list(open_)
+        # Each target's position inside its interval; the bucket whose running
+        # count passes it is picked on the cluster, so one row per target
+        # reaches the driver.
+        tdf = spark.createDataFrame(
+            [(q, index[(key[0], targets[key][0], targets[key][1])], key[1] - targets[key][2])
+             for q, key in enumerate(keys)], "q int, t int, off long")
         width = (F.col("hi") - F.col("lo")) / buckets
         counts = (values({k for k, _ in open_}).join(F.broadcast(ivs), "k")
                   .where((F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi")))
@@ -105,22 +112,15 @@ def exact_quantiles_many(sources: Sequence[tuple[DataFrame, Sequence[str]]], pro
                                             F.floor((F.col("v") - F.col("lo")) / width)).cast("int").alias("b"))
                   .groupBy("t", "b").agg(F.count("v").alias("c"), F.min("v").alias("bmin"),
                                          F.max("v").alias("bmax")))
-        per_interval: dict[int, list] = {}
-        for row in counts.collect():
-            per_interval.setdefault(row["t"], []).append(row)
-        for rows in per_interval.values():
-            rows.sort(key=lambda x: x["b"])
-        for q, key in enumerate(keys):
-            state = targets[key]
-            before = 0
-            off = key[1] - state[2]
-            for row in per_interval.get(index[(key[0], state[0], state[1])], []):
-                if before + row["c"] > off:
-                    state[0], state[1], state[2] = row["bmin"], row["bmax"], state[2] + before
-                    if row["bmin"] == row["bmax"]:
-                        state[3] = row["bmin"]
-                    break
-                before += row["c"]
+        upto = Window.partitionBy("t").orderBy("b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        hits = (counts.withColumn("_end", F.sum("c").over(upto)).join(F.broadcast(tdf), "t")
+                .where((F.col("_end") - F.col("c") <= F.col("off")) & (F.col("off") < F.col("_end")))
+                .select("q", "bmin", "bmax", (F.col("_end") - F.col("c")).alias("before")).collect())
+        for h in hits:
+            state = targets[keys[h["q"]]]
+            state[0], state[1], state[2] = h["bmin"], h["bmax"], state[2] + h["before"]
+            if h["bmin"] == h["bmax"]:
+                state[3] = h["bmin"]
 
     left = {key: st for key, st in targets.items() if st[3] is None}
     if left:
