@@ -141,5 +141,6 @@ approx_monthly_buyers = _job(insights.approx_monthly_buyers)
 # Further delivery, freight and review reports
 seller_delivery_performance = _job(delivery.seller_delivery_performance)
 freight_share_by_state = _job(delivery.freight_share_by_state)
+state_shipping_flows = _job(delivery.state_shipping_flows)
 review_response_time = _job(reviews.review_response_time)
 delivery_by_distance = _job(delivery.delivery_by_distance)
