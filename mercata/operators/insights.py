@@ -36,6 +36,28 @@ def repeat_purchase_rate(t: Tables) -> DataFrame:
                       X.pct("repeat_buyers", "buyers").alias("repeat_pct"))
 
 
+def cohort_retention(t: Tables) -> DataFrame:
+    """Monthly buyer cohorts: per first-purchase month and months since, the cohort's persons buying that month.
+
+    A person's orders are first reduced to distinct purchase months, so the
+    window that finds each person's first month holds at most one row per
+    month however many orders the person placed. ``retention_pct`` is the
+    share of the cohort (its month-0 buyers) active in that month.
+    """
+    active = (buyer_orders(t).where(F.col("order_purchase_timestamp").isNotNull())
+              .select("customer_unique_id", X.month_start("order_purchase_timestamp").alias("month"))
+              .distinct())
+    first = F.min("month").over(Window.partitionBy("customer_unique_id"))
+    agg = (active.select(first.alias("cohort_month"), "month")
+           .select("cohort_month", F.months_between("month", "cohort_month").cast("int").alias("months_since_first"))
+           .groupBy("cohort_month", "months_since_first").agg(F.count(F.lit(1)).alias("customers")))
+    size = agg.where(F.col("months_since_first") == 0).select("cohort_month", F.col("customers").alias("cohort_size"))
+    return (agg.join(size, "cohort_month")
+            .select("cohort_month", "months_since_first", "customers", "cohort_size",
+                    X.pct("customers", "cohort_size").alias("retention_pct"))
+            .orderBy("cohort_month", "months_since_first"))
+
+
 def completion_by_payment(t: Tables) -> DataFrame:
     """Delivered share of orders per payment type and per single or multiple instalments."""
     o = t.orders.select("order_id", (F.col("order_status") == "delivered").alias("_d"))

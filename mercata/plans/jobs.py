@@ -133,6 +133,7 @@ service_detail = _job(measures.service_detail)
 
 # Findings
 repeat_purchase_rate = _job(insights.repeat_purchase_rate)
+cohort_retention = _job(insights.cohort_retention)
 completion_by_payment = _job(insights.completion_by_payment)
 state_concentration = _job(insights.state_concentration)
 repeat_rate_by_review = _job(insights.repeat_rate_by_review)

@@ -13,7 +13,7 @@ from decimal import Decimal
 import pandas as pd
 import pytest
 
-from mercata.operators import business, measures, quality
+from mercata.operators import business, insights, measures, quality
 from mercata.operators.measures import Slicers
 from tests import builders as b
 from tests.test_brute_force import brute_kpis, half_up
@@ -131,3 +131,15 @@ def test_hot_identical_row_keeps_exactly_one_copy(t, pdt):
     assert flags.count() == len(g)
     assert kept.count() == len(g.drop_duplicates())
     assert kept.exceptAll(t.geolocations.distinct()).count() == 0
+
+
+def test_cohorts_with_a_hot_person(t, pdt):
+    o = pdt["shop_orders"].merge(pdt["customers"], on="customer_id")
+    o["month"] = o.order_purchase_timestamp.dt.to_period("M")
+    act = o[["customer_unique_id", "month"]].drop_duplicates()
+    act["cohort"] = act.groupby("customer_unique_id").month.transform("min")
+    act["k"] = [(m - c).n for m, c in zip(act.month, act.cohort)]
+    want = {(c.start_time.date(), k): n for (c, k), n in act.groupby(["cohort", "k"]).size().items()}
+    got = {(r["cohort_month"], r["months_since_first"]): r["customers"]
+           for r in insights.cohort_retention(t).collect()}
+    assert got == want
