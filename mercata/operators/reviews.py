@@ -86,3 +86,45 @@ def review_response_time(t: Tables) -> DataFrame:
     return agg.select("score", "review_rows", "answered_rows", "answered_before_creation",
                       X.round2(X.exact_ratio("_sum", F.col("answered_rows") * 3600)).alias("avg_response_hours")
                       ).orderBy(F.col("score").desc_nulls_last())
+
+
+# Upper edges in whole days of the lateness bands; an order later than the
+# last edge falls in the open-ended band after it.
+LATE_BAND_DAYS = (3, 7, 14)
+
+
+def review_score_by_delay(t: Tables, edges=LATE_BAND_DAYS) -> DataFrame:
+    """Per band of lateness against the estimate: delivered orders, mean review score and share of 1-2 stars.
+
+    Band 0 holds orders delivered on or before the estimate; band k holds
+    orders late by more than ``edges[k-2]`` (0 for k = 1) and at most
+    ``edges[k-1]`` days, and the last band everything later. Reviews are
+    summed per order before the join, so each order is one row; the mean
+    score and the low-score share count review rows with a score.
+    """
+    day = X.SECONDS_PER_DAY
+    r = t.reviews.groupBy("order_id").agg(
+        F.sum("review_score").alias("_s"), F.count("review_score").alias("_n"),
+        F.count(F.when(F.col("review_score") <= 2, 1)).alias("_low"))
+    delay = X.seconds_between(X.delivered_at(), X.estimated_at())
+    band = F.when(delay <= 0, F.lit(0))
+    labels = F.when(F.col("band_order") == 0, F.lit("on time"))
+    lo = 0
+    for k, hi in enumerate(edges, start=1):
+        band = band.when(delay <= hi * day, F.lit(k))
+        labels = labels.when(F.col("band_order") == k, F.lit(f"late {lo}-{hi} days"))
+        lo = hi
+    band = band.otherwise(F.lit(len(edges) + 1))
+    labels = labels.otherwise(F.lit(f"late over {lo} days"))
+    d = (t.orders.where(X.is_delivered() & X.delivered_at().isNotNull() & X.estimated_at().isNotNull())
+         .select("order_id", band.alias("band_order")))
+    agg = d.join(r, "order_id", "left").groupBy("band_order").agg(
+        F.count(F.lit(1)).alias("delivered_orders"),
+        F.count(F.when(F.col("_n") > 0, 1)).alias("reviewed_orders"),
+        F.sum("_s").alias("_s"), F.sum("_n").alias("_n"), F.sum("_low").alias("_low"))
+    return agg.select(
+        F.col("band_order").cast("int").alias("band_order"), labels.alias("delay_band"),
+        "delivered_orders", "reviewed_orders",
+        X.round2(X.exact_ratio("_s", "_n")).alias("avg_review_score"),
+        X.pct("_low", "_n").alias("low_score_pct"),
+    ).orderBy("band_order")

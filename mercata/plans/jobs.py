@@ -144,4 +144,5 @@ seller_delivery_performance = _job(delivery.seller_delivery_performance)
 freight_share_by_state = _job(delivery.freight_share_by_state)
 state_shipping_flows = _job(delivery.state_shipping_flows)
 review_response_time = _job(reviews.review_response_time)
+review_score_by_delay = _job(reviews.review_score_by_delay)
 delivery_by_distance = _job(delivery.delivery_by_distance)

@@ -151,3 +151,17 @@ def test_empty_tables_give_zero_counts_and_null_ratios(spark):
     assert overview["total_orders"] == "0" and overview["first_purchase_date"] is None
     assert rows(delivery.delay_histogram(t)) == []
     assert rows(delivery.delay_boxplot_stats(t))[0]["count"] == 0
+
+
+def test_lateness_bands_close_on_their_upper_edge(spark):
+    t = tables(spark, shop_orders=[
+        order("a", delivered="2018-01-20 00:00:00"),
+        order("b", delivered="2018-01-23 00:00:00"),
+        order("c", delivered="2018-01-23 00:00:01"),
+        order("d", delivered="2018-02-20 00:00:00"),
+        order("e", status="shipped", delivered="2018-01-25 00:00:00"),
+        order("f", delivered=None),
+    ], order_reviews=[review("r1", "b", 1), review("r2", "b", 4), review("r3", "c", 2), review("r4", "e", 1)])
+    rows = [(r["band_order"], r["delivered_orders"], r["reviewed_orders"], r["avg_review_score"], r["low_score_pct"])
+            for r in reviews.review_score_by_delay(t).collect()]
+    assert rows == [(0, 1, 0, None, None), (1, 1, 1, 2.5, 50.0), (2, 1, 1, 2.0, 100.0), (4, 1, 0, None, None)]
