@@ -51,8 +51,11 @@ def cohort_retention(t: Tables) -> DataFrame:
     agg = (active.select(first.alias("cohort_month"), "month")
            .select("cohort_month", F.months_between("month", "cohort_month").cast("int").alias("months_since_first"))
            .groupBy("cohort_month", "months_since_first").agg(F.count(F.lit(1)).alias("customers")))
-    size = agg.where(F.col("months_since_first") == 0).select("cohort_month", F.col("customers").alias("cohort_size"))
-    return (agg.join(size, "cohort_month")
+    # The aggregate holds one row per cohort and month offset, so the cohort
+    # size comes from a window over it rather than a second pass.
+    size = F.max(F.when(F.col("months_since_first") == 0, F.col("customers"))).over(
+        Window.partitionBy("cohort_month"))
+    return (agg.withColumn("cohort_size", size)
             .select("cohort_month", "months_since_first", "customers", "cohort_size",
                     X.pct("customers", "cohort_size").alias("retention_pct"))
             .orderBy("cohort_month", "months_since_first"))
