@@ -13,7 +13,7 @@ from decimal import Decimal
 import pandas as pd
 import pytest
 
-from mercata.operators import business, insights, measures, quality
+from mercata.operators import business, delivery, insights, measures, quality
 from mercata.operators.measures import Slicers
 from tests import builders as b
 from tests.test_brute_force import brute_kpis, half_up
@@ -143,3 +143,13 @@ def test_cohorts_with_a_hot_person(t, pdt):
     got = {(r["cohort_month"], r["months_since_first"]): r["customers"]
            for r in insights.cohort_retention(t).collect()}
     assert got == want
+
+
+def test_shipping_flows_with_a_hot_seller(t, pdt):
+    it = (pdt["order_items"].merge(pdt["sellers"], on="seller_id").merge(pdt["shop_orders"], on="order_id")
+          .merge(pdt["customers"], on="customer_id"))
+    want = it.groupby(["seller_state", "customer_state"]).agg(
+        orders=("order_id", "nunique"), items=("order_id", "size")).to_dict("index")
+    got = {(r["seller_state"], r["customer_state"]): {"orders": r["orders"], "items": r["items"]}
+           for r in delivery.state_shipping_flows(t).collect()}
+    assert got == want
