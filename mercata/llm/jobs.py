@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercata.llm import exact_dedup, line_dedup, mixing, packing, quality_rules, warc
+from mercata.llm import exact_dedup, katz, line_dedup, mixing, near_dedup, packing, quality_rules, warc
 from mercata.llm import personal_data as pii
 from mercata.llm import token_counts as counts
 from mercata.llm.storage import scratch_path
@@ -70,3 +70,15 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return (warc.read_archives(spark, path, payloads=False).where("problem is null")
             .select(page("record_id").cast("bigint").alias("page_id"), "payload_bytes", "payload_digest",
                     "record_type", F.when(F.col("refers_to").isNotNull(), page("refers_to").cast("bigint")).alias("refers_to")))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the component of near-duplicates that it belongs to."""
+    return near_dedup.near_duplicates(_table(spark, data_dir, "documents"))
+
+
+def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its log10 probability under a model trained on six sevenths of the documents."""
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(7)) == 2
+    scores = katz.score_texts(_table(spark, data_dir, "documents"), ~held_out)
+    return scores.withColumn("trained", ~F.col("trained")).withColumnRenamed("trained", "held_out")

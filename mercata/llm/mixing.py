@@ -151,3 +151,20 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                                       "sources array<string>, source_size bigint, target double")
     return (mix(sized, **options).join(by_source, "sources")
             .select(F.col("doc_id").alias(id_col), "size", "source_size", "target", "taken"))
+
+
+def repeat_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
+                     **options) -> DataFrame:
+    """``docs`` with every row as often as the mix takes it, columns unchanged.
+
+    Documents are taken whole: one that the mix takes in part stays if at
+    least half of it is taken. Documents without words are left out.
+    """
+    keyed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"),
+                        F.xxhash64(id_col, whole(text_col)).alias("row"))
+    taken = (mix_sources(keyed.select("row", F.col("doc").getField(text_col).alias("text"),
+                                      F.col("doc").getField(source_col).cast("string").alias("source")), "row", **options)
+             .where("size > 0").groupBy("row")
+             .agg(F.round(F.sum("taken") / F.sum("size")).cast("int").alias("times")).where("times > 0"))
+    return (keyed.join(taken, "row").select("doc", F.explode(F.array_repeat(F.lit(1), F.col("times"))))
+            .select(*[F.col("doc").getField(c).alias(c) for c in docs.columns]))

@@ -30,7 +30,8 @@ EMAIL_HOST = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-NUMBER = re.compile(r"(?<![0-9A-Za-z])\(?[0-9](?:[ ().-]{0,3}[0-9])++(?![0-9A-Za-z])")
+# A long unbroken group of digits is a number of its own, also right after a phone number.
+NUMBER = re.compile(r"(?<![0-9A-Za-z])(?:[0-9]{13,19}+(?![0-9])|\(?[0-9](?:[ ().-]{0,3}(?<![0-9])(?![0-9]{13})[0-9]|[0-9])++)(?![0-9A-Za-z])")
 MARKED_AT = re.compile(r"[A-Za-z0-9._%+-]{1,64} ?(?:@|\(at\)|\[at\]) ?[A-Za-z0-9-]+(?:(?:\.| ?\(dot\) ?| ?\[dot\] ?)[A-Za-z0-9-]+)*")
 CUE = re.compile(r"(?i)(tel|phone|fon|call|mobil|fax|card|visa|ip|host|server|mail|contact)\W{0,3}$")
 
