@@ -104,6 +104,17 @@ def payload_of(block: bytes) -> bytes:
     return block.partition(b"\r\n\r\n")[2]
 
 
+def _unpack(data: bytes, start: int, step: int = 16_384) -> tuple[bytes, int]:
+    """The content of the gzip member at ``start`` and the position after it."""
+    member, parts, at = zlib.decompressobj(31), [], start
+    while not member.eof:
+        if at >= len(data):
+            raise ValueError("gzip member is cut off")
+        parts.append(member.decompress(data[at:at + step]))
+        at += step
+    return b"".join(parts), min(at, len(data)) - len(member.unused_data)
+
+
 def salvage(data: bytes) -> Iterator[tuple[int, int, dict[str, str] | None, bytes | str]]:
     """Walk an archive: (start, end, fields, block) per record, (start, end, None, reason) per gap.
 
@@ -115,11 +126,8 @@ def salvage(data: bytes) -> Iterator[tuple[int, int, dict[str, str] | None, byte
     while position < len(data):
         try:
             if data.startswith(MEMBER, position):
-                unpack = zlib.decompressobj(31)
-                raw = unpack.decompress(memoryview(data)[position:])
-                if not unpack.eof:
-                    raise ValueError("gzip member is cut off")
-                end, found, at = len(data) - len(unpack.unused_data), [], 0
+                raw, end = _unpack(data, position)
+                found, at = [], 0
                 while at < len(raw):
                     fields, block, at = _parse(raw, at)
                     found.append((fields, block))
