@@ -41,17 +41,17 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 
 
 def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float],
-                    buckets: int = 4096, max_passes: int = 8) -> dict[str, list[float | None]]:
+                    buckets: int = 4096) -> dict[str, list[float | None]]:
     """Exact, linearly interpolated quantiles ``probs`` of each column in ``cols``.
 
     Returns ``{column: [value per prob]}``, with None for a column without
     values. Values compare as doubles.
     """
-    return exact_quantiles_many([(df, list(cols))], probs, buckets, max_passes)[0]
+    return exact_quantiles_many([(df, list(cols))], probs, buckets)[0]
 
 
 def exact_quantiles_many(sources: Sequence[tuple[DataFrame, Sequence[str]]], probs: Sequence[float],
-                         buckets: int = 4096, max_passes: int = 8) -> list[dict[str, list[float | None]]]:
+                         buckets: int = 4096) -> list[dict[str, list[float | None]]]:
     """:func:`exact_quantiles` for columns of several DataFrames in shared passes.
 
     All columns are refined together, and each pass reads only the tables
@@ -89,10 +89,8 @@ def exact_quantiles_many(sources: Sequence[tuple[DataFrame, Sequence[str]]], pro
                 lo, hi = b["lo"], b["hi"]
                 targets[(k, r)] = [lo, hi, 0, lo if lo == hi else None]
 
-    for _ in range(max_passes):
-        open_ = {key: st for key, st in targets.items() if st[3] is None}
-        if not open_:
-            break
+    # The lowest and highest value of an interval never share a bucket, so every pass narrows all open ones.
+    while open_ := {key: st for key, st in targets.items() if st[3] is None}:
         # Targets that share a column and interval share one bucket count.
         intervals = sorted({(k, st[0], st[1]) for (k, _r), st in open_.items()})
         index = {iv: j for j, iv in enumerate(intervals)}
@@ -122,22 +120,6 @@ def exact_quantiles_many(sources: Sequence[tuple[DataFrame, Sequence[str]]], pro
             if h["bmin"] == h["bmax"]:
                 state[3] = h["bmin"]
 
-    left = {key: st for key, st in targets.items() if st[3] is None}
-    if left:
-        keys = list(left)
-        tdf = spark.createDataFrame(
-            [(q, key[0], float(left[key][0]), float(left[key][1]), key[1] - left[key][2]) for q, key in enumerate(keys)],
-            "q int, k int, lo double, hi double, off long")
-        upto = Window.partitionBy("q").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        hits = (values({k for k, _ in left}).join(F.broadcast(tdf), "k")
-                .where((F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi")))
-                .groupBy("q", "v", "off").agg(F.count("v").alias("c"))
-                .withColumn("_end", F.sum("c").over(upto))
-                .where((F.col("_end") - F.col("c") <= F.col("off")) & (F.col("off") < F.col("_end")))
-                .select("q", "v").collect())
-        for h in hits:
-            targets[keys[h["q"]]][3] = h["v"]
-
     results: list[dict[str, list[float | None]]] = []
     k = 0
     for _df, cs, _start in spans:

@@ -99,7 +99,10 @@ def _person_orders(t: Tables) -> DataFrame:
 
 def customer_lifetime_value(t: Tables, n: int = 20) -> DataFrame:
     """The ``n`` persons with the most orders, their records and item value."""
-    po = _person_orders(t).join(order_item_totals(t).select("order_id", "item_value"), "order_id", "left")
+    # Item totals join the orders first: customers without orders would meet on one null order_id.
+    o = (t.orders.select("customer_id", "order_id")
+         .join(order_item_totals(t).select("order_id", "item_value"), "order_id", "left"))
+    po = t.customers.select("customer_unique_id", "customer_id").join(o, "customer_id", "left")
     agg = po.groupBy("customer_unique_id").agg(
         F.count_distinct("customer_id").alias("customer_ids"),
         X.orders_count().alias("total_orders"),

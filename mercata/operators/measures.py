@@ -11,6 +11,8 @@ through a join on the month, so a month without orders leaves a null prior.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -46,12 +48,19 @@ def _keep_months(df: DataFrame, months: tuple[str, ...]) -> DataFrame:
     return df.where(X.year_month("month").isin(list(months))) if months else df
 
 
+def _in_month(year_month: str) -> Column:
+    """Purchases of a month such as 2018-05, as a range that the scan can filter by."""
+    year, month = map(int, year_month.split("-"))
+    first = lambda y, m: F.lit(f"{y:04d}-{m:02d}-01 00:00:00").cast("timestamp_ntz")
+    return (F.col(TS) >= first(year, month)) & (F.col(TS) < first(year + month // 12, month % 12 + 1))
+
+
 def selected_orders(t: Tables, s: Slicers | None = None) -> DataFrame:
     """The orders passing every given slicer (semi joins keep order grain)."""
     s = s or Slicers()
     o = t.orders
     if s.year_months:
-        o = o.where(X.year_month(TS).isin(list(s.year_months)))
+        o = o.where(reduce(or_, map(_in_month, s.year_months)))
     if s.states:
         c = t.customers.where(F.col("customer_state").isin(list(s.states))).select("customer_id")
         o = o.join(c, "customer_id", "left_semi")
@@ -67,13 +76,13 @@ def _persons(t: Tables) -> DataFrame:
     return t.customers.select("customer_id", "customer_unique_id")
 
 
-def _headline() -> list[Column]:
-    """Aggregates over an order-grain frame with ``sales`` and ``customer_unique_id``."""
+def _headline(orders_only: bool = False) -> list[Column]:
+    """Aggregates over an order-grain frame with ``sales`` and ``customer_unique_id``, or over orders alone."""
     delay = X.seconds_between(X.delivered_at(), X.estimated_at())
-    return [
-        F.sum("sales").alias("_sales"),
+    joined = [] if orders_only else [F.sum("sales").alias("_sales"),
+                                     F.count_distinct("customer_unique_id").alias("customers")]
+    return joined + [
         X.orders_count().alias("orders"),
-        F.count_distinct("customer_unique_id").alias("customers"),
         X.orders_count(X.is_delivered()).alias("_delivered"),
         X.orders_count(X.is_delivered() & (X.delivered_at() <= X.estimated_at())).alias("_on_time"),
         F.sum(delay).alias("_delay_sum"), F.count(delay).alias("_delay_n"),
@@ -180,9 +189,14 @@ def _with_prior(monthly: DataFrame, value: str, prior: str, keys: list[str] | No
     return monthly.join(prev, [*keys, "month"], "left")
 
 
+def _paid() -> Column:
+    """Payment sales of a group of orders; orders without payments count as 0."""
+    return F.coalesce(F.sum("sales"), F.lit(0)).cast("decimal(22,2)")
+
+
 def _monthly_sales(t: Tables, s: Slicers | None = None) -> DataFrame:
-    return (order_facts(t, s).groupBy(X.month_start(TS).alias("month"))
-            .agg(F.sum("sales").alias("sales")).where(F.col("month").isNotNull()))
+    return (selected_orders(t, s).join(order_payment_totals(t), "order_id", "left")
+            .groupBy(X.month_start(TS).alias("month")).agg(_paid().alias("sales")).where(F.col("month").isNotNull()))
 
 
 def sales_mom(t: Tables, s: Slicers | None = None) -> DataFrame:
@@ -224,8 +238,8 @@ def customers_mom(t: Tables, s: Slicers | None = None) -> DataFrame:
 
 def delivery_kpis_by_month(t: Tables, s: Slicers | None = None) -> DataFrame:
     """Monthly delivered rate, on-time rate and mean delays in days."""
-    df = order_facts(t, s).withColumn("month", X.month_start(TS))
-    agg = df.groupBy("month").agg(*_headline()).where(F.col("month").isNotNull())
+    df = selected_orders(t, s).withColumn("month", X.month_start(TS))
+    agg = df.groupBy("month").agg(*_headline(orders_only=True)).where(F.col("month").isNotNull())
     cols = _headline_cols()
     return agg.select("month", *[cols[n] for n in ("orders", "delivered_pct", "on_time_pct",
                                                    "avg_delivery_delay", "avg_late_delay")]).orderBy("month")
@@ -242,8 +256,8 @@ def top_bottom_categories(t: Tables, n: int = 5, s: Slicers | None = None) -> Da
         "product_id", F.col("product_category_name_english").alias("product_category"))
     bridge = t.order_items.select("order_id", "product_id").join(cats, "product_id").select(
         "order_id", "product_category").distinct()
-    sales = order_facts(t, s).select("order_id", "sales")
-    agg = bridge.join(sales, "order_id").groupBy("product_category").agg(F.sum("sales").alias("_s"))
+    sales = selected_orders(t, s).select("order_id").join(order_payment_totals(t), "order_id", "left")
+    agg = bridge.join(sales, "order_id").groupBy("product_category").agg(_paid().alias("_s"))
     df = agg.select("product_category", X.round2("_s").alias("sales"))
     return _two_sided(df, "sales", n, [F.asc("product_category")])
 
@@ -253,7 +267,7 @@ def top_bottom_cities(t: Tables, n: int = 5, s: Slicers | None = None) -> DataFr
     c = t.customers.select("customer_id", F.col("customer_city").alias("city"),
                            F.col("customer_state").alias("state"))
     o = selected_orders(t, s).select("order_id", "customer_id").join(order_payment_totals(t), "order_id", "left")
-    agg = o.join(c, "customer_id").groupBy("city", "state").agg(F.sum("sales").alias("_s"))
+    agg = o.join(c, "customer_id").groupBy("city", "state").agg(_paid().alias("_s"))
     df = agg.select("city", "state", X.round2("_s").alias("sales"))
     return _two_sided(df, "sales", n, [F.asc("city"), F.asc("state")])
 
@@ -265,7 +279,7 @@ def city_sales_growth(t: Tables, s: Slicers | None = None) -> DataFrame:
                            F.col("customer_state").alias("state"))
     o = (selected_orders(t, s).select("order_id", "customer_id", X.month_start(TS).alias("month"))
          .join(order_payment_totals(t), "order_id", "left").join(c, "customer_id"))
-    monthly = o.groupBy("city", "state", "month").agg(F.sum("sales").alias("sales"))
+    monthly = o.groupBy("city", "state", "month").agg(_paid().alias("sales"))
     df = _keep_months(_with_prior(monthly, "sales", "prior_sales", ["city", "state"]), months)
     variance = F.col("sales") - F.col("prior_sales")
     return df.select("city", "state", "month", X.round2("sales").alias("sales"),

@@ -19,9 +19,14 @@ def parse_timestamps(df: DataFrame, cols, fmt: str = REVIEW_DATE_FORMAT) -> Data
     """Parse text columns to zone-free timestamps.
 
     Null stays null; a non-null value that does not match ``fmt`` fails the
-    job (ANSI parsing) instead of silently becoming null.
+    job, whether the session is in ANSI mode or not.
     """
-    return df.withColumns({c: F.to_timestamp_ntz(F.col(c), F.lit(fmt)) for c in cols})
+    def parsed(c: str):
+        value = F.to_timestamp_ntz(F.col(c), F.lit(fmt))
+        return F.when(F.col(c).isNotNull() & value.isNull(), F.raise_error(
+            F.concat(F.lit(f"{c} is not a date: "), F.col(c))).cast("timestamp_ntz")).otherwise(value)
+
+    return df.withColumns({c: parsed(c) for c in cols})
 
 
 def dim_products(t: Tables) -> DataFrame:

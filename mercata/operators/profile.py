@@ -40,7 +40,7 @@ def table_shape(t: Tables) -> DataFrame:
     parts = [df.agg(F.count(F.lit(1)).alias("row_count"))
              .select(F.lit(name).alias("table_name"), "row_count",
                      F.lit(len(df.columns)).cast("int").alias("column_count"))
-             for name, df in t.items()]
+             for name, df in t.stored_items()]
     return _union(parts)
 
 
@@ -58,7 +58,7 @@ def _rows_from_structs(one_row: DataFrame, structs: list) -> DataFrame:
 def column_info(t: Tables) -> DataFrame:
     """Per table and column: position, stored type and non-null count."""
     parts = []
-    for name, df in t.items():
+    for name, df in t.stored_items():
         counts = df.selectExpr(*[f"count({X.sql_ident(c)}) AS n{i}" for i, c in enumerate(df.columns)])
         rows = ", ".join(f"{X.sql_str(f.name)}, {i + 1}, {X.sql_str(f.dataType.simpleString())}, n{i}"
                          for i, f in enumerate(df.schema.fields))
@@ -153,7 +153,7 @@ def describe_numeric(t: Tables, tables=DESCRIBED_TABLES, method: str = "refine")
     """
     sources = []
     for name in tables:
-        df = t.table(name)
+        df = t.stored(name)
         cols = [f.name for f in df.schema.fields if isinstance(f.dataType, NUMERIC_TYPES)]
         if cols:
             sources.append((name, df, cols))
@@ -200,7 +200,7 @@ def describe_categorical(t: Tables, tables=("shop_orders", "customers")) -> Data
     parts = []
     listing = []
     for name in tables:
-        df = t.table(name)
+        df = t.stored(name)
         cols = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
         listing += [(name, c) for c in cols]
         long = df.select(F.explode(F.array(*[

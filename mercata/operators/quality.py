@@ -41,7 +41,7 @@ def null_counts(df: DataFrame, table_name: str, cols: list[str] | None = None) -
 
 def null_counts_all(t: Tables) -> DataFrame:
     """Null count of every column of every table."""
-    return _union([null_counts(df, name) for name, df in t.items()])
+    return _union([null_counts(df, name) for name, df in t.stored_items()])
 
 
 def row_duplicates(df: DataFrame, table_name: str) -> DataFrame:
@@ -79,7 +79,7 @@ def row_profile(df: DataFrame, table_name: str) -> DataFrame:
 
 def duplicate_rows(t: Tables) -> DataFrame:
     """Whole-row duplicates of every table."""
-    return _union([row_duplicates(df, name) for name, df in t.items()])
+    return _union([row_duplicates(df, name) for name, df in t.stored_items()])
 
 
 def key_counts(df: DataFrame, keys: list[str]) -> DataFrame:
@@ -137,22 +137,26 @@ def flag_repeated_review_ids(t: Tables) -> DataFrame:
                     F.coalesce(F.col("_n") > 1, F.lit(False)).alias("is_repeated")))
 
 
-def flag_duplicates(df: DataFrame, salt_buckets: int = 32) -> DataFrame:
+def flag_duplicates(df: DataFrame, salt_buckets: int = 32, block: int = 10_000) -> DataFrame:
     """All rows of ``df`` with ``is_duplicate``: true on all but one copy of each identical row.
 
     Copies are indistinguishable, so the result is rebuilt from counts: rows
     are spread over ``salt_buckets`` salt values, counted per row value and
     bucket, one bucket per value keeps the single unflagged copy, and the
-    counts are expanded back into rows after a shuffle on (value, bucket).
-    A value with millions of copies therefore never sits in one task.
+    counts are expanded back into rows in blocks of at most ``block`` copies,
+    dealt out by a shuffle. However many copies a value has, no task or array
+    holds more than its blocks.
     """
     cols = df.columns
     qc = [_q(c) for c in cols]
     salted = df.withColumn("_salt", F.pmod(F.monotonically_increasing_id(), F.lit(salt_buckets)))
     buckets = salted.groupBy(*qc, "_salt").agg(F.count(F.lit(1)).alias("_n"))
     first = F.row_number().over(Window.partitionBy(*qc).orderBy("_salt")) == 1
-    marked = buckets.withColumn("_first", first).repartition(*qc, "_salt")
-    exploded = marked.select(*qc, "_first", F.explode(F.sequence(F.lit(1), F.col("_n"))).alias("_k"))
+    blocks = (buckets.withColumn("_first", first)
+              .select("*", F.explode(F.sequence(F.lit(0), F.col("_n") - 1, F.lit(block))).alias("_from"))
+              .repartition(*qc, "_salt", "_from"))
+    exploded = blocks.select(*qc, "_first", F.explode(F.sequence(
+        F.col("_from") + 1, F.least(F.col("_n"), F.col("_from") + block))).alias("_k"))
     return exploded.select(*qc, (~(F.col("_first") & (F.col("_k") == 1))).alias("is_duplicate"))
 
 
@@ -284,19 +288,17 @@ def join_cardinality_check(name: str, left: DataFrame, right: DataFrame, key: st
                            probe_from_right: bool = False) -> DataFrame:
     """Rows and distinct probe values before and after ``left`` left-joined to ``right``.
 
-    The right side is first counted per key, so the join is one-to-one and
-    the fan-out is summed rather than materialised.
+    Both sides are first counted per key, so the join is one-to-one, a hot key
+    is one row, and the fan-out is summed rather than materialised.
     """
     rc = right.groupBy(key).agg(F.count(F.lit(1)).alias("_m")).where(F.col(key).isNotNull())
-    lk = left.select(key)
-    joined = lk.join(rc, key, "left")
-    matched = F.col("_m").isNotNull()
-    probe_after = F.when(matched, F.col(key)) if probe_from_right else F.col(key)
-    return joined.agg(
-        F.count(F.lit(1)).alias("rows_before"),
-        F.sum(F.coalesce(F.col("_m"), F.lit(1))).cast("bigint").alias("rows_after"),
-        F.count_distinct(key).alias("distinct_before"),
-        F.count_distinct(probe_after).alias("distinct_after"),
+    lc = left.groupBy(key).agg(F.count(F.lit(1)).alias("_l"))
+    probe_after = F.when(F.col("_m").isNotNull(), F.col(key)) if probe_from_right else F.col(key)
+    return lc.join(rc, key, "left").agg(
+        F.coalesce(F.sum("_l"), F.lit(0)).alias("rows_before"),
+        F.sum(F.col("_l") * F.coalesce(F.col("_m"), F.lit(1))).cast("bigint").alias("rows_after"),
+        F.count(key).alias("distinct_before"),
+        F.count(probe_after).alias("distinct_after"),
     ).select(F.lit(name).alias("check_name"), "rows_before",
              F.coalesce(F.col("rows_after"), F.lit(0)).cast("bigint").alias("rows_after"),
              "distinct_before", "distinct_after")

@@ -1,6 +1,6 @@
 WITH pay AS (SELECT order_id, sum(payment_value) AS sales FROM order_payments GROUP BY 1),
 m AS (SELECT c.customer_city AS city, c.customer_state AS state, date_trunc('month', o.order_purchase_timestamp)::DATE AS month,
-        sum(pay.sales) AS sales
+        coalesce(sum(pay.sales), 0) AS sales
       FROM shop_orders o JOIN customers c ON o.customer_id = c.customer_id LEFT JOIN pay ON o.order_id = pay.order_id
       GROUP BY 1, 2, 3),
 j AS (SELECT m.*, p.sales AS prior FROM m LEFT JOIN m p

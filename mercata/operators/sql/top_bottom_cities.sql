@@ -1,5 +1,5 @@
 WITH pay AS (SELECT order_id, sum(payment_value) AS sales FROM order_payments GROUP BY 1),
-agg AS (SELECT c.customer_city AS city, c.customer_state AS state, round(sum(pay.sales), 2)::DOUBLE AS sales
+agg AS (SELECT c.customer_city AS city, c.customer_state AS state, round(coalesce(sum(pay.sales), 0), 2)::DOUBLE AS sales
         FROM shop_orders o JOIN customers c ON o.customer_id = c.customer_id LEFT JOIN pay ON o.order_id = pay.order_id
         GROUP BY 1, 2),
 ranked AS (

@@ -2,6 +2,8 @@
 
 Every job has the signature ``job(spark, data_dir) -> DataFrame``; the
 DataFrame is lazy, so nothing runs until the caller collects or writes it.
+Further keyword arguments go to the operator, such as ``s=Slicers(...)`` for
+the dashboard measures.
 """
 
 from __future__ import annotations
@@ -18,8 +20,8 @@ Job = Callable[[SparkSession, str], DataFrame]
 
 
 def _job(op: Callable[..., DataFrame], **params) -> Job:
-    def run(spark: SparkSession, data_dir: str) -> DataFrame:
-        return op(Tables.from_parquet(spark, data_dir), **params)
+    def run(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+        return op(Tables.from_parquet(spark, data_dir), **params, **options)
 
     run.__name__ = op.__name__
     run.__qualname__ = op.__name__

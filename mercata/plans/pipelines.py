@@ -121,7 +121,7 @@ KEY_CHECKS = (
 
 def quality_checks(t: Tables) -> DataFrame:
     """Every check of the suite as ``table_name, check_name, column_name, value`` rows."""
-    rows = _union([quality.row_profile(df, name) for name, df in t.items()])
+    rows = _union([quality.row_profile(df, name) for name, df in t.stored_items()])
     keys = _union([quality.key_counts(t.table(name), list(k)).select(
         F.lit(name).alias("table_name"), F.lit("extra_key_rows").alias("check_name"),
         F.lit(",".join(k)).alias("column_name"),

@@ -17,12 +17,19 @@ from mercata.schema import RAW_SCHEMAS, TABLE_NAMES
 from mercata.tables import Tables, conform
 
 NULL_TOKENS = ("", "NA")
+# Only review comments hold line breaks; the other exports are split and read in parallel.
+MULTILINE_TABLES = ("order_reviews",)
+
+
+def table_glob(data_dir: str, table: str) -> str:
+    """A pattern for a stream source that matches a table kept as one file or as a folder of files."""
+    return f"{data_dir.rstrip('/')}/{table}.parque[t]"
 
 
 def read_csv_table(spark: SparkSession, path: str, table: str,
                    null_tokens: Iterable[str] = NULL_TOKENS) -> DataFrame:
     """Read one raw CSV export and bind it to the table's fixed schema by name."""
-    raw = (spark.read.option("header", True).option("multiLine", True)
+    raw = (spark.read.option("header", True).option("multiLine", table in MULTILINE_TABLES)
            .option("quote", '"').option("escape", '"').option("encoding", "UTF-8")
            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
            .option("inferSchema", False).option("mode", "FAILFAST").csv(path))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from mercata.functions import expressions as X
 from mercata.schema import ORDERS
 from mercata.session import job_dir
+from mercata.sources.files import table_glob
 
 
 def monthly_order_counts(orders: DataFrame) -> DataFrame:
@@ -29,11 +30,11 @@ def monthly_order_counts(orders: DataFrame) -> DataFrame:
 
 
 def run_monthly_orders(spark: SparkSession, source: str, output: str, checkpoint: str,
-                       files_per_trigger: int = 1, file_pattern: str | None = None) -> DataFrame:
+                       files_per_trigger: int | None = None) -> DataFrame:
     """Run the stream over everything available under ``source`` and return the output table."""
-    stream = (spark.readStream.schema(ORDERS).option("maxFilesPerTrigger", files_per_trigger))
-    if file_pattern:
-        stream = stream.option("pathGlobFilter", file_pattern)
+    stream = spark.readStream.schema(ORDERS)
+    if files_per_trigger:
+        stream = stream.option("maxFilesPerTrigger", files_per_trigger)
     stream = stream.parquet(source)
 
     def write(batch: DataFrame, _batch_id: int) -> None:
@@ -50,6 +51,5 @@ def run_monthly_orders(spark: SparkSession, source: str, output: str, checkpoint
 def streaming_monthly_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly counts from ``<data_dir>/shop_orders.parquet`` read as a stream."""
     root = job_dir(spark, "streaming_monthly_orders", data_dir)
-    return run_monthly_orders(spark, data_dir.rstrip("/"),
-                              f"{root}/monthly", f"{root}/checkpoint",
-                              file_pattern="shop_orders.parquet")
+    return run_monthly_orders(spark, table_glob(data_dir, "shop_orders"),
+                              f"{root}/monthly", f"{root}/checkpoint")

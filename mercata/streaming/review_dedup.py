@@ -14,14 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mercata.schema import ORDER_REVIEWS
 from mercata.session import job_dir
+from mercata.sources.files import table_glob
 
 
 def run_review_dedup(spark: SparkSession, source: str, output: str, checkpoint: str,
-                     files_per_trigger: int = 1, file_pattern: str | None = None) -> DataFrame:
+                     files_per_trigger: int | None = None) -> DataFrame:
     """Append the distinct review rows of ``source`` to ``output`` and return it."""
-    stream = (spark.readStream.schema(ORDER_REVIEWS).option("maxFilesPerTrigger", files_per_trigger))
-    if file_pattern:
-        stream = stream.option("pathGlobFilter", file_pattern)
+    stream = spark.readStream.schema(ORDER_REVIEWS)
+    if files_per_trigger:
+        stream = stream.option("maxFilesPerTrigger", files_per_trigger)
     stream = stream.parquet(source)
     query = (stream.dropDuplicates().writeStream.format("parquet").outputMode("append")
              .option("path", output).option("checkpointLocation", checkpoint)
@@ -33,6 +34,5 @@ def run_review_dedup(spark: SparkSession, source: str, output: str, checkpoint:
 def streaming_review_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct rows of ``<data_dir>/order_reviews.parquet`` read as a stream."""
     root = job_dir(spark, "streaming_review_dedup", data_dir)
-    return run_review_dedup(spark, data_dir.rstrip("/"),
-                            f"{root}/distinct", f"{root}/checkpoint",
-                            file_pattern="order_reviews.parquet")
+    return run_review_dedup(spark, table_glob(data_dir, "order_reviews"),
+                            f"{root}/distinct", f"{root}/checkpoint")

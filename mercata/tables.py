@@ -55,6 +55,7 @@ class Tables:
             raise ValueError(f"missing tables: {missing}")
         self._sources = {n: frames[n] for n in TABLE_NAMES}
         self._frames: dict[str, DataFrame] = {}
+        self._stored: dict[str, Callable[[], DataFrame]] = {}
 
     def _get(self, name: str) -> DataFrame:
         # Tables are bound on first use, so a query pays only for what it reads.
@@ -64,6 +65,16 @@ class Tables:
             self._frames[name] = conform(df, RAW_SCHEMAS[name])
         return self._frames[name]
 
+    def stored(self, name: str) -> DataFrame:
+        """A table with the columns, order and types that its source has."""
+        if name in self._stored:
+            return self._stored[name]()
+        src = self._sources[name]
+        return src if isinstance(src, DataFrame) else src()
+
+    def stored_items(self) -> list[tuple[str, DataFrame]]:
+        return [(n, self.stored(n)) for n in TABLE_NAMES]
+
     @classmethod
     def from_parquet(cls, spark: SparkSession, data_dir: str,
                      names: Mapping[str, str] | None = None,
@@ -72,7 +83,7 @@ class Tables:
 
         By default the scan uses the fixed schema, which Parquet binds by
         column name and which spares reading file footers to infer it; other
-        stored columns are then not read. With ``infer_schema`` the stored
+        stored columns are then not read, but for profiles. With ``infer_schema`` the stored
         schema is read first, so extra columns pass through as strings.
         ``names`` maps a table name to a different file or folder name.
         """
@@ -85,7 +96,10 @@ class Tables:
                 return lambda: spark.read.parquet(path)
             return lambda: spark.read.schema(RAW_SCHEMAS[n]).parquet(path)
 
-        return cls({n: reader(n) for n in TABLE_NAMES})
+        tables = cls({n: reader(n) for n in TABLE_NAMES})
+        tables._stored = {n: lambda n=n: spark.read.parquet(f"{root}/{names.get(n, n + '.parquet')}")
+                          for n in TABLE_NAMES}
+        return tables
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, database: str) -> "Tables":

@@ -18,14 +18,14 @@ def brute(values, probs):
     return [float(np.quantile(arr, p)) for p in probs]
 
 
-@pytest.mark.parametrize("buckets,max_passes", [(4096, 8), (16, 8), (4, 2), (2, 1)])
-def test_exact_quantiles_match_a_full_sort(spark, buckets, max_passes):
+@pytest.mark.parametrize("buckets", [4096, 16, 4, 2])
+def test_exact_quantiles_match_a_full_sort(spark, buckets):
     rng = random.Random(7)
     rows = [(rng.gauss(0, 1), rng.choice([1.0, 2.0, 2.0, 2.0, 1e9]), float(rng.randint(-3, 3)),
              2.0 ** rng.randint(0, 200)) for _ in range(5000)]
     rows += [(None, None, None, None)] * 3
     df = spark.createDataFrame(rows, "a double, b double, c double, d double")
-    got = exact_quantiles(df, ["a", "b", "c", "d"], PROBS, buckets=buckets, max_passes=max_passes)
+    got = exact_quantiles(df, ["a", "b", "c", "d"], PROBS, buckets=buckets)
     for i, c in enumerate("abcd"):
         assert got[c] == pytest.approx(brute([r[i] for r in rows if r[i] is not None], PROBS), rel=1e-12)
 
