@@ -59,7 +59,7 @@ def route(capacity: Mapping[frozenset, int], quotas: Mapping[Hashable, int],
         return len(arcs) - 2
 
     given = {}
-    for pattern in sorted(capacity, key=lambda p: order(p)):
+    for pattern in sorted(capacity, key=lambda p: repr(order(p))):
         for r in range(max_repeats):
             arc("start", ("pattern", pattern), capacity[pattern], r)
         for source in order(pattern):

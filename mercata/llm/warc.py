@@ -23,7 +23,7 @@ from mercata.llm.text import whole
 
 MEMBER = b"\x1f\x8b\x08"
 VERSION = b"WARC/"
-RESYNC = re.compile(rb"\x1f\x8b\x08|(?<=\n)WARC/|\AWARC/")
+RESYNC = re.compile(rb"\x1f\x8b\x08|WARC/[0-9]\.[0-9]\r\n")
 # An empty gzip member: stands where the text sink wants a line end, and unpacks to nothing.
 EMPTY_MEMBER = gzip.compress(b"", mtime=0)
 
