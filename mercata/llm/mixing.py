@@ -101,11 +101,11 @@ def mix(docs: DataFrame, sources_col: str = "sources", id_col: str = "doc_id", s
     of sources, not per document.
     """
     spark = docs.sparkSession
-    buckets = 16 * shuffle_partitions(spark)
+    bits = (16 * shuffle_partitions(spark)).bit_length()
     draw = F.xxhash64(F.lit(seed), "id")
     rows = docs.select(F.col(id_col).alias("id"), F.array_sort(F.array_distinct(sources_col)).alias("pattern"),
                        F.col(size_col).cast("bigint").alias("size"), draw.alias("draw"),
-                       F.pmod(draw, F.lit(buckets)).alias("bucket"))
+                       F.shiftrightunsigned(draw, 64 - bits).alias("bucket"))
     totals = {tuple(r["pattern"]): r["size"]
               for r in rows.groupBy("pattern").agg(F.sum("size").alias("size")).collect()}
     sizes: dict[str | None, int] = {}
@@ -119,7 +119,8 @@ def mix(docs: DataFrame, sources_col: str = "sources", id_col: str = "doc_id", s
         words_out = sum(flow[frozenset(pattern), s] for s in set(pattern))
         shares.append((list(pattern), words_out // size if size else 0, words_out % size if size else 0))
     share = spark.createDataFrame(shares, "pattern array<string>, passes bigint, rest bigint")
-    # Running totals in hash order: over buckets first, then inside each small bucket.
+    # Running totals in hash order: over buckets first, then inside each small bucket. A bucket is
+    # the leading bits of the hash, so the order is the same however many buckets there are.
     before = Window.partitionBy("pattern").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = (rows.groupBy("pattern", "bucket").agg(F.sum("size").alias("bucket_size"))
               .select("pattern", "bucket", F.coalesce(F.sum("bucket_size").over(before), F.lit(0)).alias("start"))
