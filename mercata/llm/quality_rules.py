@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mercata.llm.text import WHITE, let, whole, without_white, words
+from mercata.llm.text import WHITE, let, whole, without, without_white, words
 
 SYMBOLS = "#*$%&|<>"
 FEATURES = {
@@ -58,17 +58,17 @@ def text_stats(text: Column) -> Column:
     text = whole(text)
     lines = F.filter(F.split(text, "\n"), lambda x: F.length(F.ltrim(x, F.lit(WHITE))) > 0)
 
-    def stats(tokens: Column) -> Column:
+    def stats(tokens: Column, lines: Column) -> Column:
         return F.struct(
             F.size(tokens).cast("bigint").alias("n_words"),
             F.length(without_white(text)).cast("bigint").alias("word_chars"),
-            (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("bigint").alias("n_symbols"),
-            let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("bigint").alias("n_dup_lines"),
+            (F.length(text) - F.length(without(text, SYMBOLS))).cast("bigint").alias("n_symbols"),
+            (F.size(lines) - F.size(F.array_distinct(lines))).cast("bigint").alias("n_dup_lines"),
             repeated_words(tokens).cast("bigint").alias("n_repeat_words"),
             F.size(F.array_distinct(tokens)).cast("bigint").alias("n_distinct_words"),
             F.size(lines).cast("bigint").alias("n_lines"))
 
-    return let(words(text), stats)
+    return let(words(text), lambda tokens: let(lines, lambda x: stats(tokens, x)))
 
 
 @dataclass(frozen=True)
@@ -180,8 +180,8 @@ def fit_rules(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000, id
               .agg(F.min(label_col).alias("label")).orderBy(tag, "id").limit(max_labelled))
     # The sample has a fixed bound on its rows, so its broadcast has one on its size.
     stats = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-             .join(F.broadcast(sample), "id")
-             .select("id", "label", text_stats(F.col("text")).alias("stats")).where("stats.n_words > 0"))
+             .where(without_white(whole("text")) != "").join(F.broadcast(sample), "id")
+             .select("id", "label", text_stats(F.col("text")).alias("stats")))
     rows = (stats.select(tag.alias("tag"), (F.col("label") == 0).alias("poor"),
                          *[f(F.col("stats")).alias(n) for n, f in FEATURES.items()])
             .orderBy("tag", "poor", *FEATURES).limit(max_labelled).collect())

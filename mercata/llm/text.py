@@ -19,16 +19,26 @@ def whole(text: Column | str) -> Column:
     return F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit(""))
 
 
-def without_white(text: Column) -> Column:
-    """The text with every white-space character deleted."""
-    for ch in WHITE:
+def without(text: Column, chars: str) -> Column:
+    """The text with every character of ``chars`` deleted."""
+    for ch in chars:
         text = F.replace(text, F.lit(ch), F.lit(""))
     return text
 
 
+def without_white(text: Column) -> Column:
+    """The text with every white-space character deleted."""
+    return without(text, WHITE)
+
+
 def words(text: Column) -> Column:
-    """The words of a text in order; an empty array when it has none."""
-    return F.filter(F.split(text, WHITE_RUN), lambda w: w != "")
+    """The words of a text in order; an empty array when it has none.
+
+    Splitting at one plain character is far cheaper than at a pattern.
+    """
+    for ch in WHITE[1:]:
+        text = F.replace(text, F.lit(ch), F.lit(" "))
+    return F.array_remove(F.split(text, " "), "")
 
 
 def let(value: Column, body) -> Column:
