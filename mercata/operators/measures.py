@@ -296,9 +296,12 @@ def payment_mix_trend(t: Tables, s: Slicers | None = None) -> DataFrame:
     o = selected_orders(t, s).select("order_id", X.month_start(TS).alias("month"))
     p = t.payments.select("order_id", "payment_type", "payment_value").join(o, "order_id")
     monthly = p.groupBy("month", "payment_type").agg(F.sum("payment_value").alias("_v"))
-    overall = p.groupBy("payment_type").agg(F.sum("payment_value").alias("_v")).select(
-        F.lit(None).cast("date").alias("month"), "payment_type", "_v")
-    both = monthly.unionByName(overall)
+    # Each monthly sum counts in its month and again in the whole period, which has no month.
+    in_month = F.struct(F.lit(False).alias("whole"), F.col("month"))
+    in_all = F.struct(F.lit(True).alias("whole"), F.lit(None).cast("date").alias("month"))
+    both = (monthly.select(F.explode(F.array(in_month, in_all)).alias("at"), "payment_type", "_v")
+            .select("at.*", "payment_type", "_v").groupBy("whole", "month", "payment_type")
+            .agg(F.sum("_v").cast("decimal(22,2)").alias("_v")))
     total = F.sum("_v").over(Window.partitionBy("month"))
     return both.select("month", "payment_type", X.round2("_v").alias("value"),
                        X.round2(X.money_ratio("_v", total, 100)).alias("share_pct"))

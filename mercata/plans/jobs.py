@@ -26,6 +26,7 @@ def _job(op: Callable[..., DataFrame], **params) -> Job:
     run.__name__ = op.__name__
     run.__qualname__ = op.__name__
     run.__doc__ = op.__doc__
+    run.__wrapped__ = op  # its signature names the options
     return run
 
 

@@ -53,9 +53,9 @@ def processed_dir_for(spark: SparkSession, data_dir: str) -> str:
     return f"{job_dir(spark, 'ingest', data_dir)}/processed"
 
 
-def raw_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest the Parquet exports under ``data_dir`` into the processed layer."""
-    return ingest(spark, data_dir, processed_dir_for(spark, data_dir))
+def raw_ingest(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    """Ingest the raw exports under ``data_dir``, Parquet or CSV, into the processed layer."""
+    return ingest(spark, data_dir, processed_dir_for(spark, data_dir), fmt)
 
 
 # The order-keyed tables share one bucketing, so their joins on order_id are co-located.
@@ -74,10 +74,10 @@ def load_staging(spark: SparkSession, processed_dir: str, database: str = "stagi
                                   ORDER_BUCKETS, buckets)
 
 
-def staging_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def staging_load(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
     """Ingest ``data_dir`` and publish the processed layer to the ``staging`` database."""
     processed = processed_dir_for(spark, data_dir)
-    ingest(spark, data_dir, processed)
+    ingest(spark, data_dir, processed, fmt)
     return load_staging(spark, processed, "staging",
                         f"{job_dir(spark, 'warehouse', data_dir)}/staging.db")
 
@@ -163,10 +163,10 @@ def dashboard_views(t: Tables, s: measures.Slicers | None = None) -> dict[str, D
     return views
 
 
-def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recompute and store every dashboard view; report rows per stored view."""
+def dashboard_refresh(spark: SparkSession, data_dir: str, s: measures.Slicers | None = None) -> DataFrame:
+    """Recompute and store every dashboard view of a selection; report rows per stored view."""
     out = f"{job_dir(spark, 'dashboard', data_dir)}/views"
-    views = dashboard_views(Tables.from_parquet(spark, data_dir))
+    views = dashboard_views(Tables.from_parquet(spark, data_dir), s)
     for name, df in views.items():
         files.write_table(df, f"{out}/{name}")
     return _union([spark.read.parquet(f"{out}/{name}").agg(F.count(F.lit(1)).alias("row_count"))

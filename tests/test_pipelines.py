@@ -24,6 +24,14 @@ def test_raw_ingest_writes_every_row_once_and_types_review_dates(spark, sf001):
     assert dict(processed["order_items"].dtypes)["price"] == "decimal(12,2)"
 
 
+def test_raw_ingest_reads_csv_exports(spark, sf001, tmp_path):
+    t = Tables.from_parquet(spark, sf001)
+    for name, df in t.items():
+        files.write_csv(df, str(tmp_path / f"{name}.csv"))
+    got = {r["table_name"]: r["rows_written"] for r in pipelines.raw_ingest(spark, str(tmp_path), fmt="csv").collect()}
+    assert got == {name: df.count() for name, df in t.items()}
+
+
 def test_staging_load_replaces_tables(spark, sf001):
     first = {r["table_name"]: r["row_count"] for r in pipelines.staging_load(spark, sf001).collect()}
     again = {r["table_name"]: r["row_count"] for r in pipelines.staging_load(spark, sf001).collect()}

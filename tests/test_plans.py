@@ -70,3 +70,10 @@ def test_scan_reads_only_needed_columns(spark, sf001):
 def test_null_profile_reads_each_table_once(spark, sf001):
     plan = plan_text(jobs.null_counts(spark, sf001))
     assert plan.count("order_items.parquet]") == 1
+
+
+def test_reports_scan_each_table_once(spark, sf001):
+    t = Tables.from_parquet(spark, sf001)
+    scans = lambda df: df._jdf.queryExecution().sparkPlan().toString().count("FileScan parquet")
+    assert scans(delivery.delay_boxplot_stats(t)) == 1
+    assert scans(measures.payment_mix_trend(t)) == 2  # payments and orders
