@@ -89,7 +89,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     the smallest id reachable over links. Null and empty texts link with
     nothing. Rows that repeat an id are compared each for itself; a null id
     is never a component's name unless all its rows have none. ``with_row``
-    adds a hash that tells rows of one id apart.
+    adds a hash that tells rows of one id apart, and the component's label,
+    which tells components of one id apart and is null without words.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(id_col, whole(text_col)).alias("row"),
                        whole(text_col).alias("text"))
@@ -148,21 +149,22 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     named_groups = (classes.select("node", "id").join(groups, "node", "left")
                     .select("node", "id", F.coalesce("label", "node").alias("label")))
     smallest = named_groups.groupBy("label").agg(F.min("id").alias("component_id"))
-    by_node = saved(named_groups.join(smallest, "label").select("node", "component_id"), "node-components")
+    by_node = saved(named_groups.join(smallest, "label").select("node", "label", "component_id"), "node-components")
     component = F.when(F.col("node").isNull(), F.col("id")).otherwise(F.col("component_id"))
     return (hashed.select("id", "row", "n_shingles", "node").join(by_node, "node", "left")
             .select(F.col("id").alias(id_col), "n_shingles", component.alias("component_id"),
-                    F.col("id").eqNullSafe(component).alias("kept"), *(["row"] if with_row else [])))
+                    F.col("id").eqNullSafe(component).alias("kept"), *(["row", "label"] if with_row else [])))
 
 
 def keep_one(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 80) -> DataFrame:
     """``docs`` with one row of each component of near-duplicates, columns unchanged.
 
     The row with the component's smallest id stays. Of repeated rows one stays;
-    documents without words all stay.
+    documents without words all stay. Components are told apart by their texts,
+    so different texts stay even if they share an id or have none.
     """
     found = near_duplicates(docs, id_col, text_col, percent, with_row=True)
-    chosen = (found.where("kept").groupBy("component_id", F.when(F.col("n_shingles") == 0, F.col("row")))
+    chosen = (found.where("kept").groupBy("label", F.when(F.col("n_shingles") == 0, F.col("row")))
               .agg(F.min("row").alias("row")).select("row"))
     every = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
     return (docs.select(every.alias("doc"), F.xxhash64(id_col, whole(text_col)).alias("row"))
