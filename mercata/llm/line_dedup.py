@@ -13,28 +13,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mercata.llm.storage import saved
-from mercata.llm.text import WHITE_RUN, let, whole
+from mercata.llm.text import WHITE, let, whole
 
 
-def _lines(docs: DataFrame, id_col: str, text_col: str, site_col: str, min_words: int) -> DataFrame:
-    """One row per line of at least ``min_words`` words: line hash, document, site, place."""
+def _lines(docs: DataFrame, id_col: str, text_col: str, site_col: str) -> DataFrame:
+    """One row per line that is not blank: line hash, document, site, place."""
     text = whole(text_col)
-    n_words = F.size(F.split(F.trim(F.regexp_replace("line", WHITE_RUN, " ")), " "))
     return (docs.select(F.col(id_col).alias("id"), F.xxhash64(id_col, text).alias("doc"),
                         F.coalesce(F.col(site_col).cast("string"), F.lit("")).alias("site"),
                         F.posexplode(F.split(text, "\n")).alias("place", "line"))
-            .where((n_words >= min_words) & (F.length("line") > min_words))
+            .where(F.btrim("line", F.lit(WHITE)) != "")
             .select("id", "doc", "site", "place", F.xxhash64("line").alias("key")))
 
 
 def boilerplate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                      site_col: str = "source", min_sites: int = 4, min_words: int = 4,
+                      site_col: str = "source", min_sites: int = 4,
                       near: float = 0.3) -> DataFrame:
     """Hashes of the lines on at least ``min_sites`` distinct sites, with the document that keeps each.
 
     Estimates within ``near`` of the threshold are settled by exact counts.
     """
-    lines = _lines(docs, id_col, text_col, site_col, min_words)
+    lines = _lines(docs, id_col, text_col, site_col)
     order = F.struct(F.col("id").isNull().alias("no_id"), "id", "doc")
     spread = saved(
         lines.groupBy("key").agg(F.hll_sketch_agg("site", 10).alias("sketch"), F.min(order).alias("first"))
@@ -57,17 +56,17 @@ def _without(text: Column, places: Column) -> Column:
 
 
 def remove_boilerplate(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                       site_col: str = "source", min_sites: int = 4, min_words: int = 4,
+                       site_col: str = "source", min_sites: int = 4,
                        removed_col: str | None = None) -> DataFrame:
     """``docs`` with cross-site boilerplate lines removed from the text, other columns unchanged.
 
     Every row stays, also one whose text becomes empty. Null texts stay null,
-    null sites count as one site, and repeated rows are treated alike. Lines
-    shorter than ``min_words`` words are never removed. ``removed_col`` names
-    a further column for the number of removed lines.
+    null sites count as one site, and repeated rows are treated alike. Lines of
+    any length count; only blank lines always stay. ``removed_col`` names a
+    further column for the number of removed lines.
     """
-    found = boilerplate_lines(docs, id_col, text_col, site_col, min_sites, min_words)
-    drops = (_lines(docs, id_col, text_col, site_col, min_words).join(found, "key")
+    found = boilerplate_lines(docs, id_col, text_col, site_col, min_sites)
+    drops = (_lines(docs, id_col, text_col, site_col).join(found, "key")
              .where("doc != keeper").groupBy("doc").agg(F.collect_set("place").alias("places")))
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
     text = F.col("row").getField(text_col)
