@@ -1,6 +1,7 @@
 """Mixture-controlled packing of documents into training sequences.
 
-Each map task keeps a queue of documents per source and fills one window after
+Documents are dealt to the tasks, and ordered within each, by a hash, so every
+task sees all sources mixed however the table is stored. Each task keeps a queue of documents per source and fills one window after
 another by deficit round-robin: every turn credits a source with its share of
 a window, and what it cannot use yet is carried to later windows. Documents
 that a task cannot mix any more, because other sources ran dry, go on together
@@ -171,6 +172,8 @@ def pack(docs: DataFrame, tokenizer_file: str, shares: Mapping[str | None, float
     shared = spark.sparkContext.broadcast((Path(tokenizer_file).read_text(encoding="utf-8"), shares))
     texts = docs.select(F.col(id_col).alias("id"), whole(text_col).alias("text"),
                         F.col(source_col).cast("string").alias("source"))
+    dealt = (texts.withColumn("place", F.xxhash64("id", "text")).repartition("place").sortWithinPartitions("place")
+             .select("id", "text", "source"))
     id_type = texts.schema["id"].dataType.simpleString()
     schema_text = f"id {id_type}, start bigint, {PIECE}"
     schema = _arrow_schema(texts.schema["id"].dataType)
@@ -222,7 +225,7 @@ def pack(docs: DataFrame, tokenizer_file: str, shares: Mapping[str | None, float
     def pack_rest(group: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _batches(rest_pieces(group), schema)
 
-    packed = saved(texts.mapInArrow(mix_partition, schema_text), "packed-pieces")
+    packed = saved(dealt.mapInArrow(mix_partition, schema_text), "packed-pieces")
     rest = (packed.where("task is not null").groupBy(F.floor(F.col("task") / tasks_per_rest))
             .applyInArrow(pack_rest, schema_text))
     return (packed.where("task is null").unionByName(rest)
