@@ -6,6 +6,11 @@ are neighbours and become candidates. How deep a prefix must be depends on how
 crowded its region is. In a crowded region, such as the many edited copies of
 one text, neighbours alone would miss links, so every member is also compared
 with the region's hub: the member whose values agree most with the majority.
+What the forest leaves out is found by a prefix filter, which misses no pair:
+with the shingles of every set in one fixed order, two sets that are similar
+enough share a shingle near their starts. Rare shingles come first, so texts
+made from one template meet only where they share more than the template. Only
+sets that the forest has not joined yet are compared.
 All candidates are confirmed on their full shingle sets, and links are closed
 to components.
 """
@@ -31,6 +36,8 @@ FACTORS = np.random.default_rng(7).integers(1, 2**62, N_HASHES, dtype=np.uint64)
 MIX_A, MIX_B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
 # Of 64 one-bit hashes, two sets of similarity 0.85 differ in 4.8 +- 2.1.
 MAX_BITS = 14
+# So many texts show which shingles are common; the order they give affects the time, never the pairs found.
+SAMPLED_TEXTS, COMMON_SHINGLES = 20_000, 1_000_000
 
 
 def min_hashes(sets: list[np.ndarray]) -> np.ndarray:
@@ -80,6 +87,76 @@ def _confirm(percent: int):
     return confirm
 
 
+def _shingle_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in (batch.slice(i, 500) for i in range(0, len(batch), 500)):
+            found, counts = np.unique(np.concatenate([shingle_set(t.as_py()) for t in part.column(0)]), return_counts=True)
+            yield pa.record_batch([pa.array(found.view(np.int64)), pa.array(counts, pa.int64())], names=["shingle", "n"])
+
+
+def _prefixes(common, percent: int):
+    """A function for mapInArrow that gives the first shingles of each text's set, rare ones first.
+
+    Sets of at least ``percent`` similarity share one of them. ``common`` is a
+    broadcast of the common shingles, sorted, and their counts.
+    """
+    def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes, counts = common.value
+        for batch in batches:
+            for part in (batch.slice(i, 500) for i in range(0, len(batch), 500)):
+                sizes, firsts = [], []
+                for text in part.column(1):
+                    own = shingle_set(text.as_py())
+                    at = np.searchsorted(hashes[:-1], own)
+                    order = np.argsort(np.where(hashes[at] == own, counts[at], 0), kind="stable")
+                    sizes.append(len(own))
+                    firsts.append(own[order[:len(own) + 1 - -(-percent * len(own) // 100)]].view(np.int64))
+                yield pa.record_batch([part.column(0), pa.array(sizes, pa.int64()), pa.array(firsts, pa.list_(pa.int64()))],
+                                      names=["row", "size", "first"])
+
+    return prefixes
+
+
+def unjoined_pairs(rows: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
+    """All pairs of nodes with different labels that may be similar enough, by a prefix filter.
+
+    ``rows`` has row and text; ``labels`` has node, its row and label.
+    """
+    spark = rows.sparkSession
+    every = -(-max(labels.count(), 1) // SAMPLED_TEXTS)
+    counted = (rows.where(F.pmod("row", F.lit(every)) == 0).select("text").mapInArrow(_shingle_counts, "shingle bigint, n bigint")
+               .groupBy("shingle").agg(F.sum("n").alias("n")).where("n > 1")
+               .orderBy(F.col("n").desc(), "shingle").limit(COMMON_SHINGLES).toArrow())
+    hashes = counted.column("shingle").to_numpy().view(np.uint64)
+    order = np.argsort(hashes)
+    # The last entry stands for shingles beyond the table.
+    common = spark.sparkContext.broadcast((np.append(hashes[order], np.uint64(0)),
+                                           np.append(counted.column("n").to_numpy()[order], 0)))
+    # A shingle at place p of a set of s leaves s - p for the overlap, enough for partners of at most ``reach`` shingles.
+    reach = F.floor((F.col("size") - F.col("place")) * (100 + percent) / percent + 1e-6) - F.col("size")
+    postings = (rows.select("row", "text").mapInArrow(_prefixes(common, percent), "row bigint, size bigint, first array<bigint>")
+                .join(labels.select("row", F.xxhash64("label").alias("label")), "row")
+                .select("row", "label", "size", F.posexplode("first").alias("place", "shingle"))
+                .select("shingle", "row", "label", "size", reach.alias("reach")))
+    same = Window.partitionBy("shingle")
+    mixed = saved(postings.withColumns({"low": F.min("label").over(same), "high": F.max("label").over(same),
+                                        "open": F.max(F.col("reach") >= F.col("size")).over(same)})
+                  .where("low != high and open").select("shingle", "row", "label", "size", "reach"), "postings")
+    # Of two nodes with different labels, one at least is outside the shingle's largest label.
+    largest = (mixed.groupBy("shingle", "label").count()
+               .groupBy("shingle").agg(F.max(F.struct("count", "label")).alias("top")).select("shingle", "top.label"))
+    split = saved(mixed.join(largest.withColumnRenamed("label", "top"), "shingle")
+                  .withColumn("outside", F.col("label") != F.col("top")).drop("top"), "postings")
+    # The smaller set of a pair reaches sets of its own size.
+    small, large = split.where("reach >= size").alias("s"), split.alias("l")
+    fits = F.expr("s.shingle = l.shingle and s.label != l.label and s.size <= l.size and l.size <= s.reach and s.size <= l.reach")
+    pairs = (small.where("outside").join(large, fits).select("s.row", F.col("l.row").alias("other"))
+             .union(small.where("not outside").join(large.where("outside"), fits).select("s.row", F.col("l.row").alias("other"))))
+    pairs = pairs.select(F.least("row", "other").alias("row"), F.greatest("row", "other").alias("other")).distinct()
+    return (pairs.join(labels.select("row", F.col("node").alias("a")), "row")
+            .join(labels.select(F.col("row").alias("other"), F.col("node").alias("b")), "other").select("a", "b"))
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 85,
                     crowded: int = 512, with_row: bool = False) -> DataFrame:
     """Per row of ``docs``: set size, component and whether the row's id names its component.
@@ -130,24 +207,35 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
               .select(F.least("node", "other.node").alias("a"), F.greatest("node", "other.node").alias("b")).distinct())
 
     to_hub, beside = saved(to_hub, "hub-pairs"), saved(beside, "neighbour-pairs")
-    named = to_hub.select("a").union(to_hub.select("b")).union(beside.select("a")).union(beside.select("b")).distinct()
-    texts = saved(rows.select("row", "text").join(classes.join(named.withColumnRenamed("a", "node"), "node")
-                                                  .select("node", "row"), "row").select("node", "text"), "texts")
 
-    def confirmed(pairs: DataFrame) -> DataFrame:
+    def texts_of(pairs: DataFrame) -> DataFrame:
+        named = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+        return saved(rows.select("row", "text").join(classes.join(named, "node").select("node", "row"), "row")
+                     .select("node", "text"), "texts")
+
+    def confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
         return (pairs.join(texts.select(F.col("node").alias("a"), "text"), "a")
                 .join(texts.select(F.col("node").alias("b"), F.col("text").alias("hub_text")), "b")
                 .select("a", "b", "text", "hub_text").mapInArrow(_confirm(percent), "a binary, b binary"))
 
-    links = saved(confirmed(to_hub), "hub-links")
+    texts = texts_of(to_hub.union(beside))
+    links = saved(confirmed(to_hub, texts), "hub-links")
     groups = components(links)
     # Neighbours that the hubs have joined already need no check of their own.
     label = lambda side: groups.select(F.col("node").alias(side), F.col("label").alias(f"{side}_label"))
     apart = (beside.join(label("a"), "a", "left").join(label("b"), "b", "left")
              .where("a_label is null or b_label is null or a_label != b_label").select("a", "b"))
-    groups = components(links.union(saved(confirmed(apart), "neighbour-links")))
-    named_groups = (classes.select("node", "id").join(groups, "node", "left")
-                    .select("node", "id", F.coalesce("label", "node").alias("label")))
+    links = links.union(saved(confirmed(apart, texts), "neighbour-links"))
+
+    def labelled(groups: DataFrame) -> DataFrame:
+        return saved(classes.select("node", "id", "row").join(groups, "node", "left")
+                     .select("node", "id", "row", F.coalesce("label", "node").alias("label")), "labelled-nodes")
+
+    named_groups = labelled(components(links))
+    left_out = saved(unjoined_pairs(rows, named_groups, percent), "unjoined-pairs")
+    further = saved(confirmed(left_out, texts_of(left_out)), "further-links")
+    if not further.isEmpty():
+        named_groups = labelled(components(links.union(further)))
     smallest = named_groups.groupBy("label").agg(F.min("id").alias("component_id"))
     by_node = saved(named_groups.join(smallest, "label").select("node", "label", "component_id"), "node-components")
     component = F.when(F.col("node").isNull(), F.col("id")).otherwise(F.col("component_id"))
