@@ -4,9 +4,9 @@ Rows are range-partitioned on their normalised text by sampled splitters and
 sorted externally, so equal texts stand next to each other and a comparison of
 whole neighbouring texts finds them. The splitters are short: the first
 characters, a hash and a piece number, so the sample that picks them stays
-small however long the texts are. The piece number splits a text with very
-many copies over tasks; the pieces of one text meet again by SHA-256, one row
-per piece.
+small however long the texts are. The piece number is 0 but for a text with
+very many copies, which it splits over tasks; the pieces of one text meet again
+by SHA-256, one row per piece.
 """
 
 from __future__ import annotations
@@ -18,8 +18,20 @@ from mercata.llm.storage import saved, shuffle_partitions
 from mercata.llm.text import whole, without_white
 
 
+def in_pieces(rows: DataFrame, piece_rows: int, most: int) -> DataFrame:
+    """``rows`` (id, tag) with the piece of its text's copies that each belongs to.
+
+    Only a text with more than ``piece_rows`` copies has several, at most ``most``.
+    """
+    crowded = rows.groupBy("tag").count().where(F.col("count") > piece_rows).select(
+        "tag", F.least(F.ceil(F.col("count") / piece_rows), F.lit(most)).alias("pieces"))
+    # At most one row per ``piece_rows`` documents.
+    return (rows.join(F.broadcast(crowded), "tag", "left")
+            .withColumn("piece", F.pmod(F.xxhash64("id"), F.coalesce("pieces", F.lit(1))).cast("int")).drop("pieces"))
+
+
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                     splitter_chars: int = 24) -> DataFrame:
+                     splitter_chars: int = 24, piece_rows: int = 250) -> DataFrame:
     """One row per row of ``docs``: which row of its group of equal texts stays.
 
     Texts are equal when identical without white space; null counts as empty,
@@ -28,16 +40,13 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     of repeated rows one stays. Returns the id, keep_id, group_size, kept and
     text_sha256 (of the normalised text). Other columns are ignored.
     """
-    spark = docs.sparkSession
-    pieces = shuffle_partitions(spark)
     text = whole(text_col)
     rows = (docs.select(F.col(id_col).alias("id"), F.length(text).alias("chars"),
                         without_white(text).alias("content"))
             .select("id", "chars", "content",
                     F.substring("content", 1, splitter_chars).alias("head"),
-                    F.xxhash64("content").alias("tag"),
-                    F.pmod(F.xxhash64("id"), F.lit(pieces)).cast("int").alias("piece"))
-            .repartitionByRange("head", "tag", "piece"))
+                    F.xxhash64("content").alias("tag")))
+    rows = in_pieces(rows, piece_rows, shuffle_partitions(docs.sparkSession)).repartitionByRange("head", "tag", "piece")
     # The range partitioning already clusters these keys: the window adds a sort, no shuffle.
     equal = Window.partitionBy("head", "tag", "piece", "content")
     best_first = (F.col("chars").desc(), F.col("id").asc_nulls_last())
@@ -45,7 +54,7 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         rows.select("id", "chars", "piece", F.unhex(F.sha2("content", 256)).alias("digest"),
                     F.row_number().over(equal.orderBy(*best_first)).alias("place"),
                     F.count(F.lit(1)).over(equal).alias("copies")), "content-sort")
-    # One row per piece of a group, at most ``pieces`` for a text however many copies it has.
+    # One row per piece of a group, at most the shuffle width for a text however many copies it has.
     group = Window.partitionBy("digest")
     heads = (sorted_rows.where("place = 1")
              .select("digest", "piece",
