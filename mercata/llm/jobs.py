@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercata.llm import exact_dedup, katz, line_dedup, mixing, near_dedup, packing, quality_rules, warc
+from mercata.llm import decontamination, exact_dedup, katz, line_dedup, mixing, near_dedup, packing, quality_rules, warc
 from mercata.llm import personal_data as pii
 from mercata.llm import token_counts as counts
 from mercata.llm.storage import scratch_path
@@ -82,3 +82,11 @@ def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(7)) == 2
     scores = katz.score_texts(_table(spark, data_dir, "documents"), ~held_out)
     return scores.withColumn("trained", ~F.col("trained")).withColumnRenamed("trained", "held_out")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the words it shares with benchmark items in runs of ten, and those items."""
+    found = decontamination.find_leaks(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("bigint").alias("n_items"),
+                        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
+                        (F.col("n_hit") > 0).alias("contaminated"))
