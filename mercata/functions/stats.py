@@ -14,7 +14,9 @@ open after ``max_passes`` are settled by one pass that counts the values left
 inside their (by then narrow) intervals.
 
 Quantiles are interpolated linearly at position ``p * (n - 1)`` of the sorted
-values, the same definition as ``percentile``.
+values, the same definition as ``percentile``. Infinities sort outside all
+finite values and NaN after them; their counts alone settle the ranks they
+hold, so only finite values are ever narrowed down.
 """
 
 from __future__ import annotations
@@ -33,6 +35,18 @@ def _long(df: DataFrame, cols: Sequence[str], first: int = 0) -> DataFrame:
     return df.select(F.explode(pairs).alias("_p")).select("_p.k", "_p.v").where(F.col("v").isNotNull())
 
 
+def _edge_value(rank: int, below: int, finite: int, above: int) -> float | None:
+    """The infinity or NaN at ``rank``, or None if a finite value is there."""
+    if below <= rank < below + finite:
+        return None
+    return -math.inf if rank < below else math.inf if rank < below + finite + above else math.nan
+
+
+def _between(low: float, high: float, share: float) -> float:
+    """The value at ``share`` of the way from ``low`` to ``high``, which may be infinite."""
+    return low if share == 0 or low == high else low + share * (high - low)
+
+
 def _union(frames: list[DataFrame]) -> DataFrame:
     out = frames[0]
     for f in frames[1:]:
@@ -74,8 +88,10 @@ def exact_quantiles_many(sources: Sequence[tuple[DataFrame, Sequence[str]]], pro
         return _union(parts)
 
     all_ks = set(range(first))
+    finite = F.when(F.abs("v") < math.inf, F.col("v"))
     bounds = {r["k"]: r for r in values(all_ks).groupBy("k").agg(
-        F.count("v").alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")).collect()}
+        F.count("v").alias("n"), F.count(finite).alias("finite"), F.min(finite).alias("lo"), F.max(finite).alias("hi"),
+        F.count_if(F.col("v") == -math.inf).alias("below"), F.count_if(F.col("v") == math.inf).alias("above")).collect()}
 
     # One target per (column, rank); state is [lo, hi, below, value].
     targets: dict[tuple[int, int], list] = {}
@@ -87,7 +103,8 @@ def exact_quantiles_many(sources: Sequence[tuple[DataFrame, Sequence[str]]], pro
             pos = p * (b["n"] - 1)
             for r in {math.floor(pos), math.ceil(pos)}:
                 lo, hi = b["lo"], b["hi"]
-                targets[(k, r)] = [lo, hi, 0, lo if lo == hi else None]
+                edge = _edge_value(r, b["below"], b["finite"], b["above"])
+                targets[(k, r)] = [lo, hi, b["below"], lo if edge is None and lo == hi else edge]
 
     # The lowest and highest value of an interval never share a bucket, so every pass narrows all open ones.
     while open_ := {key: st for key, st in targets.items() if st[3] is None}:
@@ -103,11 +120,12 @@ def exact_quantiles_many(sources: Sequence[tuple[DataFrame, Sequence[str]]], pro
         tdf = spark.createDataFrame(
             [(q, index[(key[0], targets[key][0], targets[key][1])], key[1] - targets[key][2])
              for q, key in enumerate(keys)], "q int, t int, off long")
-        width = (F.col("hi") - F.col("lo")) / buckets
+        # Halved values keep the difference of very large ones finite.
+        unit = F.when(F.col("hi") - F.col("lo") == math.inf, 0.5).otherwise(1.0)
+        place = (F.col("v") * unit - F.col("lo") * unit) / (F.col("hi") * unit - F.col("lo") * unit)
         counts = (values({k for k, _ in open_}).join(F.broadcast(ivs), "k")
                   .where((F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi")))
-                  .select("t", "v", F.least(F.lit(buckets - 1),
-                                            F.floor((F.col("v") - F.col("lo")) / width)).cast("int").alias("b"))
+                  .select("t", "v", F.least(F.lit(buckets - 1), F.floor(place * buckets)).cast("int").alias("b"))
                   .groupBy("t", "b").agg(F.count("v").alias("c"), F.min("v").alias("bmin"),
                                          F.max("v").alias("bmax")))
         upto = Window.partitionBy("t").orderBy("b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -134,7 +152,7 @@ def exact_quantiles_many(sources: Sequence[tuple[DataFrame, Sequence[str]]], pro
                     pos = p * (b["n"] - 1)
                     v0 = targets[(k, math.floor(pos))][3]
                     v1 = targets[(k, math.ceil(pos))][3]
-                    vals.append(v0 + (pos - math.floor(pos)) * (v1 - v0))
+                    vals.append(_between(v0, v1, pos - math.floor(pos)))
                 out[c] = vals
             k += 1
         results.append(out)

@@ -290,6 +290,8 @@ def city_sales_growth(t: Tables, s: Slicers | None = None) -> DataFrame:
 def payment_mix_trend(t: Tables, s: Slicers | None = None) -> DataFrame:
     """Share of payment value per type, per purchase month and over the whole period.
 
+    Orders without a purchase time count in the whole period only.
+
     The month totals come from a window over the per-month aggregate, whose
     partitions hold one row per payment type.
     """
@@ -299,7 +301,8 @@ def payment_mix_trend(t: Tables, s: Slicers | None = None) -> DataFrame:
     # Each monthly sum counts in its month and again in the whole period, which has no month.
     in_month = F.struct(F.lit(False).alias("whole"), F.col("month"))
     in_all = F.struct(F.lit(True).alias("whole"), F.lit(None).cast("date").alias("month"))
-    both = (monthly.select(F.explode(F.array(in_month, in_all)).alias("at"), "payment_type", "_v")
+    places = F.when(F.col("month").isNull(), F.array(in_all)).otherwise(F.array(in_month, in_all))
+    both = (monthly.select(F.explode(places).alias("at"), "payment_type", "_v")
             .select("at.*", "payment_type", "_v").groupBy("whole", "month", "payment_type")
             .agg(F.sum("_v").cast("decimal(22,2)").alias("_v")))
     total = F.sum("_v").over(Window.partitionBy("month"))

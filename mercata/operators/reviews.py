@@ -11,19 +11,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mercata.functions import expressions as X
-from mercata.operators.model import analytics_reviews, enrich_item_reviews
+from mercata.operators.model import analytics_reviews
 from mercata.operators.products import CATEGORY, _two_sided, order_category_items
 from mercata.tables import Tables
 
 
+def _reviews_by_category(t: Tables) -> DataFrame:
+    """One row per review and category of its order, with the order's number of items in the category."""
+    return t.reviews.select("order_id", "review_id", "review_score").join(
+        order_category_items(t).select("order_id", CATEGORY, "n_items"), "order_id")
+
+
 def category_review_scores(t: Tables) -> DataFrame:
     """Per English category: distinct reviews and the item-weighted mean, min and max score.
 
     Each review row pairs with the items of its order, summed per category
     first, so a review of an order with three items of a category weighs three.
     """
-    rows = t.reviews.select("order_id", "review_id", "review_score").join(
-        order_category_items(t).select("order_id", CATEGORY, "n_items"), "order_id")
+    rows = _reviews_by_category(t)
     score = F.col("review_score")
     agg = rows.groupBy(CATEGORY).agg(
         F.count_distinct("review_id").alias("review_count"),
@@ -53,10 +58,10 @@ def worst_reviewed_categories(t: Tables, n: int = 10, min_reviews: int = 10) ->
 
 
 def category_mean_score(t: Tables, n: int = 10) -> DataFrame:
-    """Top and bottom ``n`` categories by unrounded mean score over item-review rows."""
-    df = (enrich_item_reviews(t).where(F.col("product_category_name_english").isNotNull())
-          .groupBy(F.col("product_category_name_english").alias(CATEGORY))
-          .agg(F.avg("review_score").alias("mean_score")))
+    """Top and bottom ``n`` categories by unrounded mean score, each review weighing as often as its order has items."""
+    score = F.col("review_score")
+    df = (_reviews_by_category(t).where(F.col(CATEGORY).isNotNull()).groupBy(CATEGORY)
+          .agg((F.sum(F.col("n_items") * score) / F.sum(F.when(score.isNotNull(), F.col("n_items")))).alias("mean_score")))
     return _two_sided(df, "mean_score", n, [F.asc(CATEGORY)])
 
 

@@ -165,3 +165,12 @@ def test_lateness_bands_close_on_their_upper_edge(spark):
     rows = [(r["band_order"], r["delivered_orders"], r["reviewed_orders"], r["avg_review_score"], r["low_score_pct"])
             for r in reviews.review_score_by_delay(t).collect()]
     assert rows == [(0, 1, 0, None, None), (1, 1, 1, 2.5, 50.0), (2, 1, 1, 2.0, 100.0), (4, 1, 0, None, None)]
+
+
+def test_payments_of_undated_orders_count_in_the_whole_period_only(spark):
+    undated = order("o2") | {"order_purchase_timestamp": None}
+    t = tables(spark, shop_orders=[order("o1"), undated],
+               order_payments=[payment("o1", 1, 3), payment("o1", 2, 1, "voucher"), payment("o2", 1, 4, "boleto")])
+    mix = {(str(r["month"]), r["payment_type"]): (r["value"], r["share_pct"]) for r in rows(measures.payment_mix_trend(t))}
+    assert mix == {("2018-01-01", "credit_card"): (3.0, 75.0), ("2018-01-01", "voucher"): (1.0, 25.0),
+                   ("None", "credit_card"): (3.0, 37.5), ("None", "voucher"): (1.0, 12.5), ("None", "boleto"): (4.0, 50.0)}

@@ -1,5 +1,6 @@
 """Exact quantiles against a brute-force sort, and the approximate reports' error bounds."""
 
+import math
 import random
 
 import numpy as np
@@ -36,6 +37,21 @@ def test_exact_quantiles_of_tiny_and_empty_columns(spark):
     assert got["x"] == [5.0, 5.0, 7.0] and got["y"] == [None, None, None]
 
 
+@pytest.mark.parametrize("edges", [["nan"], ["inf"], ["-inf", "inf", "nan"], ["-inf"] * 9 + ["nan"] * 9, ["1.7e308", "-1.7e308"], ["5e-324"]])
+def test_quantiles_with_infinite_missing_and_extreme_numbers(spark, edges):
+    values = [1.0, 2.0, 4.0, *map(float, edges)]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    got = exact_quantiles(df, ["x"], PROBS, buckets=4)["x"]
+    ordered = sorted(values, key=lambda v: (math.isnan(v), v if not math.isnan(v) else 0))
+
+    def at(p):
+        low, share = divmod(p * (len(values) - 1), 1)
+        a, b = ordered[int(low)], ordered[min(int(low) + 1, len(values) - 1)]
+        return a if share == 0 or a == b else a + share * (b - a)
+
+    assert got == pytest.approx([at(p) for p in PROBS], nan_ok=True)
+
+
 def test_approximate_quartiles_are_values_within_rank_bounds(spark, sf001):
     t = Tables.from_parquet(spark, sf001)
     rows = {(r["table_name"], r["column_name"]): r for r in profile.describe_numeric_approx(t).collect()}
