@@ -7,7 +7,7 @@ one row per order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mercata.functions import expressions as X
@@ -80,3 +80,21 @@ def month_seasonality(t: Tables) -> DataFrame:
         F.sum("n_items").alias("_n"))
     return agg.select("month", "orders", X.round2("_rev").alias("total_revenue"),
                       X.round2(X.money_ratio("_rev", "_n")).alias("avg_order_value")).orderBy("month")
+
+
+def order_spike_days(t: Tables, window: int = 28, threshold: float = 3.0) -> DataFrame:
+    """Days with more orders than the mean plus ``threshold`` standard deviations of the ``window`` days before.
+
+    Days without orders count as 0 between the first and the last purchase.
+    The windows run over one row per day.
+    """
+    day = F.to_date(TS)
+    counts = t.orders.where(F.col(TS).isNotNull()).groupBy(day.alias("day")).agg(F.count(F.lit(1)).alias("orders"))
+    span = counts.agg(F.min("day").alias("first"), F.max("day").alias("last")).where("first is not null")
+    days = (span.select(F.explode(F.sequence("first", "last")).alias("day")).join(counts, "day", "left")
+            .select("day", F.coalesce("orders", F.lit(0)).cast("bigint").alias("orders")))
+    before = Window.orderBy("day").rowsBetween(-window, -1)
+    recent = days.select("day", "orders", F.count("orders").over(before).alias("n"), F.sum("orders").over(before).alias("total"),
+                         F.avg("orders").over(before).alias("mean"), F.stddev_samp("orders").over(before).alias("deviation"))
+    return (recent.where((F.col("n") == window) & (F.col("orders") > F.col("mean") + threshold * F.col("deviation")))
+            .select("day", X.weekday_name("day").alias("weekday"), "orders", X.ratio2("total", "n").alias("usual_orders")))

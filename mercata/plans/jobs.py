@@ -12,7 +12,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mercata.operators import (business, delivery, insights, measures, model, products, profile,
+from mercata.operators import (baskets, business, delivery, insights, measures, model, products, profile,
                                quality, regions, reviews, timeseries)
 from mercata.tables import Tables
 
@@ -149,3 +149,8 @@ state_shipping_flows = _job(delivery.state_shipping_flows)
 review_response_time = _job(reviews.review_response_time)
 review_score_by_delay = _job(reviews.review_score_by_delay)
 delivery_by_distance = _job(delivery.delivery_by_distance)
+
+# Buying patterns and unusual days
+categories_bought_together = _job(baskets.categories_bought_together)
+price_changes = _job(baskets.price_changes)
+order_spike_days = _job(timeseries.order_spike_days)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercata.functions import expressions as X
-from mercata.operators import measures, model, quality
+from mercata.operators import cube, measures, model, places, quality
 from mercata.schema import REVIEW_DATE_COLUMNS, TABLE_NAMES
 from mercata.session import job_dir
 from mercata.sources import catalog, files, jdbc
@@ -171,3 +171,17 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, s: measures.Slicers |
         files.write_table(df, f"{out}/{name}")
     return _union([spark.read.parquet(f"{out}/{name}").agg(F.count(F.lit(1)).alias("row_count"))
                    .select(F.lit(name).alias("view_name"), "row_count") for name in views])
+
+
+def city_name_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Map every spelling of a city to one name and store the mapping for the city reports."""
+    out = f"{job_dir(spark, 'places', data_dir)}/city_names"
+    files.write_table(places.city_name_matching(Tables.from_parquet(spark, data_dir)), out)
+    return spark.read.parquet(out)
+
+
+def slicer_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the summary of the orders and list every combination of one month, state and category in it."""
+    out = f"{job_dir(spark, 'cube', data_dir)}/order_cells"
+    files.write_table(cube.order_cells(Tables.from_parquet(spark, data_dir)), out)
+    return cube.slicer_cube(spark.read.parquet(out))

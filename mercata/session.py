@@ -12,7 +12,7 @@ from __future__ import annotations
 import hashlib
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the library is tuned for: adaptive execution re-plans joins and
 # shuffle sizes at run time and splits skewed join partitions.
@@ -52,6 +52,14 @@ def work_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the shared work root, so that what follows has a short plan."""
+    context, root = df.sparkSession.sparkContext, work_root(df.sparkSession)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
+    return df.checkpoint()
+
+
 def job_dir(spark: SparkSession, job: str, source: str) -> str:
     """A stable output folder for ``job`` run over ``source``.
 
