@@ -30,7 +30,8 @@ NEVER = 1 << 60
 ROLES = {"u": "user", "a": "assistant"}
 NEXT = {"": "u", "s": "u", "a": "u", "u": "a"}
 LEGAL = {"su", "ua", "au"}
-PIECE = 64  # longer conversations are aligned piece by piece, for each role that a piece may end on
+ANY, LAST = "-sua", "-a"  # the initials that a piece and a whole conversation may end on
+PIECE = 16  # longer conversations are aligned piece by piece, for each role that a piece may end on
 REPORT = "gaps bigint, blank bigint, duplicate bigint, truncated bigint, illegal bigint, cost bigint, audit string"
 
 
@@ -47,31 +48,29 @@ def align(turns: str, roles: str, limit: int) -> tuple[int, str] | None:
     n, m = len(turns) // 2, len(roles)
     rest = [[NEVER] * (m + 2) for _ in range(n + 2)]  # the cost from turn i and role j on
     rest[n][m] = 0
-
-    def moves(i: int, j: int) -> Iterator[tuple[int, str, int, int]]:
-        if i < n:
-            yield DELETE + rest[i + 1][j], "D", i + 1, j
-        if j < m:
-            if roles[j] != "s":
-                yield INSERT + rest[i][j + 1], "I", i, j + 1
-            if i < n and turns[2 * i] in (TRUNCATED, SOUND):
-                cost = rest[i + 1][j + 1] + (CUT_OFF if turns[2 * i] == TRUNCATED else 0)
-                if turns[2 * i + 1] == roles[j]:
-                    yield cost, "K", i + 1, j + 1
-                elif roles[j] != "s":
-                    yield REROLE + cost, "R", i + 1, j + 1
+    kept = [CUT_OFF if f == TRUNCATED else 0 if f == SOUND else NEVER for f in turns[::2]] + [NEVER]
+    initials, inserts = turns[1::2] + " ", [NEVER if r == "s" else INSERT for r in roles] + [NEVER]
+    reroles = [NEVER if r == "s" else REROLE for r in roles] + [NEVER]
+    roles += "."
 
     deleted, inserted = limit // DELETE, limit // INSERT
     for i in range(n, -1, -1):
+        row, below, keep, initial = rest[i], rest[i + 1], kept[i], initials[i]
         first = max(0, i - deleted, m - n + i - inserted)
-        for j in range(min(m, i + inserted, m - n + i + deleted), first - 1, -1):
-            if i < n or j < m:
-                rest[i][j] = min(cost for cost, *_ in moves(i, j)) if i < n or roles[j] != "s" else NEVER
+        for j in range(min(m - (i == n), i + inserted, m - n + i + deleted), first - 1, -1):
+            cost = below[j + 1] + keep + (0 if initial == roles[j] else reroles[j])
+            row[j] = min(cost, below[j] + DELETE, row[j + 1] + inserts[j])
     if rest[0][0] > limit:
         return None
     audit, i, j = [], 0, 0
     while i < n or j < m:
-        letter, i, j = next((a, x, y) for cost, a, x, y in moves(i, j) if cost == rest[i][j])
+        here = rest[i][j]
+        if here == rest[i + 1][j] + DELETE:
+            letter, i = "D", i + 1
+        elif here == rest[i][j + 1] + inserts[j]:
+            letter, j = "I", j + 1
+        else:
+            letter, i, j = "K" if initials[i] == roles[j] else "R", i + 1, j + 1
         audit.append(letter)
     return rest[0][0], "".join(audit)
 
@@ -84,15 +83,18 @@ def cheapest_edits(turns: str, before: str, ends: str) -> dict[str, tuple[int, s
     """
     n = len(turns) // 2
     most = DELETE * n + 2 * INSERT + CUT_OFF  # delete all but a system turn and insert up to two
+    pairs, bound = "ua" * (n + most), REROLE
     best: dict[str, tuple[int, str]] = {}
-    for m in sorted(range(n + most // INSERT + 1), key=lambda m: abs(m - n)):
-        pairs = "ua" * (m // 2 + 1)
-        forms = [pairs[NEXT[before] == "a":][:m]] + (["s" + pairs[:m - 1]] if m and not before else [])
-        for roles in forms:
-            end = (roles or before)[-1:]
-            limit = best[end][0] if end in best else most
-            if (end or "-") in ends and _least(n, m) <= limit and (found := align(turns, roles, limit)):
-                best[end] = min(best.get(end, found), found)
+    # Most conversations need few edits, so narrow bands come first. At the end of one only the cheapest way counts.
+    while bound < most and not (best and ends == LAST):
+        bound = min(2 * bound, most)
+        for m in sorted(range(max(0, n - bound // DELETE), n + bound // INSERT + 1), key=lambda m: abs(m - n)):
+            forms = [pairs[NEXT[before] == "a":][:m]] + (["s" + pairs[:m - 1]] if m and not before else [])
+            for roles in forms:
+                end = (roles or before)[-1:]
+                limit = best[end][0] if end in best else bound
+                if (end or "-") in ends and _least(n, m) <= limit and (found := align(turns, roles, limit)):
+                    best[end] = min(best.get(end, found), found)
     return best
 
 
@@ -114,7 +116,7 @@ class Audit:
         self.illegal += self.last is not None and self.last + initial not in LEGAL
         self.last = initial
         if len(self.held) == PIECE:
-            self._align("-sua")
+            self._align(ANY)
         self.held.append(fault + initial)
 
     def _align(self, ends: str) -> None:
@@ -126,7 +128,7 @@ class Audit:
         self.ways, self.held = further, []
 
     def report(self) -> tuple:
-        self._align("-a")
+        self._align(LAST)
         gaps = self.last_turn - self.first_turn + 1 - self.turns if self.turns else 0
         return (gaps, self.faults[BLANK], self.faults[REPEATED], self.faults[TRUNCATED], self.illegal,
                 *min(self.ways.values()))
