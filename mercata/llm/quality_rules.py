@@ -121,9 +121,12 @@ def learn_rules(rows: Sequence[tuple[dict[str, float], bool]], min_precision: fl
                 min_cover: int = 5, max_conditions: int = 4) -> list[Rule]:
     """Rules for poor rows, in order; each is a conjunction of thresholds.
 
-    Every third row is held back to prune rules. Learning ends when a pruned
-    rule covers fewer than ``min_cover`` poor rows or its share of poor rows
-    falls below ``min_precision``. No rows, or rows of one kind, give no rules.
+    Every third row is held back to prune rules. Of a grown rule and its
+    beginnings, the one that separates the held-back rows best stays, if it
+    covers ``min_cover`` poor rows and its share of poor rows reaches
+    ``min_precision``, also among the held-back ones. Where none does, the poor
+    rows that the rule covers are set aside and learning goes on with the
+    others. No rows, or rows of one kind, give no rules.
     """
     left, rules = list(rows), []
     while True:
@@ -144,12 +147,16 @@ def learn_rules(rows: Sequence[tuple[dict[str, float], bool]], min_precision: fl
             p, n = _counts(r, held)
             return (p - n) / (p + n) if p + n else -1.0
 
-        rule = max((rule[:k] for k in range(1, len(rule) + 1)), key=worth)
-        p, n = _counts(rule, left)
-        if p < min_cover or p < min_precision * (p + n):
-            return rules
-        rules.append(rule)
-        left = [r for r in left if not _covers(rule, r[0])]
+        def holds(r: Rule) -> bool:
+            (p, n), (held_p, held_n) = _counts(r, left), _counts(r, held)
+            return p >= min_cover and p >= min_precision * (p + n) and held_p >= min_precision * (held_p + held_n)
+
+        beginnings = sorted((rule[:k] for k in range(1, len(rule) + 1)), key=worth, reverse=True)
+        if found := next(filter(holds, beginnings), None):
+            rules.append(found)
+            left = [r for r in left if not _covers(found, r[0])]
+        else:
+            left = [r for r in left if not (r[1] and _covers(rule, r[0]))]
 
 
 def rule_verdict(rules: Sequence[Rule], stats: Column) -> Column:
