@@ -72,8 +72,18 @@ def selected_orders(t: Tables, s: Slicers | None = None) -> DataFrame:
     return o
 
 
-def _persons(t: Tables) -> DataFrame:
-    return t.customers.select("customer_id", "customer_unique_id")
+def with_sales(o: DataFrame, t: Tables) -> DataFrame:
+    """Orders with their payment total, null without payments."""
+    return o if "sales" in o.columns else o.join(order_payment_totals(t), "order_id", "left")
+
+
+def with_customer(o: DataFrame, t: Tables, known: bool = False) -> DataFrame:
+    """Orders with the person, city and state of their customer record; with ``known`` only those that have one."""
+    if "has_customer" in o.columns:
+        return o.where("has_customer") if known else o
+    c = t.customers.select("customer_id", "customer_unique_id", F.col("customer_city").alias("city"),
+                           F.col("customer_state").alias("state"), F.lit(True).alias("has_customer"))
+    return o.join(c, "customer_id", "inner" if known else "left")
 
 
 def _headline(orders_only: bool = False) -> list[Column]:
@@ -107,10 +117,12 @@ def _headline_cols() -> dict[str, Column]:
 
 
 def order_facts(t: Tables, s: Slicers | None = None) -> DataFrame:
-    """Selected orders with their payment total and person, one row per order."""
-    o = selected_orders(t, s)
-    return (o.join(order_payment_totals(t), "order_id", "left")
-             .join(_persons(t), "customer_id", "left"))
+    """Selected orders with their payment total and customer, one row per order.
+
+    Stored and put in place of the orders table (``Tables.replaced``), the facts
+    spare every measure these joins.
+    """
+    return with_customer(with_sales(selected_orders(t, s), t), t)
 
 
 def sliced_kpis(t: Tables, s: Slicers | None = None) -> DataFrame:
@@ -195,7 +207,7 @@ def _paid() -> Column:
 
 
 def _monthly_sales(t: Tables, s: Slicers | None = None) -> DataFrame:
-    return (selected_orders(t, s).join(order_payment_totals(t), "order_id", "left")
+    return (with_sales(selected_orders(t, s), t)
             .groupBy(X.month_start(TS).alias("month")).agg(_paid().alias("sales")).where(F.col("month").isNotNull()))
 
 
@@ -226,7 +238,7 @@ def orders_mom(t: Tables, s: Slicers | None = None) -> DataFrame:
 def customers_mom(t: Tables, s: Slicers | None = None) -> DataFrame:
     """Monthly distinct buyers with change against the prior calendar month."""
     s, months = _months_later(s)
-    monthly = (selected_orders(t, s).join(_persons(t), "customer_id")
+    monthly = (with_customer(selected_orders(t, s), t, known=True)
                .groupBy(X.month_start(TS).alias("month"))
                .agg(F.count_distinct("customer_unique_id").alias("customers"))
                .where(F.col("month").isNotNull() & (F.col("customers") > 0)))
@@ -245,18 +257,13 @@ def delivery_kpis_by_month(t: Tables, s: Slicers | None = None) -> DataFrame:
                                                    "avg_delivery_delay", "avg_late_delay")]).orderBy("month")
 
 
-def _order_sales(t: Tables) -> DataFrame:
-    """Payment total per order of the orders table."""
-    return t.orders.select("order_id", "customer_id").join(order_payment_totals(t), "order_id", "left")
-
-
 def top_bottom_categories(t: Tables, n: int = 5, s: Slicers | None = None) -> DataFrame:
     """Best and worst ``n`` English categories by the payment sales of orders containing them."""
     cats = product_categories(t).where(F.col("product_category_name_english").isNotNull()).select(
         "product_id", F.col("product_category_name_english").alias("product_category"))
     bridge = t.order_items.select("order_id", "product_id").join(cats, "product_id").select(
         "order_id", "product_category").distinct()
-    sales = selected_orders(t, s).select("order_id").join(order_payment_totals(t), "order_id", "left")
+    sales = with_sales(selected_orders(t, s), t).select("order_id", "sales")
     agg = bridge.join(sales, "order_id").groupBy("product_category").agg(_paid().alias("_s"))
     df = agg.select("product_category", X.round2("_s").alias("sales"))
     return _two_sided(df, "sales", n, [F.asc("product_category")])
@@ -264,10 +271,8 @@ def top_bottom_categories(t: Tables, n: int = 5, s: Slicers | None = None) -> Da
 
 def top_bottom_cities(t: Tables, n: int = 5, s: Slicers | None = None) -> DataFrame:
     """Best and worst ``n`` customer cities by payment sales."""
-    c = t.customers.select("customer_id", F.col("customer_city").alias("city"),
-                           F.col("customer_state").alias("state"))
-    o = selected_orders(t, s).select("order_id", "customer_id").join(order_payment_totals(t), "order_id", "left")
-    agg = o.join(c, "customer_id").groupBy("city", "state").agg(_paid().alias("_s"))
+    o = with_customer(with_sales(selected_orders(t, s), t), t, known=True)
+    agg = o.groupBy("city", "state").agg(_paid().alias("_s"))
     df = agg.select("city", "state", X.round2("_s").alias("sales"))
     return _two_sided(df, "sales", n, [F.asc("city"), F.asc("state")])
 
@@ -275,10 +280,7 @@ def top_bottom_cities(t: Tables, n: int = 5, s: Slicers | None = None) -> DataFr
 def city_sales_growth(t: Tables, s: Slicers | None = None) -> DataFrame:
     """Monthly payment sales per customer city with growth against its prior month."""
     s, months = _months_later(s)
-    c = t.customers.select("customer_id", F.col("customer_city").alias("city"),
-                           F.col("customer_state").alias("state"))
-    o = (selected_orders(t, s).select("order_id", "customer_id", X.month_start(TS).alias("month"))
-         .join(order_payment_totals(t), "order_id", "left").join(c, "customer_id"))
+    o = with_customer(with_sales(selected_orders(t, s), t), t, known=True).withColumn("month", X.month_start(TS))
     monthly = o.groupBy("city", "state", "month").agg(_paid().alias("sales"))
     df = _keep_months(_with_prior(monthly, "sales", "prior_sales", ["city", "state"]), months)
     variance = F.col("sales") - F.col("prior_sales")
@@ -329,9 +331,7 @@ def undelivered_orders(t: Tables, s: Slicers | None = None) -> DataFrame:
 
 def top_late_cities(t: Tables, n: int = 10, s: Slicers | None = None) -> DataFrame:
     """The ``n`` customer cities with the most late deliveries, with their late rate."""
-    c = t.customers.select("customer_id", F.col("customer_city").alias("city"),
-                           F.col("customer_state").alias("state"))
-    o = selected_orders(t, s).where(X.is_delivered() & X.delivered_at().isNotNull()).join(c, "customer_id")
+    o = with_customer(selected_orders(t, s).where(X.is_delivered() & X.delivered_at().isNotNull()), t, known=True)
     agg = o.groupBy("city", "state").agg(
         X.orders_count().alias("delivered_orders"),
         X.orders_count(X.delivered_at() > X.estimated_at()).alias("late_orders"))
@@ -342,13 +342,11 @@ def top_late_cities(t: Tables, n: int = 10, s: Slicers | None = None) -> DataFra
 
 def sales_detail(t: Tables, s: Slicers | None = None) -> DataFrame:
     """Sales table view: each order with date, customer place, payment types and total."""
-    c = t.customers.select("customer_id", F.col("customer_city").alias("city"),
-                           F.col("customer_state").alias("state"))
     pay = t.payments.groupBy("order_id").agg(
         F.array_join(F.array_sort(F.collect_set("payment_type")), ", ").alias("payment_types"),
         F.sum("payment_value").cast("decimal(22,2)").alias("payment_total"))
-    o = selected_orders(t, s).select("order_id", "customer_id", F.to_date(TS).alias("purchase_date"))
-    return (o.join(c, "customer_id", "left").join(pay, "order_id", "left")
+    o = with_customer(selected_orders(t, s), t).withColumn("purchase_date", F.to_date(TS))
+    return (o.join(pay, "order_id", "left")
             .select("order_id", "purchase_date", "city", "state",
                     F.when(F.col("payment_types") != "", F.col("payment_types")).alias("payment_types"),
                     "payment_total"))

@@ -163,10 +163,24 @@ def dashboard_views(t: Tables, s: measures.Slicers | None = None) -> dict[str, D
     return views
 
 
+def with_order_facts(t: Tables, path: str, s: measures.Slicers) -> Tables:
+    """The bundle with the order facts of the selected states and categories, stored under ``path``, as its orders."""
+    facts = measures.order_facts(t, measures.Slicers(states=s.states, categories=s.categories))
+    files.write_table(facts, path)
+    return t.replaced("shop_orders", facts.sparkSession.read.schema(facts.schema).parquet(path))
+
+
 def dashboard_refresh(spark: SparkSession, data_dir: str, s: measures.Slicers | None = None) -> DataFrame:
-    """Recompute and store every dashboard view of a selection; report rows per stored view."""
-    out = f"{job_dir(spark, 'dashboard', data_dir)}/views"
-    views = dashboard_views(Tables.from_parquet(spark, data_dir), s)
+    """Recompute and store every dashboard view of a selection; report rows per stored view.
+
+    The orders of the selected states and categories are joined with their
+    payments and customers once; all views then read the stored result. Months
+    are selected view by view, as growth needs the month before.
+    """
+    root = job_dir(spark, "dashboard", data_dir)
+    out, s = f"{root}/views", s or measures.Slicers()
+    views = dashboard_views(with_order_facts(Tables.from_parquet(spark, data_dir), f"{root}/order_facts", s),
+                            measures.Slicers(year_months=s.year_months))
     for name, df in views.items():
         files.write_table(df, f"{out}/{name}")
     return _union([spark.read.parquet(f"{out}/{name}").agg(F.count(F.lit(1)).alias("row_count"))

@@ -117,6 +117,12 @@ class Tables:
             full[n] = frames[n] if n in frames else spark.createDataFrame([], RAW_SCHEMAS[n])
         return cls(full)
 
+    def replaced(self, name: str, df: DataFrame) -> "Tables":
+        """The bundle with ``df`` as table ``name``, taken as it is, further columns included."""
+        other = Tables(self._sources)
+        other._frames, other._stored = {**self._frames, name: df}, dict(self._stored)
+        return other
+
     def table(self, name: str) -> DataFrame:
         return self._get(name)
 

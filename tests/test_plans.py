@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from mercata.operators import delivery, measures, products, quality
-from mercata.plans import jobs
+from mercata.plans import jobs, pipelines
 from mercata.tables import Tables
 
 
@@ -77,3 +77,15 @@ def test_reports_scan_each_table_once(spark, sf001):
     scans = lambda df: df._jdf.queryExecution().sparkPlan().toString().count("FileScan parquet")
     assert scans(delivery.delay_boxplot_stats(t)) == 1
     assert scans(measures.payment_mix_trend(t)) == 2  # payments and orders
+
+
+def test_dashboard_joins_payments_and_customers_once(spark, sf001, tmp_path):
+    t, s = Tables.from_parquet(spark, sf001), measures.Slicers(("2018-03", "2018-04"), ("SP", "RJ"), ("toys", "health_beauty"))
+    shared = pipelines.with_order_facts(t, str(tmp_path / "facts"), s)
+    views = pipelines.dashboard_views(shared, measures.Slicers(year_months=s.year_months))
+    scans = lambda table: {n for n, df in views.items() if f"/{table}.parquet" in df._jdf.queryExecution().sparkPlan().toString()}
+    assert scans("customers") == set() and scans("shop_orders") == set()
+    assert scans("order_payments") == {"payment_mix_trend", "sales_detail"}  # these need the payment types
+    for name, df in pipelines.dashboard_views(t, s).items():
+        assert df.columns == views[name].columns
+        assert sorted(map(repr, df.collect())) == sorted(map(repr, views[name].collect())), name
