@@ -12,7 +12,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mercata.operators import (baskets, business, delivery, insights, measures, model, products, profile,
+from mercata.operators import (baskets, business, delivery, forecasts, insights, measures, model, products, profile,
                                quality, regions, reviews, timeseries)
 from mercata.tables import Tables
 
@@ -154,3 +154,4 @@ delivery_by_distance = _job(delivery.delivery_by_distance)
 categories_bought_together = _job(baskets.categories_bought_together)
 price_changes = _job(baskets.price_changes)
 order_spike_days = _job(timeseries.order_spike_days)
+late_delivery_risk = _job(forecasts.late_delivery_risk)
