@@ -137,3 +137,22 @@ def order_status_distribution(t: Tables) -> DataFrame:
                     X.pct("order_count", "_all").alias("pct_of_total"),
                     X.round2("_value").alias("total_value"))
             .orderBy(F.col("order_count").desc(), F.asc_nulls_last("order_status")))
+
+
+def payment_reconciliation(t: Tables) -> DataFrame:
+    """Orders whose payments and items disagree, or that lack one or the other, with the first reason that applies.
+
+    Items and payments are summed per order before they meet, so several
+    payments never repeat an item.
+    """
+    items = t.order_items.groupBy("order_id").agg(F.sum(X.item_value()).cast("decimal(22,2)").alias("item_total"))
+    paid = t.payments.groupBy("order_id").agg(F.sum("payment_value").cast("decimal(22,2)").alias("payment_total"))
+    orders = t.orders.select("order_id", "order_status", F.lit(True).alias("_known"))
+    or_zero = lambda c: F.coalesce(F.col(c), F.lit(0).cast("decimal(22,2)"))
+    difference = (or_zero("payment_total") - or_zero("item_total")).cast("decimal(22,2)")
+    reason = (F.when(F.col("_known").isNull(), "unknown order").when(F.col("item_total").isNull(), "no items")
+              .when(F.col("payment_total").isNull(), "no payments").when(F.col("difference") > 0, "overpaid")
+              .when(F.col("difference") < 0, "underpaid"))
+    return (orders.join(items, "order_id", "full_outer").join(paid, "order_id", "full_outer")
+            .withColumn("difference", difference).withColumn("reason", reason).where("reason is not null")
+            .select("order_id", "order_status", "item_total", "payment_total", "difference", "reason"))

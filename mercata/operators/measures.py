@@ -257,10 +257,11 @@ def delivery_kpis_by_month(t: Tables, s: Slicers | None = None) -> DataFrame:
                                                    "avg_delivery_delay", "avg_late_delay")]).orderBy("month")
 
 
-def top_bottom_categories(t: Tables, n: int = 5, s: Slicers | None = None) -> DataFrame:
-    """Best and worst ``n`` English categories by the payment sales of orders containing them."""
-    cats = product_categories(t).where(F.col("product_category_name_english").isNotNull()).select(
-        "product_id", F.col("product_category_name_english").alias("product_category"))
+def top_bottom_categories(t: Tables, n: int = 5, s: Slicers | None = None, only: tuple[str, ...] = ()) -> DataFrame:
+    """Best and worst ``n`` English categories, or of those in ``only``, by the payment sales of orders containing them."""
+    english = F.col("product_category_name_english")
+    cats = product_categories(t).where(english.isin(list(only)) if only else english.isNotNull()).select(
+        "product_id", english.alias("product_category"))
     bridge = t.order_items.select("order_id", "product_id").join(cats, "product_id").select(
         "order_id", "product_category").distinct()
     sales = with_sales(selected_orders(t, s), t).select("order_id", "sales")

@@ -187,6 +187,40 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, s: measures.Slicers |
                    .select(F.lit(name).alias("view_name"), "row_count") for name in views])
 
 
+def dashboard_visuals(t: Tables, s: measures.Slicers, grain: str) -> DataFrame:
+    """The values behind the dashboard's charts for the orders of ``t``, one row per visual and label.
+
+    Categories of ``s`` are those ranked; its other filters must be applied already.
+    """
+    trend = measures.kpi_trend(t, grain).withColumn("label", F.col("period").cast("string"))
+    categories = measures.top_bottom_categories(t, only=s.categories).withColumn("label", F.col("product_category"))
+    place = F.concat_ws(", ", "city", "state")
+    cities = measures.top_bottom_cities(t).withColumn("label", place)
+    row = lambda df, visual, value: df.select(
+        (F.lit(visual) if isinstance(visual, str) else visual).alias("visual"), "label", F.col(value).cast("double").alias("value"))
+    return _union([
+        *(row(trend, name, name) for name in ("sales", "orders", "customers")),
+        row(categories, F.concat("side", F.lit("_categories")), "sales"),
+        row(cities, F.concat("side", F.lit("_cities")), "sales"),
+        row(measures.payment_mix_trend(t).where("month is null").withColumn("label", F.col("payment_type")), "payment_mix", "share_pct"),
+        row(measures.order_status_funnel(t).withColumn("label", F.col("order_status")), "order_status", "orders"),
+        row(measures.top_late_cities(t).withColumn("label", place), "late_cities", "late_orders")])
+
+
+def sliced_dashboard(spark: SparkSession, data_dir: str, s: measures.Slicers = measures.Slicers(states=("SP",)),
+                     grain: str = "quarter") -> DataFrame:
+    """The dashboard's charts for one selection and time grain; by default the largest state by quarter.
+
+    The selected orders are joined with their payments and customers once and
+    stored; every chart reads that result.
+    """
+    t = Tables.from_parquet(spark, data_dir)
+    facts = measures.order_facts(t, s)
+    path = f"{job_dir(spark, 'sliced_dashboard', data_dir)}/order_facts"
+    files.write_table(facts, path)
+    return dashboard_visuals(t.replaced("shop_orders", spark.read.schema(facts.schema).parquet(path)), s, grain)
+
+
 def city_name_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map every spelling of a city to one name and store the mapping for the city reports."""
     out = f"{job_dir(spark, 'places', data_dir)}/city_names"

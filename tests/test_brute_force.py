@@ -56,7 +56,7 @@ def brute_kpis(pdt, months=(), states=(), categories=()):
 
 @pytest.mark.parametrize("sel", [
     {}, {"months": ("2018-05",)}, {"states": ("SP", "RJ")},
-    {"categories": ("bed_bath_table", "health_beauty")},
+    {"categories": ("phone_accessories", "gourmet_kitchen_tools")},
     {"months": ("2017-11", "2017-12"), "states": ("SP",), "categories": ("gourmet_kitchen_tools",)},
 ])
 def test_sliced_kpis_match_brute_force(spark, sf001, pdt, sel):

@@ -37,8 +37,8 @@ def test_cube_equals_grouping_the_orders(spark, sf001):
     assert all(near(v[4], want[k][4]) for k, v in got.items())
 
 
-@pytest.mark.parametrize("s", [Slicers(), Slicers(("2018-05", "2018-06"), ("SP", "RJ")), Slicers(categories=("toys", "health_beauty")),
-                               Slicers(("2018-01",), ("MG",), ("bed_bath_table", "toys")), Slicers(states=("none",))])
+@pytest.mark.parametrize("s", [Slicers(), Slicers(("2018-05", "2018-06"), ("SP", "RJ")), Slicers(categories=("wall_decor", "gourmet_kitchen_tools")),
+                               Slicers(("2018-01",), ("MG",), ("phone_accessories", "wall_decor")), Slicers(states=("none",))])
 def test_choices_of_several_values_count_each_order_once(spark, sf001, s):
     t = Tables.from_parquet(spark, sf001)
     got = cube.selection(cube.order_cells(t), s).first()

@@ -4,7 +4,7 @@ import shutil
 
 from pyspark.sql import functions as F
 
-from mercata.operators import model
+from mercata.operators import measures, model
 from mercata.plans import pipelines
 from mercata.schema import TABLE_NAMES
 from mercata.sources import files
@@ -120,3 +120,20 @@ def test_staging_order_tables_join_without_a_shuffle(spark, sf001):
         assert df.count() == t.order_items.count()
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+
+
+def test_sliced_dashboard_equals_the_single_reports(spark, sf001):
+    t, s = Tables.from_parquet(spark, sf001), measures.Slicers(("2018-04", "2018-05"), ("SP", "MG"), ("wall_decor", "gourmet_kitchen_tools"))
+    values = {}
+    for r in pipelines.sliced_dashboard(spark, sf001, s, "month").collect():
+        assert (r["visual"], r["label"]) not in values
+        values[r["visual"], r["label"]] = r["value"]
+    of = lambda visual: {label: v for (name, label), v in values.items() if name == visual}
+    assert of("orders") == {str(r["period"]): r["orders"] for r in measures.kpi_trend(t, "month", s).collect()}
+    assert set(of("top_categories")) == set(of("bottom_categories")) == {"wall_decor", "gourmet_kitchen_tools"}
+    assert of("payment_mix") == {r["payment_type"]: r["share_pct"] for r in measures.payment_mix_trend(t, s).where("month is null").collect()}
+    assert of("order_status") == {r["order_status"]: r["orders"] for r in measures.order_status_funnel(t, s).collect()}
+    cities = measures.top_bottom_cities(t, s=s).where("side = 'top'").collect()
+    assert of("top_cities") == {f"{r['city']}, {r['state']}": r["sales"] for r in cities}
+    late = {f"{r['city']}, {r['state']}": r["late_orders"] for r in measures.top_late_cities(t, s=s).collect()}
+    assert of("late_cities") == late != {}

@@ -80,7 +80,7 @@ def test_reports_scan_each_table_once(spark, sf001):
 
 
 def test_dashboard_joins_payments_and_customers_once(spark, sf001, tmp_path):
-    t, s = Tables.from_parquet(spark, sf001), measures.Slicers(("2018-03", "2018-04"), ("SP", "RJ"), ("toys", "health_beauty"))
+    t, s = Tables.from_parquet(spark, sf001), measures.Slicers(("2018-03", "2018-04"), ("SP", "RJ"), ("wall_decor", "gourmet_kitchen_tools"))
     shared = pipelines.with_order_facts(t, str(tmp_path / "facts"), s)
     views = pipelines.dashboard_views(shared, measures.Slicers(year_months=s.year_months))
     scans = lambda table: {n for n, df in views.items() if f"/{table}.parquet" in df._jdf.queryExecution().sparkPlan().toString()}
