@@ -24,9 +24,11 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from mercata.session import checkpointed
+
 
 def _long(df: DataFrame, cols: Sequence[str], first: int = 0) -> DataFrame:
     """(k, v) rows: column index (from ``first``) and value as double, nulls dropped."""
@@ -157,3 +159,35 @@ def exact_quantiles_many(sources: Sequence[tuple[DataFrame, Sequence[str]]], pro
             k += 1
         results.append(out)
     return results
+
+
+def grouped_medians(df: DataFrame, keys: Sequence[str], value: str, passes: int = 2, buckets: int = 1000) -> DataFrame:
+    """The exact ``median`` of the finite values of each group; groups without any are absent.
+
+    As in :func:`exact_quantiles`, each pass narrows the interval that holds the
+    middle by a distributed count over ``buckets``. Only the distinct values left
+    in it are sorted at the end, so a group may be of any size.
+    """
+    keys = list(keys)
+    v = F.col("v")
+    values = checkpointed(df.select(*keys, F.col(value).cast("double").alias("v")).where(F.abs(v) < math.inf)
+                          .groupBy(*keys, "v").agg(F.count(F.lit(1)).alias("c")))
+    # The middle is one rank or two; each is a target of its own, "off" values above its interval's start.
+    n = F.col("n")
+    spans = (values.groupBy(*keys).agg(F.sum("c").alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi"))
+             .select(*keys, "lo", "hi", F.posexplode(F.array(F.floor((n - 1) / 2), F.floor(n / 2))).alias("side", "off")))
+    upto = Window.partitionBy(*keys, "side").orderBy("lo")
+    end = F.col("end")
+
+    def narrowed(spans: DataFrame, place: Column) -> DataFrame:
+        inside = values.join(spans, keys).where(v.between(F.col("lo"), F.col("hi")))
+        return (inside.groupBy(*keys, "side", "off", place.alias("place"))
+                .agg(F.sum("c").alias("c"), F.min("v").alias("lo"), F.max("v").alias("hi"))
+                .withColumn("end", F.sum("c").over(upto)).where((end - F.col("c") <= F.col("off")) & (F.col("off") < end))
+                .select(*keys, "lo", "hi", "side", (F.col("off") - end + F.col("c")).alias("off")))
+
+    # Halved values keep the difference of very large ones finite.
+    share = F.coalesce(F.try_divide(v / 2 - F.col("lo") / 2, F.col("hi") / 2 - F.col("lo") / 2), F.lit(0.0))
+    for _ in range(passes):
+        spans = narrowed(spans, F.least(F.lit(buckets - 1.0), F.floor(share * buckets).cast("double")))
+    return narrowed(spans, v).groupBy(*keys).agg((F.sum(F.col("lo") / 2)).alias("median"))

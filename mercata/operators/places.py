@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mercata.functions.graphs import connected
+from mercata.functions.stats import grouped_medians
 from mercata.session import checkpointed
 from mercata.tables import Tables
 
@@ -30,10 +31,19 @@ def _accents() -> tuple[str, str]:
 ACCENTED, PLAIN = _accents()
 
 
+def plain_text(text: Column) -> Column:
+    """Lower case without accents."""
+    return F.translate(F.regexp_replace(F.lower(text), "\\p{Mn}", ""), ACCENTED, PLAIN)
+
+
+def plain_city(city: Column) -> Column:
+    """Lower case without accents or surplus white space."""
+    return F.trim(F.regexp_replace(plain_text(city), "\\s+", " "))
+
+
 def standard_city(city: Column, state: Column) -> Column:
     """Lower case without accents, a trailing state code after '-' or '/', or surplus white space."""
-    text = F.translate(F.regexp_replace(F.lower(city), "\\p{Mn}", ""), ACCENTED, PLAIN)
-    text = F.trim(F.regexp_replace(text, "\\s+", " "))
+    text = plain_city(city)
     code = F.lower(F.trim(state))
     before = F.rtrim(F.left(text, F.length(text) - F.length(code)))
     decorated = (code != "") & text.endswith(code) & F.right(before, F.lit(1)).isin("-", "/")
@@ -77,3 +87,32 @@ def city_name_matching(t: Tables, chars_per_edit: int = 5) -> DataFrame:
             .join(labelled.select("state", "form", "label"), ["state", "form"])
             .join(names.select("state", "label", F.col("top.form").alias("city")), ["state", "label"])
             .select("spelling", "state", "city"))
+
+
+def dim_places(t: Tables) -> DataFrame:
+    """One row per zip-code prefix: its most frequent city and state, centre point and rows per table.
+
+    Identical geolocation rows count once. The centre is the median latitude
+    and the median longitude, null without a finite coordinate.
+    """
+    points = checkpointed(t.geolocations.distinct())
+    parts = []
+    for table, name in SOURCES:
+        rows = points if table == "geolocations" else t.table(table)
+        state = F.col(f"{name}_state")
+        parts.append(rows.select(F.col(f"{name}_zip_code_prefix").alias("zip_code_prefix"),
+                                 standard_city(F.col(f"{name}_city"), state).alias("city"), state.alias("state"),
+                                 F.lit(table).alias("source")))
+    n = lambda table: F.sum(F.when(F.col("source") == table, F.col("n")).otherwise(0))
+    named = (parts[0].union(parts[1]).union(parts[2]).groupBy("zip_code_prefix", "city", "state", "source")
+             .agg(F.count(F.lit(1)).alias("n")).groupBy("zip_code_prefix", "city", "state")
+             .agg(F.sum("n").alias("n"), *[n(table).alias(table) for table, _ in SOURCES])
+             .groupBy("zip_code_prefix").agg(F.min(F.struct(-F.col("n"), "city", "state")).alias("top"),
+                                             *[F.sum(table).alias(table) for table, _ in SOURCES]))
+    axes = F.explode(F.create_map(F.lit("lat"), F.col("geolocation_lat"), F.lit("lng"), F.col("geolocation_lng")))
+    medians = grouped_medians(points.select(F.col("geolocation_zip_code_prefix").alias("zip_code_prefix"), axes.alias("axis", "value")),
+                              ["zip_code_prefix", "axis"], "value")
+    axis = lambda a: F.max(F.when(F.col("axis") == a, F.col("median"))).alias(a)
+    centres = medians.groupBy("zip_code_prefix").agg(axis("lat"), axis("lng"))
+    return named.join(centres, "zip_code_prefix", "left").select(
+        "zip_code_prefix", "top.city", "top.state", "lat", "lng", "customers", "sellers", F.col("geolocations").alias("points"))

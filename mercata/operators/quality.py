@@ -317,3 +317,28 @@ def join_cardinality(t: Tables) -> DataFrame:
         ("reviews_orders", r, o, "order_id", False),
     ]
     return _union([join_cardinality_check(*c) for c in checks])
+
+
+# Per table: its column, the table whose column of that name must hold the value, and the fault otherwise.
+REFERENCES = {
+    "order_items": (("order_id", "shop_orders", "unknown order"), ("product_id", "products", "unknown product"),
+                    ("seller_id", "sellers", "unknown seller")),
+    "order_payments": (("order_id", "shop_orders", "unknown order"),),
+    "order_reviews": (("order_id", "shop_orders", "unknown order"),),
+}
+
+
+def judged_rows(t: Tables, name: str) -> DataFrame:
+    """The rows of a table as stored, each with an ``outcome``: 'accepted' or the first fault that applies.
+
+    Of identical rows, all but one are a 'repeated row'. References are looked
+    up in the whole other table; a null refers to nothing.
+    """
+    table = t.stored(name)
+    rows = flag_duplicates(table)
+    outcome = F.when(F.col("is_duplicate"), "repeated row")
+    for column, other, fault in REFERENCES.get(name, ()):
+        found = f"_in_{other}"
+        rows = rows.join(t.stored(other).select(column).distinct().withColumn(found, F.lit(True)), column, "left")
+        outcome = outcome.when(F.col(found).isNull(), fault)
+    return rows.select(*[_q(c) for c in table.columns], outcome.otherwise("accepted").alias("outcome"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from mercata.functions import expressions as X
 from mercata.operators.model import analytics_reviews
+from mercata.operators.places import plain_text
 from mercata.operators.products import CATEGORY, _two_sided, order_category_items
 from mercata.tables import Tables
 
@@ -133,3 +134,23 @@ def review_score_by_delay(t: Tables, edges=LATE_BAND_DAYS) -> DataFrame:
         X.round2(X.exact_ratio("_s", "_n")).alias("avg_review_score"),
         X.pct("_low", "_n").alias("low_score_pct"),
     ).orderBy("band_order")
+
+
+def review_complaint_words(t: Tables, min_reviews: int = 10) -> DataFrame:
+    """Words of review texts with how much more often than usual a review that holds them is bad (score 1 or 2).
+
+    Words are runs of letters, compared without case and accents and counted
+    once per review; a review delivered several times counts once.
+    """
+    texts = t.reviews.select("review_id", "review_score", "review_comment_title", "review_comment_message").distinct()
+    # The line break keeps a title's last word apart from the message.
+    text = plain_text(F.concat_ws("\n", "review_comment_title", "review_comment_message"))
+    found = (texts.select(F.coalesce(F.col("review_score") <= 2, F.lit(False)).cast("int").alias("bad"),
+                          F.array_distinct(F.regexp_extract_all(text, F.lit("\\p{L}+"), F.lit(0))).alias("words"))
+             .where(F.size("words") > 0))
+    share = found.agg(F.avg("bad").alias("bad_share"))
+    return (found.select("bad", F.explode("words").alias("word")).groupBy("word")
+            .agg(F.count(F.lit(1)).alias("reviews"), F.sum("bad").alias("bad_reviews")).where(F.col("reviews") >= min_reviews)
+            .transform(X.with_one_row, share)
+            .select("word", "reviews", "bad_reviews",
+                    F.try_divide(F.col("bad_reviews") / F.col("reviews"), F.col("bad_share")).alias("lift")))

@@ -12,8 +12,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mercata.operators import (baskets, business, delivery, forecasts, insights, measures, model, products, profile,
-                               quality, regions, reviews, timeseries)
+from mercata.operators import (baskets, business, customers, delivery, forecasts, insights, measures, model, products,
+                               profile, quality, regions, reviews, timeseries)
 from mercata.tables import Tables
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -160,3 +160,7 @@ late_delivery_risk = _job(forecasts.late_delivery_risk)
 late_delivery_causes = _job(delivery.late_delivery_causes)
 order_backlog_by_day = _job(delivery.order_backlog_by_day)
 payment_reconciliation = _job(business.payment_reconciliation)
+
+# Whom to keep, and what they complain about
+customer_segments = _job(customers.customer_segments)
+review_complaint_words = _job(reviews.review_complaint_words)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercata.functions import expressions as X
-from mercata.operators import cube, measures, model, places, quality
+from mercata.operators import cube, customers, measures, model, places, quality
 from mercata.schema import REVIEW_DATE_COLUMNS, TABLE_NAMES
 from mercata.session import job_dir
 from mercata.sources import catalog, files, jdbc
@@ -233,3 +233,38 @@ def slicer_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     out = f"{job_dir(spark, 'cube', data_dir)}/order_cells"
     files.write_table(cube.order_cells(Tables.from_parquet(spark, data_dir)), out)
     return cube.slicer_cube(spark.read.parquet(out))
+
+
+def dim_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the place dimension that links buyers and sellers to geography."""
+    out = f"{job_dir(spark, 'places', data_dir)}/dim_places"
+    files.write_table(places.dim_places(Tables.from_parquet(spark, data_dir)), out)
+    return spark.read.parquet(out)
+
+
+def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the customer dimension with history: where each person lived, and from when to when."""
+    out = f"{job_dir(spark, 'customers', data_dir)}/customer_history"
+    files.write_table(customers.customer_history(Tables.from_parquet(spark, data_dir)), out)
+    return spark.read.parquet(out)
+
+
+def load_with_quarantine(t: Tables, path: str) -> DataFrame:
+    """Store every table's rows under ``path/<table>``, apart by outcome; report rows per table and outcome.
+
+    ``outcome=accepted`` holds the rows fit for reports, the other folders the
+    quarantined rows under their fault.
+    """
+    counts = []
+    for name in TABLE_NAMES:
+        rows = quality.judged_rows(t, name)
+        rows.write.mode("overwrite").partitionBy("outcome").parquet(f"{path}/{name}")
+        stored = rows.sparkSession.read.schema(rows.schema).parquet(f"{path}/{name}")
+        counts.append(stored.groupBy("outcome").agg(F.count(F.lit(1)).alias("row_count"))
+                      .select(F.lit(name).alias("table_name"), "outcome", "row_count"))
+    return _union(counts)
+
+
+def quarantine_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split the nine tables into accepted rows and rows quarantined by the quality checks."""
+    return load_with_quarantine(Tables.from_parquet(spark, data_dir), f"{job_dir(spark, 'quarantine', data_dir)}/tables")
