@@ -1,4 +1,4 @@
-"""Delivery forecasts for new orders, learned from past deliveries.
+"""Forecasts learned from past orders: late deliveries, bad reviews, and daily orders and sales.
 
 How late an order will be depends first on how many days were promised, then on
 the route from the seller's to the buyer's state. Past deliveries give a late
@@ -14,10 +14,13 @@ from pyspark.sql import functions as F
 
 from mercata.functions import expressions as X
 from mercata.operators.measures import TS
+from mercata.operators.model import order_payment_totals
 from mercata.tables import Tables
 
 LONGEST_PROMISE = 60  # promises of more days share one group
 PRIOR_ORDERS, PRIOR_ROUTE = 20, 200  # the weight of the whole, in deliveries
+LATEST_DAYS = 12  # deliveries that are later share one group
+LEVEL_DAYS, WEEKDAY_DAYS = 28, 182  # whole weeks, so that each weekday counts alike
 
 
 def _promised_orders(t: Tables) -> DataFrame:
@@ -72,3 +75,57 @@ def late_delivery_risk(t: Tables, cutoff: str = "2018-05-01 00:00:00") -> DataFr
                     F.least(F.lit(1.0), F.coalesce("risk", "all_late", F.lit(0.0)) * factor("more_late")).alias("late_risk"),
                     (F.coalesce("usual_days", "all_days", F.col("promised_days").cast("double"), F.lit(0.0))
                      * factor("slower")).alias("expected_days"), "late"))
+
+
+def low_review_risk(t: Tables, cutoff: str = "2018-05-01 00:00:00") -> DataFrame:
+    """Orders bought from ``cutoff`` on: the risk of a bad review (score 1 or 2), and what their reviews say.
+
+    The risk is the bad share among earlier reviewed orders that went the same
+    way: in time, late by as many days, or not delivered and in the same status.
+    ``bad_review`` is null without a review. Without any earlier review the risk is 0.
+    """
+    time = F.lit(cutoff).cast("timestamp_ntz")
+    days = F.ceil(X.seconds_between(X.delivered_at(), X.estimated_at()) / X.SECONDS_PER_DAY)
+    late = F.greatest(F.lit(0), F.least(F.lit(LATEST_DAYS), days)).cast("string")
+    way = F.when(X.delivered_at().isNotNull(), late).otherwise(F.coalesce("order_status", F.lit("?")))
+    reviews = t.reviews.groupBy("order_id").agg((F.min("review_score") <= 2).alias("bad_review"))
+    orders = t.orders.select("order_id", TS, way.alias("way")).join(reviews, "order_id", "left")
+    past = orders.where((F.col(TS) < time) & F.col("bad_review").isNotNull())
+    bad = F.avg(F.col("bad_review").cast("double"))
+    whole = past.agg(bad.alias("all_bad"))
+    # One row per way an order can go: a small table, whatever the number of orders.
+    ways = (past.groupBy("way").agg(F.count(F.lit(1)).alias("n"), bad.alias("share")).transform(X.with_one_row, whole)
+            .select("way", _drawn("share", "n", "all_bad", PRIOR_ORDERS).alias("risk")))
+    return (orders.where(F.col(TS) >= time).join(ways, "way", "left").transform(X.with_one_row, whole)
+            .select("order_id", F.coalesce("risk", "all_bad", F.lit(0.0)).alias("risk"), "bad_review"))
+
+
+def sales_forecast(t: Tables, cutoff: str = "2018-07-01", days: int = 56) -> DataFrame:
+    """Expected orders and sales for each of the ``days`` from the date ``cutoff`` on, beside what the tables hold.
+
+    A day is expected to have the mean daily orders of the last four weeks times
+    the usual share of its weekday, the median over half a year, which a single
+    day of very many orders does not move. Each order is expected to bring the
+    mean sales of the last four weeks. Only earlier days count for either.
+    """
+    start = F.to_date(F.lit(cutoff))
+    day, ahead = F.col("day"), F.date_diff("day", start)
+    # From here on there is one row per day.
+    daily = (t.orders.select("order_id", F.to_date(TS).alias("day"))
+             .join(order_payment_totals(t), "order_id", "left").groupBy("day")
+             .agg(F.count(F.lit(1)).alias("orders"), F.coalesce(F.sum("sales"), F.lit(0)).cast("decimal(22,2)").alias("sales")))
+    first = daily.where(ahead < 0).agg(F.min("day").alias("first"))
+    calendar = t.orders.sparkSession.range(-WEEKDAY_DAYS, days).select(F.date_add(start, F.col("id").cast("int")).alias("day"))
+    filled = (calendar.join(daily, "day", "left").transform(X.with_one_row, first)
+              .select("day", "first", F.coalesce("orders", F.lit(0)).alias("orders"),
+                      F.coalesce("sales", F.lit(0)).cast("decimal(22,2)").alias("sales")))
+    past = filled.where((ahead < 0) & (day >= F.col("first")))
+    recent = past.where(ahead >= -LEVEL_DAYS).agg(F.avg("orders").alias("level"),
+                                                  F.try_divide(F.sum("sales").cast("double"), F.sum("orders")).alias("per_order"))
+    weekdays = past.groupBy(F.dayofweek("day").alias("weekday")).agg(F.median("orders").alias("usual"))
+    weekdays = weekdays.transform(X.with_one_row, weekdays.agg(F.avg("usual").alias("mean")))
+    share = F.coalesce(F.try_divide("usual", "mean"), F.lit(1.0))
+    return (filled.where(ahead >= 0).withColumn("weekday", F.dayofweek("day")).join(weekdays, "weekday", "left")
+            .transform(X.with_one_row, recent).withColumn("expected_orders", F.coalesce("level", F.lit(0.0)) * share)
+            .select("day", "expected_orders", (F.col("expected_orders") * F.coalesce("per_order", F.lit(0.0))).alias("expected_sales"),
+                    "orders", "sales"))

@@ -155,6 +155,8 @@ categories_bought_together = _job(baskets.categories_bought_together)
 price_changes = _job(baskets.price_changes)
 order_spike_days = _job(timeseries.order_spike_days)
 late_delivery_risk = _job(forecasts.late_delivery_risk)
+low_review_risk = _job(forecasts.low_review_risk)
+sales_forecast = _job(forecasts.sales_forecast)
 
 # Where orders get stuck, and where money is missing
 late_delivery_causes = _job(delivery.late_delivery_causes)
