@@ -299,3 +299,18 @@ def reviews_overview(t: Tables) -> DataFrame:
     return X.metric_rows(one, ["review_rows", "orders", "avg_score"], "double")
 
 
+
+
+def load_audit(df: DataFrame, table_name: str) -> DataFrame:
+    """Per column of a loaded table: rows, nulls and, for text, the characters stored; one scan.
+
+    Compared between two loads, it shows dropped rows, lost values and cut texts.
+    """
+    sums, rows = [F.count(F.lit(1)).alias("rows")], []
+    for i, field in enumerate(df.schema.fields):
+        c, text = F.col(X.sql_ident(field.name)), isinstance(field.dataType, T.StringType)
+        length = F.coalesce(F.sum(F.char_length(c)), F.lit(0)) if text else F.lit(None)
+        sums += [F.count(c).alias(f"n{i}"), length.cast("bigint").alias(f"length{i}")]
+        rows.append(F.struct(F.lit(field.name).alias("column_name"), F.col("rows").alias("row_count"),
+                             (F.col("rows") - F.col(f"n{i}")).alias("null_count"), F.col(f"length{i}").alias("text_length")))
+    return df.agg(*sums).select(F.explode(F.array(*rows)).alias("audit")).select(F.lit(table_name).alias("table_name"), "audit.*")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercata.functions import expressions as X
-from mercata.operators import cube, customers, measures, model, places, quality
+from mercata.operators import cube, customers, measures, model, places, profile, quality
 from mercata.schema import REVIEW_DATE_COLUMNS, TABLE_NAMES
 from mercata.session import job_dir
 from mercata.sources import catalog, files, jdbc
@@ -49,6 +49,17 @@ def ingest(spark: SparkSession, raw_dir: str, processed_dir: str, fmt: str = "pa
         for n in TABLE_NAMES])
 
 
+def ingest_csv(spark: SparkSession, csv_dir: str, processed_dir: str) -> DataFrame:
+    """Load ``<table>.csv`` exports into the processed layer and audit every stored column.
+
+    Any table may hold line breaks inside quotes. A value that does not fit its
+    column's type fails the job.
+    """
+    for name, df in processed_tables(files.read_raw(spark, csv_dir, "csv", multiline=True)).items():
+        files.write_table(df, f"{processed_dir}/{name}")
+    return _union([profile.load_audit(df, name) for name, df in files.read_processed(spark, processed_dir).items()])
+
+
 def processed_dir_for(spark: SparkSession, data_dir: str) -> str:
     return f"{job_dir(spark, 'ingest', data_dir)}/processed"
 

@@ -10,13 +10,16 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from mercata.schema import RAW_SCHEMAS, TABLE_NAMES
 from mercata.tables import Tables, conform
 
-NULL_TOKENS = ("", "NA")
+# Texts that the exports use for a missing value.
+NULL_TOKENS = ("", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>", "N/A",
+               "NA", "NULL", "NaN", "None", "n/a", "nan", "null")
 # Only review comments hold line breaks; the other exports are split and read in parallel.
 MULTILINE_TABLES = ("order_reviews",)
 
@@ -26,27 +29,42 @@ def table_glob(data_dir: str, table: str) -> str:
     return f"{data_dir.rstrip('/')}/{table}.parque[t]"
 
 
-def read_csv_table(spark: SparkSession, path: str, table: str,
-                   null_tokens: Iterable[str] = NULL_TOKENS) -> DataFrame:
-    """Read one raw CSV export and bind it to the table's fixed schema by name."""
-    raw = (spark.read.option("header", True).option("multiLine", table in MULTILINE_TABLES)
+def _typed(value: Column, field: T.StructField) -> Column:
+    """``value`` as the field's type; a text that does not fit fails the job, with ANSI mode on or off."""
+    typed = value.try_cast(field.dataType)
+    fault = F.concat(F.lit(f"{field.name} holds a malformed value: "), value)
+    return F.when(value.isNotNull() & typed.isNull(), F.raise_error(fault).cast(field.dataType)).otherwise(typed)
+
+
+def read_csv_table(spark: SparkSession, path: str, table: str, null_tokens: Iterable[str] = NULL_TOKENS,
+                   multiline: bool | None = None) -> DataFrame:
+    """Read one raw CSV export and bind it to the table's fixed schema by name.
+
+    ``multiline`` allows line breaks inside quotes, at the price of one task
+    per file; by default only reviews are read so.
+    """
+    raw = (spark.read.option("header", True)
+           .option("multiLine", table in MULTILINE_TABLES if multiline is None else multiline)
            .option("quote", '"').option("escape", '"').option("encoding", "UTF-8")
            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
            .option("inferSchema", False).option("mode", "FAILFAST").csv(path))
     tokens = list(null_tokens)
     renamed = {c: c.lstrip("\ufeff").strip() for c in raw.columns}
-    cols = [F.when(F.col(f"`{c}`").isin(tokens), F.lit(None).cast("string"))
-            .otherwise(F.col(f"`{c}`")).alias(renamed[c]) for c in raw.columns]
+    known = {f.name: f for f in RAW_SCHEMAS[table].fields}
+    cols = []
+    for c, name in renamed.items():
+        value = F.when(~F.col(f"`{c}`").isin(tokens), F.col(f"`{c}`"))
+        cols.append((_typed(value, known[name]) if name in known else value).alias(name))
     return conform(raw.select(*cols), RAW_SCHEMAS[table])
 
 
-def read_raw(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> Tables:
+def read_raw(spark: SparkSession, data_dir: str, fmt: str = "parquet", multiline: bool | None = None) -> Tables:
     """The nine raw tables under ``data_dir`` as ``<name>.parquet`` or ``<name>.csv``."""
     if fmt == "parquet":
         return Tables.from_parquet(spark, data_dir, infer_schema=True)
     if fmt == "csv":
         root = data_dir.rstrip("/")
-        return Tables({n: read_csv_table(spark, f"{root}/{n}.csv", n) for n in TABLE_NAMES})
+        return Tables({n: read_csv_table(spark, f"{root}/{n}.csv", n, multiline=multiline) for n in TABLE_NAMES})
     raise ValueError(f"unknown format {fmt!r}")
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from mercata.operators import delivery, measures, model, profile, quality
 from mercata.plans import jobs
 from mercata.schema import RAW_SCHEMAS, TABLE_NAMES
+from mercata.sources.files import read_csv_table
 from mercata.streaming import monthly_orders, review_dedup
 from mercata.tables import Tables
 
@@ -88,3 +89,18 @@ def test_flagged_copies_expand_over_several_blocks(spark):
     df = spark.range(1, 2).selectExpr("'a' AS x", "explode(sequence(1, 50)) AS k").select("x")
     got = quality.flag_duplicates(df, salt_buckets=2, block=4).groupBy("is_duplicate").count().collect()
     assert sorted(map(tuple, got)) == [(False, 1), (True, 49)]
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_malformed_csv_values_fail_in_any_session(spark, tmp_path, ansi):
+    # Values made up for the test.
+    (tmp_path / "p.csv").write_text('﻿product_id,product_weight_g,product_category_name\r\n"a, ""b""",NaN," x\ny "\r\nb,1x,None\r\n')
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        rows = read_csv_table(spark, f"{tmp_path}/p.csv", "products", multiline=True)
+        assert [tuple(r) for r in rows.select("product_id", "product_category_name").collect()] == [('a, "b"', " x\ny "), ("b", None)]
+        with pytest.raises(Exception, match="product_weight_g holds a malformed value: 1x"):
+            rows.collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
