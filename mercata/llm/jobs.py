@@ -63,13 +63,17 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All pages written to WARC archives and read back: per page, its record."""
+    """All pages written to WARC archives and read back: per page, its record.
+
+    The archives are new, so a damaged one fails the job.
+    """
     path = scratch_path(spark, "archives")
     warc.write_archives(_table(spark, data_dir, "pages"), path)
-    page = lambda c: F.regexp_extract(c, r"<urn:page:(-?[0-9]+)>", 1)
-    return (warc.read_archives(spark, path, payloads=False).where("problem is null")
-            .select(page("record_id").cast("bigint").alias("page_id"), "payload_bytes", "payload_digest",
-                    "record_type", F.when(F.col("refers_to").isNotNull(), page("refers_to").cast("bigint")).alias("refers_to")))
+    page = lambda c: F.regexp_extract(c, r"<urn:page:(-?[0-9]+)>", 1).try_cast("bigint")
+    damage = F.raise_error(F.concat(F.lit("damaged archive "), "archive", F.lit(": "), "problem")).cast("bigint")
+    return (warc.read_archives(spark, path, payloads=False)
+            .select(F.when(F.col("problem").isNotNull(), damage).otherwise(page("record_id")).alias("page_id"),
+                    "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to")))
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

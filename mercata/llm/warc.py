@@ -2,8 +2,8 @@
 
 Every record is a gzip member of its own. The reader checks members, record
 framing and payload digests. After a failed check it searches for the next
-gzip member or version line that passes, goes on from there, and reports the
-bytes between as a quarantined gap.
+gzip member or version line that passes, also inside what a damaged member still
+holds, goes on from there, and reports the bytes between as a quarantined gap.
 """
 
 from __future__ import annotations
@@ -23,22 +23,28 @@ from mercata.llm.text import whole
 
 MEMBER = b"\x1f\x8b\x08"
 VERSION = b"WARC/"
-RESYNC = re.compile(rb"\x1f\x8b\x08|WARC/[0-9]\.[0-9]\r\n")
+VERSION_LINE = re.compile(rb"WARC/[0-9]\.[0-9]\r\n")
+RESYNC = re.compile(rb"\x1f\x8b\x08|" + VERSION_LINE.pattern)
 # An empty gzip member: stands where the text sink wants a line end, and unpacks to nothing.
 EMPTY_MEMBER = gzip.compress(b"", mtime=0)
 
 
-def warc_record(page_id: int, url: str | None, payload: bytes, digest: str, size: int,
+def warc_record(page_id: int | None, url: str | None, payload: bytes, digest: str, size: int,
                 refers_to: int | None) -> bytes:
-    """One response or revisit record; a revisit names the response that holds its payload."""
+    """One response or revisit record; a revisit names the response that holds its payload.
+
+    A page without an id gives a record without one.
+    """
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {size}\r\n\r\n".encode()
     block = http if refers_to is not None else http + payload
     head = [f"WARC-Type: {'response' if refers_to is None else 'revisit'}",
-            f"WARC-Record-ID: <urn:page:{page_id}>", "WARC-Date: 1970-01-01T00:00:00Z",
+            "WARC-Date: 1970-01-01T00:00:00Z",
             f"WARC-Payload-Digest: sha1:{base64.b32encode(bytes.fromhex(digest)).decode()}",
             "Content-Type: application/http; msgtype=response", f"Content-Length: {len(block)}"]
+    if page_id is not None:
+        head.insert(1, f"WARC-Record-ID: <urn:page:{page_id}>")
     if url is not None:
-        head.insert(2, "WARC-Target-URI: " + re.sub(r"[\r\n]", " ", url))
+        head.insert(1, "WARC-Target-URI: " + re.sub(r"[\r\n]", " ", url))
     if refers_to is not None:
         head += [f"WARC-Refers-To: <urn:page:{refers_to}>",
                  "WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"]
@@ -46,13 +52,14 @@ def warc_record(page_id: int, url: str | None, payload: bytes, digest: str, size
 
 
 def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col: str = "url",
-                   html_col: str = "html", revisit_bytes: int = 1000, records_per_file: int = 4000) -> None:
+                   html_col: str = "html", revisit_bytes: int = 1000, archive_bytes: int = 32 << 20) -> None:
     """Write one record per row of ``pages`` to archives under ``path``.
 
     Of pages with equal payloads of at least ``revisit_bytes``, the one with
     the largest id is stored and the others refer to it; rows that repeat that
-    id are stored too. A null page is an empty payload. ``records_per_file``
-    bounds an archive, which a reading task holds in memory.
+    id are stored too, as are pages without an id. A null page is an empty payload.
+    An archive ends once it reaches ``archive_bytes``, as a reading task holds it in
+    memory; only a single larger page makes a larger one.
     """
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), whole(html_col).alias("html"),
                         F.sha1(whole(html_col)).alias("digest"))
@@ -64,18 +71,24 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
     linked = rows.join(stored, "digest", "left").select(
         "id", "url", "html", "digest", F.when(F.col("stored") != F.col("id"), F.col("stored")).alias("refers_to"))
 
-    def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def archives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        row = lambda members: pa.record_batch([pa.array([b"".join(members)], pa.binary())], names=["archive"])
+        packed, size = [], 0
         for batch in batches:
-            packed = []
             for page, url, html, digest, refers_to in zip(*batch.columns):
                 payload = html.as_py().encode()
                 packed.append(gzip.compress(warc_record(page.as_py(), url.as_py(), payload, digest.as_py(),
                                                         len(payload), refers_to.as_py()), 6, mtime=0))
-            yield pa.record_batch([pa.array(packed, pa.binary())], names=["member"])
+                size += len(packed[-1])
+                if size >= archive_bytes:
+                    yield row(packed)
+                    packed, size = [], 0
+        if packed:
+            yield row(packed)
 
-    (linked.mapInArrow(members, "member binary").select(F.col("member").cast("string"))
+    (linked.mapInArrow(archives, "archive binary").select(F.col("archive").cast("string"))
      .write.option("encoding", "ISO-8859-1").option("lineSep", EMPTY_MEMBER.decode("latin-1"))
-     .option("maxRecordsPerFile", records_per_file).text(path))
+     .option("maxRecordsPerFile", 1).text(path))
 
 
 def _parse(data: bytes, start: int) -> tuple[dict[str, str], bytes, int]:
@@ -104,48 +117,107 @@ def payload_of(block: bytes) -> bytes:
     return block.partition(b"\r\n\r\n")[2]
 
 
-def _unpack(data: bytes, start: int, step: int = 16_384) -> tuple[bytes, int]:
-    """The content of the gzip member at ``start`` and the position after it."""
+def _next_member(data: bytes, start: int) -> int:
+    """Where the next gzip member with a record begins."""
+    while (start := data.find(MEMBER, start)) >= 0:
+        try:
+            if zlib.decompressobj(31).decompress(data[start:start + 1024], len(VERSION)) == VERSION:
+                return start
+        except zlib.error:
+            pass
+        start += 1
+    return len(data)
+
+
+def _unpack(data: bytes, start: int, stop: int, step: int = 16_384) -> tuple[bytes, int, str | None]:
+    """What the gzip member at ``start`` holds, the position after what was read, and its fault if it has one."""
     member, parts, at = zlib.decompressobj(31), [], start
     while not member.eof:
-        if at >= len(data):
-            raise ValueError("gzip member is cut off")
-        parts.append(member.decompress(data[at:at + step]))
+        if at >= stop:
+            return b"".join(parts), stop, "gzip member is cut off"
+        try:
+            parts.append(member.decompress(data[at:min(at + step, stop)]))
+        except zlib.error:
+            break
         at += step
-    return b"".join(parts), min(at, len(data)) - len(member.unused_data)
+    else:
+        return b"".join(parts), min(at, stop) - len(member.unused_data), None
+    # Go over the damaged step byte by byte, to get all that stands before the fault.
+    member = zlib.decompressobj(31)
+    member.decompress(data[start:at])
+    while True:
+        try:
+            parts.append(member.decompress(data[at:at + 1]))
+        except zlib.error as problem:
+            return b"".join(parts), at, str(problem)
+        at += 1
+
+
+def _records(raw: bytes, damaged: bool) -> Iterator[tuple[dict[str, str] | None, bytes | str]]:
+    """(fields, block) per record of a member's content, (None, reason) per stretch without a valid one.
+
+    In a ``damaged`` member only records that a payload digest confirms are valid.
+    """
+    at, lost, reason = 0, None, ""
+    while at < len(raw):
+        try:
+            fields, block, end = _parse(raw, at)
+            if damaged and not (fields.get("warc-type") == "response" and "warc-payload-digest" in fields):
+                raise ValueError("no digest confirms this record of a damaged member")
+        except ValueError as problem:
+            if lost is None:
+                lost, reason = at, str(problem)
+            following = VERSION_LINE.search(raw, at + 1)
+            at = following.start() if following else len(raw)
+            continue
+        if lost is not None:
+            yield None, f"{reason} (unpacked bytes {lost} to {at})"
+            lost = None
+        yield fields, block
+        at = end
+    if lost is not None:
+        yield None, f"{reason} (unpacked bytes {lost} to {len(raw)})"
 
 
 def salvage(data: bytes) -> Iterator[tuple[int, int, dict[str, str] | None, bytes | str]]:
     """Walk an archive: (start, end, fields, block) per record, (start, end, None, reason) per gap.
 
-    Gzip members and plain records may alternate. Positions are bytes of
-    the archive; the records of one member share its positions. Every byte is
-    in a record, an empty member or a gap.
+    Gzip members and plain records may alternate. Positions are bytes of the
+    archive; the records and gaps inside one member share its positions, and
+    such a gap's reason names its place in the unpacked content. Every byte is in
+    a record, an empty member or a gap.
     """
     position, lost, reason = 0, None, ""
     while position < len(data):
-        try:
-            if data.startswith(MEMBER, position):
-                raw, end = _unpack(data, position)
-                found, at = [], 0
-                while at < len(raw):
-                    fields, block, at = _parse(raw, at)
-                    found.append((fields, block))
-            else:
+        fault = None
+        if data.startswith(MEMBER, position):
+            raw, end, fault = _unpack(data, position, len(data))
+            following = end
+            if fault:
+                following = _next_member(data, position + 1)
+                raw, end, fault = _unpack(data, position, following)
+            found = list(_records(raw, fault is not None))
+            failed = None if any(fields for fields, _ in found) else fault or (found[0][1] if found else None)
+        else:
+            try:
                 fields, block, end = _parse(data, position)
-                found = [(fields, block)]
-        except (ValueError, zlib.error) as problem:
+                found, failed, following = [(fields, block)], None, end
+            except ValueError as problem:
+                failed = str(problem)
+        if failed:
             if lost is None:
-                lost, reason = position, str(problem)
-            following = RESYNC.search(data, position + 1)
-            position = following.start() if following else len(data)
+                lost, reason = position, failed
+            resume = RESYNC.search(data, position + 1)
+            position = resume.start() if resume else len(data)
             continue
         if lost is not None:
             yield lost, position, None, reason
             lost = None
         for fields, block in found:
             yield position, end, fields, block
-        position = end
+        if end < following:
+            lost, reason = end, fault
+        position = following
     if lost is not None:
         yield lost, len(data), None, reason
 
