@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import secrets
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -83,14 +84,18 @@ def _features(text: str, start: int, end: int) -> list[int]:
 N_FEATURES = 13
 
 
-def _key(span: str) -> str:
-    """What other forms of the same data share: the name before an at sign, or the last eight digits."""
+def _key(span: str, secret: bytes) -> str:
+    """A keyed hash of what other forms of the same data share: the name before an at sign, or the last eight digits."""
     name = re.split(r" ?(?:@|\(at\)|\[at\])", span)
-    return name[0].lower() if len(name) > 1 else re.sub(r"[^0-9]", "", span)[-8:]
+    shared = name[0].lower() if len(name) > 1 else re.sub(r"[^0-9]", "", span)[-8:]
+    return hashlib.blake2b(shared.encode(), key=secret, digest_size=12).hexdigest()
 
 
-def candidates(text: str) -> list[dict]:
-    """Strict spans, and looser ones that overlap none of them, in text order."""
+def candidates(text: str, secret: bytes = b"") -> list[dict]:
+    """Strict spans, and looser ones that overlap none of them, in text order.
+
+    Equal keys mark forms of the same data; without ``secret`` they tell nothing about it.
+    """
     strict = strict_spans(text)
     taken = sorted((s, e) for _, s, e in strict)
     loose, i = [], 0
@@ -102,7 +107,7 @@ def candidates(text: str) -> list[dict]:
             i += 1
         if (i == len(taken) or taken[i][0] >= end) and not (loose and loose[-1][2] > start):
             loose.append(("none", start, end))
-    return [{"kind": LABELS.index(k), "start": s, "end": e, "key": _key(text[s:e]), "features": _features(text, s, e)}
+    return [{"kind": LABELS.index(k), "start": s, "end": e, "key": _key(text[s:e], secret), "features": _features(text, s, e)}
             for k, s, e in sorted(strict + loose, key=lambda x: x[1:])]
 
 
@@ -118,6 +123,10 @@ def links(keys: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     return np.array(chain, int).reshape(-1, 2), np.array(skip, int).reshape(-1, 2)
 
 
+# Taken as seen before any text: so many pairs of mentions with equal keys agree in their label for each that does not.
+AGREEING_PAIRS = 13.0
+
+
 class SkipChainField:
     """Weights of the random field: unary by feature, pairwise for neighbours and for equal keys."""
 
@@ -130,14 +139,20 @@ class SkipChainField:
         """Maximise the pseudo-likelihood of the strict labels.
 
         Loose candidates that share a key with a strict span are of unknown
-        label and left out, so the field learns to agree, not to differ.
+        label and left out, so the field learns to agree, not to differ. How
+        much equal keys bind is learned from how often strict spans with equal
+        keys agree.
         """
         n = len(LABELS)
         size = N_FEATURES + 2 * n
         rows, labels = [np.zeros(size)], [0]
+        agree, differ = AGREEING_PAIRS, 1.0
         for doc in docs:
             kinds = [c["kind"] for c in doc]
             certain = {c["key"] for c in doc if c["kind"]}
+            repeated = [(kinds[a], kinds[b]) for a, b in links([c["key"] for c in doc])[1] if kinds[a] and kinds[b]]
+            agree += sum(a == b for a, b in repeated)
+            differ += sum(a != b for a, b in repeated)
             known = [bool(c["kind"]) or c["key"] not in certain for c in doc]
             x = np.zeros((len(doc), size))
             for i, c in enumerate(doc):
@@ -156,10 +171,10 @@ class SkipChainField:
             p = np.exp(scores - scores.max(1, keepdims=True))
             p /= p.sum(1, keepdims=True)
             weights += rate * (x.T @ (y - p) / len(x) - decay * weights)
-        chain, skip = weights[N_FEATURES:N_FEATURES + n], weights[N_FEATURES + n:]
-        # Potentials of a pair don't depend on its direction; equal keys only reward agreement.
-        agree = np.maximum(np.diag(skip), 0) + 4.0
-        return cls(weights[:N_FEATURES], (chain + chain.T) / 2, np.diag(agree))
+        chain = weights[N_FEATURES:N_FEATURES + n]
+        # Potentials of a pair don't depend on its direction. A pair can differ in n - 1 ways, but agree in one.
+        binding = max(0.0, np.log(agree / differ * (n - 1)))
+        return cls(weights[:N_FEATURES], (chain + chain.T) / 2, binding * np.eye(n))
 
     def label(self, doc: Sequence[dict], rounds: int = 30, damping: float = 0.3,
               certainty: float = 0.9) -> list[int]:
@@ -210,22 +225,28 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """Per row of ``docs``: counts of strict spans by kind, their SHA-256, and all spans.
 
     Spans are written kind:start:end in code points, by kind and then start,
-    joined by commas. Null and empty texts have none. The field is trained on
+    joined by commas. Null and empty texts have none. What is stored in between
+    holds places and keyed hashes, no personal data. The field is trained on
     at most ``max_sample`` documents with candidates, picked by the hash of
     their id, using the first 200 candidates of each.
     """
     texts = docs.select(F.col(id_col).alias("id"), whole(text_col).alias("text"))
     kind = texts.schema["id"].dataType.simpleString()
 
+    secret = secrets.token_bytes(32)  # only the tasks know it, so stored keys can't be guessed
+
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         struct = pa.list_(pa.struct([("kind", pa.int32()), ("start", pa.int32()), ("end", pa.int32()),
                                      ("key", pa.string()), ("features", pa.list_(pa.int32()))]))
         for batch in batches:
-            found = [candidates(t.as_py()) for t in batch.column(1)]
+            found = [candidates(t.as_py(), secret) for t in batch.column(1)]
             yield pa.record_batch([batch.column(0), pa.array(found, struct)], names=["id", "found"])
 
     found = saved(texts.mapInArrow(collect, f"id {kind}, found {CANDIDATES}"), "personal-data-candidates")
-    sample = (found.where(F.size("found") > 0).select("id", F.slice("found", 1, 200).alias("found"))
+    some = found.where(F.size("found") > 0)
+    # Only about as many rows as wanted pass this limit, so the driver does not get that many from every task.
+    reach = min(1.0, 1.2 * max_sample / max(some.count(), 1))
+    sample = (some.where(F.xxhash64("id") <= min(2**63 - 1, int(-2**63 + reach * 2**64))).select("id", F.slice("found", 1, 200).alias("found"))
               .orderBy(F.xxhash64("id"), "id").limit(max_sample).collect())
     field = SkipChainField.fit([[c.asDict() for c in r["found"]] for r in sample])
 
