@@ -25,7 +25,7 @@ def in_pieces(rows: DataFrame, piece_rows: int, most: int) -> DataFrame:
     """
     crowded = rows.groupBy("tag").count().where(F.col("count") > piece_rows).select(
         "tag", F.least(F.ceil(F.col("count") / piece_rows), F.lit(most)).alias("pieces"))
-    # At most one row per ``piece_rows`` documents.
+    # At most one row per ``piece_rows`` rows.
     return (rows.join(F.broadcast(crowded), "tag", "left")
             .withColumn("piece", F.pmod(F.xxhash64("id"), F.coalesce("pieces", F.lit(1))).cast("int")).drop("pieces"))
 
@@ -37,7 +37,8 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     Texts are equal when identical without white space; null counts as empty,
     so all empty texts form one group. The row with the most code points in
     its original text stays, then the smallest id; a null id comes last, and
-    of repeated rows one stays. Returns the id, keep_id, group_size, kept and
+    of repeated rows one stays. Texts of up to ``piece_rows`` copies are never
+    split. Returns the id, keep_id, group_size, kept and
     text_sha256 (of the normalised text). Other columns are ignored.
     """
     text = whole(text_col)
@@ -46,7 +47,9 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
             .select("id", "chars", "content",
                     F.substring("content", 1, splitter_chars).alias("head"),
                     F.xxhash64("content").alias("tag")))
-    rows = in_pieces(rows, piece_rows, shuffle_partitions(docs.sparkSession)).repartitionByRange("head", "tag", "piece")
+    # A text is split from a quarter of a task's share on, so at most four texts a task are split, whatever the input.
+    tasks = shuffle_partitions(docs.sparkSession)
+    rows = in_pieces(rows, max(piece_rows, -(-docs.count() // (4 * tasks))), tasks).repartitionByRange("head", "tag", "piece")
     # The range partitioning already clusters these keys: the window adds a sort, no shuffle.
     equal = Window.partitionBy("head", "tag", "piece", "content")
     best_first = (F.col("chars").desc(), F.col("id").asc_nulls_last())
