@@ -7,7 +7,9 @@ check: every function returns counts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mercata.functions import expressions as X
@@ -141,23 +143,20 @@ def flag_duplicates(df: DataFrame, salt_buckets: int = 32, block: int = 10_000)
     """All rows of ``df`` with ``is_duplicate``: true on all but one copy of each identical row.
 
     Copies are indistinguishable, so the result is rebuilt from counts: rows
-    are spread over ``salt_buckets`` salt values, counted per row value and
-    bucket, one bucket per value keeps the single unflagged copy, and the
-    counts are expanded back into rows in blocks of at most ``block`` copies,
-    dealt out by a shuffle. However many copies a value has, no task or array
-    holds more than its blocks.
+    are counted per value, which shuffles them once, and the counts are
+    expanded back into rows. A value with more than ``block`` copies is expanded
+    in blocks of at most so many, dealt out over ``salt_buckets`` tasks, so no
+    task or array has to hold all copies of a frequent row.
     """
-    cols = df.columns
-    qc = [_q(c) for c in cols]
-    salted = df.withColumn("_salt", F.pmod(F.monotonically_increasing_id(), F.lit(salt_buckets)))
-    buckets = salted.groupBy(*qc, "_salt").agg(F.count(F.lit(1)).alias("_n"))
-    first = F.row_number().over(Window.partitionBy(*qc).orderBy("_salt")) == 1
-    blocks = (buckets.withColumn("_first", first)
-              .select("*", F.explode(F.sequence(F.lit(0), F.col("_n") - 1, F.lit(block))).alias("_from"))
-              .repartition(*qc, "_salt", "_from"))
-    exploded = blocks.select(*qc, "_first", F.explode(F.sequence(
+    qc = [_q(c) for c in df.columns]
+    counts = df.groupBy(*qc).agg(F.count(F.lit(1)).alias("_n"))
+    few = counts.where(F.col("_n") <= block).withColumn("_from", F.lit(0).cast("bigint"))
+    many = (counts.where(F.col("_n") > block)
+            .select("*", F.explode(F.sequence(F.lit(0), F.col("_n") - 1, F.lit(block))).alias("_from"))
+            .repartition(*qc, F.pmod("_from", F.lit(salt_buckets * block))))
+    exploded = few.union(many).select(*qc, F.explode(F.sequence(
         F.col("_from") + 1, F.least(F.col("_n"), F.col("_from") + block))).alias("_k"))
-    return exploded.select(*qc, (~(F.col("_first") & (F.col("_k") == 1))).alias("is_duplicate"))
+    return exploded.select(*qc, (F.col("_k") > 1).alias("is_duplicate"))
 
 
 def flag_duplicate_geolocations(t: Tables) -> DataFrame:
@@ -328,17 +327,23 @@ REFERENCES = {
 }
 
 
-def judged_rows(t: Tables, name: str) -> DataFrame:
+def unknown_ids(t: Tables, name: str, column: str, other: str) -> DataFrame:
+    """The distinct values of a table's ``column`` that the whole table ``other`` lacks."""
+    return distinct_keys(t.stored(name), column).join(t.stored(other).select(column), column, "left_anti")
+
+
+def judged_rows(t: Tables, name: str, unknown: Mapping[str, DataFrame]) -> DataFrame:
     """The rows of a table as stored, each with an ``outcome``: 'accepted' or the first fault that applies.
 
-    Of identical rows, all but one are a 'repeated row'. References are looked
-    up in the whole other table; a null refers to nothing.
+    Of identical rows, all but one are a 'repeated row'. ``unknown`` has the
+    ``unknown_ids`` of every reference of the table by column; these are few as a
+    rule, so rows need no shuffle to meet them. A null refers to nothing.
     """
     table = t.stored(name)
     rows = flag_duplicates(table)
     outcome = F.when(F.col("is_duplicate"), "repeated row")
     for column, other, fault in REFERENCES.get(name, ()):
-        found = f"_in_{other}"
-        rows = rows.join(t.stored(other).select(column).distinct().withColumn(found, F.lit(True)), column, "left")
-        outcome = outcome.when(F.col(found).isNull(), fault)
+        lacking = f"_not_in_{other}"
+        rows = rows.join(unknown[column].withColumn(lacking, F.lit(True)), column, "left")
+        outcome = outcome.when(F.col(column).isNull() | F.col(lacking), fault)
     return rows.select(*[_q(c) for c in table.columns], outcome.otherwise("accepted").alias("outcome"))

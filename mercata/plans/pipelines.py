@@ -264,11 +264,17 @@ def load_with_quarantine(t: Tables, path: str) -> DataFrame:
     """Store every table's rows under ``path/<table>``, apart by outcome; report rows per table and outcome.
 
     ``outcome=accepted`` holds the rows fit for reports, the other folders the
-    quarantined rows under their fault.
+    quarantined rows under their fault. The ids that a table refers to in vain
+    are stored first, under ``path/unknown_ids``.
     """
     counts = []
     for name in TABLE_NAMES:
-        rows = quality.judged_rows(t, name)
+        unknown = {}
+        for column, other, _ in quality.REFERENCES.get(name, ()):
+            ids = quality.unknown_ids(t, name, column, other)
+            files.write_table(ids, f"{path}/unknown_ids/{name}/{column}")
+            unknown[column] = ids.sparkSession.read.schema(ids.schema).parquet(f"{path}/unknown_ids/{name}/{column}")
+        rows = quality.judged_rows(t, name, unknown)
         rows.write.mode("overwrite").partitionBy("outcome").parquet(f"{path}/{name}")
         stored = rows.sparkSession.read.schema(rows.schema).parquet(f"{path}/{name}")
         counts.append(stored.groupBy("outcome").agg(F.count(F.lit(1)).alias("row_count"))

@@ -66,3 +66,10 @@ def payment(order_id: str, seq: int, value, kind: str = "credit_card", installme
 def customer(customer_id: str, person: str, city: str = "sao paulo", state: str = "SP") -> dict:
     return {"customer_id": customer_id, "customer_unique_id": person, "customer_zip_code_prefix": "01000",
             "customer_city": city, "customer_state": state}
+
+
+def shuffle_files(spark) -> dict[str, int]:
+    """The bytes of every shuffle file that the local session holds."""
+    files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+    every = [files.apply(i) for i in range(files.size())]
+    return {f.getName(): f.length() for f in every if f.getName().startswith("shuffle_")}

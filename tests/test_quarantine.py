@@ -2,10 +2,13 @@
 
 import collections
 
+from pyspark.sql import functions as F
+
+from mercata.operators import quality
 from mercata.plans import pipelines
 from mercata.schema import TABLE_NAMES
 from mercata.tables import Tables
-from tests.builders import item, order, payment, product, tables
+from tests.builders import item, order, payment, product, shuffle_files, tables
 
 
 def report(df):
@@ -41,3 +44,14 @@ def test_tables_against_a_plain_count(spark, sf001, tmp_path):
     accepted = {n: spark.read.parquet(f"{tmp_path}/{n}/outcome=accepted") for n in TABLE_NAMES}
     again = report(pipelines.load_with_quarantine(Tables.from_frames(spark, **accepted), f"{tmp_path}/again"))
     assert again == {k: v for k, v in got.items() if k[1] == "accepted"}
+
+
+def test_rows_are_shuffled_once(spark):
+    df = spark.range(20_000).select(F.sha2(F.col("id").cast("string"), 256).alias("a"), (F.col("id") % 7).alias("b"))
+
+    def shuffled(rows) -> int:
+        before = shuffle_files(spark)
+        rows.write.format("noop").mode("overwrite").save()
+        return sum(size for name, size in shuffle_files(spark).items() if name not in before)
+
+    assert 0 < shuffled(quality.flag_duplicates(df)) < 1.5 * shuffled(df.repartition("a"))
