@@ -1,12 +1,13 @@
 """Language-model scores from a Katz back-off model over word pairs.
 
-The most frequent words of the training documents are classes of their own and
-all others share one class, inside which a word keeps its own exact frequency.
-Pairs of classes get Good-Turing discounts, and the mass set free by them goes
-to unseen pairs through back-off weights that normalise exactly. The model is
-a table partitioned by groups of contexts; the word pairs of all documents are
-sent to the group that holds their context, packed, and a context with very
-many occurrences is split over tasks.
+Every word and every pair of words of the training documents has its own exact
+count. Pairs get Good-Turing discounts, and the mass set free by them goes to
+unseen pairs through back-off weights that normalise exactly.
+
+Documents are packed into blocks. A block asks about each of its distinct words
+and pairs once: it sends what it adds to their sums to the group that has their
+range of hashes, and gets the sums over all blocks back. So no task holds a whole
+vocabulary, and a word or pair that is everywhere costs one entry a block.
 """
 
 from __future__ import annotations
@@ -16,25 +17,18 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mercata.llm.hashing import word_hashes
-from mercata.llm.storage import saved
+from mercata.llm.hashing import MULTIPLIER, mix, word_hashes
+from mercata.llm.storage import saved, shuffle_partitions
 from mercata.llm.text import whole
 
-OTHER, START, END = 0, 1, 2  # classes of rare words, the start and the end of a document
-FIRST_WORD = 3
+START, END = np.uint64(2**64 - 2), np.uint64(2**64 - 1)  # stand for the start and the end of a document among the word hashes
 BACKOFF = 65_535  # stands for the word in a context's back-off entry
-MAX_CLASSES = BACKOFF - 1
-END_HASH = -1
 DISCOUNTED = 5  # counts above this are trusted as they are
-PART_BYTES = 8 << 20  # about as much text is hashed and sorted at once
-
-
-def _hashed_words(text: str) -> np.ndarray:
-    """Hashes of the text's words, A-Z lower-cased, and the end."""
-    return np.append(word_hashes(text).view(np.int64), END_HASH)
+PART_BYTES = 8 << 20  # about as much text makes a block
 
 
 def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -47,67 +41,112 @@ def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield batch.slice(start, end - start)
 
 
-def _sums(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys, sorted, and the sum of each one's counts."""
-    order = np.argsort(keys)
-    keys = keys[order]
-    starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-    return keys[starts], np.add.reduceat(counts[order], starts)
+def _pack(values: np.ndarray) -> bytes:
+    """The array's size and its bytes, like ones together, compressed."""
+    planes = values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+    return len(planes).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
 
 
-class Classes:
-    """Maps word hashes to classes by binary search in a table of bounded size."""
+def _unpack(packed: pa.BinaryScalar, kind: type) -> np.ndarray:
+    data = packed.as_py()
+    planes = np.frombuffer(pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd", asbytes=True), np.uint8)
+    return planes.reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
 
-    def __init__(self, frequent: Sequence[int]):
-        order = np.argsort(np.array(frequent, np.int64), kind="stable")
-        self.hashes = np.array(frequent, np.int64)[order]
-        self.classes = (order + FIRST_WORD).astype(np.uint32)
 
-    def of(self, hashes: np.ndarray) -> np.ndarray:
-        found = np.zeros(len(hashes), np.uint32)
-        if len(self.hashes):
-            at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
-            found = np.where(self.hashes[at] == hashes, self.classes[at], OTHER).astype(np.uint32)
-        found[hashes == END_HASH] = END
-        return found
+def _pack_sorted(keys: np.ndarray) -> bytes:
+    """Ascending keys as their differences, which take fewer bytes."""
+    return _pack(np.diff(keys, prepend=np.uint64(0)))
 
-    def pairs(self, hashes: np.ndarray) -> np.ndarray:
-        """Each token's context and class in one number."""
-        words = self.of(hashes)
-        return np.append(np.uint32(START), words[:-1]) << np.uint32(16) | words
 
+def _unpack_sorted(packed: pa.BinaryScalar) -> np.ndarray:
+    return np.cumsum(_unpack(packed, np.uint64), dtype=np.uint64)
 
-def _counted(make_keys, name: str):
-    """A function for mapInArrow that counts keys of training texts, one row per key and flush.
 
-    ``make_keys()`` gives each task the function from a text's word hashes to its keys.
-    """
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key_of, held, size = make_keys(), [], 0
-        keys, counts = np.empty(0, np.int64), np.empty(0, np.int64)
+def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Blocks of documents: the distinct word hashes, and each document as places among them."""
+    for i, batch in enumerate(_parts(batches)):
+        texts = [np.concatenate([[START], word_hashes(t.as_py()), [END]]) for t in batch.column(1)]
+        words, tokens = np.unique(np.concatenate(texts), return_inverse=True)
+        lengths = np.array([len(t) for t in texts], np.int32)
+        listed = [pa.ListArray.from_arrays(pa.array([0, len(batch)], pa.int32()), batch.column(c)) for c in (0, 2)]
+        yield pa.record_batch([pa.array([TaskContext.get().partitionId() << 32 | i]), pa.array([len(tokens)]), *listed,
+                               *[pa.array([a], pa.binary()) for a in (_pack(lengths), _pack(tokens.astype(np.int32)), _pack_sorted(words))]],
+                              names=["block", "size", "ids", "trained", "lengths", "tokens", "words"])
 
-        def merged() -> tuple[np.ndarray, np.ndarray]:
-            return _sums(np.concatenate([keys, *held]), np.concatenate([counts, np.ones(size, np.int64)]))
 
-        def batches_of() -> Iterator[pa.RecordBatch]:
-            for i in range(0, len(keys), 100_000):
-                yield pa.record_batch([pa.array(keys[i:i + 100_000]), pa.array(counts[i:i + 100_000])], names=[name, "n"])
+class Block:
+    """A block's documents, with its distinct pairs of a context and the word after it."""
+
+    def __init__(self, table: pa.Table | pa.RecordBatch, row: int = 0):
+        self.ids, self.trained = (table.column(c)[row].values for c in ("ids", "trained"))
+        self.words, tokens = _unpack_sorted(table.column("words")[row]), _unpack(table.column("tokens")[row], np.int32)
+        self.lengths = _unpack(table.column("lengths")[row], np.int32)
+        after = np.flatnonzero(self.words[tokens] != START)
+        pairs, self.pair_at = np.unique(tokens[after - 1].astype(np.int64) << 32 | tokens[after], return_inverse=True)
+        self.context, self.word = pairs >> 32, pairs & 0xFFFFFFFF
+        self.tokens, self.all_tokens, self.after = tokens[after], tokens, after
+
+    def counts(self) -> tuple[np.ndarray, np.ndarray]:
+        """Keys of the words and then of the pairs, and how often each occurs in training documents."""
+        pairs = mix(self.words[self.context] * np.uint64(MULTIPLIER) + self.words[self.word])
+        trained = np.repeat(self.trained.to_numpy(zero_copy_only=False), self.lengths).astype(float)
+        return np.concatenate([self.words, pairs]), np.concatenate([
+            np.bincount(self.all_tokens, trained, len(self.words)), np.bincount(self.pair_at, trained[self.after])])[None]
+
+    def per_text(self, values: np.ndarray) -> np.ndarray:
+        """Sums over each document of a value per token."""
+        sizes = self.lengths - 1
+        return np.add.reduceat(values, np.cumsum(sizes) - sizes)
+
+
+def _dealt(keys: np.ndarray, groups: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ascending order of the keys, and the group of each key in that order; a group has one range of keys."""
+    order = np.argsort(keys)
+    return order, ((keys[order] >> np.uint64(32)) * np.uint64(groups) >> np.uint64(32)).astype(np.int32)
+
+
+PACKET = "group int, block bigint, keys binary, parts binary"
 
-        for batch in batches:
-            for text in batch.column(0):
-                held.append(key_of(_hashed_words(text.as_py())).astype(np.int64))
-                size += len(held[-1])
-                if size > 2_000_000:
-                    keys, counts = merged()
-                    held, size = [], 0
-                    if len(keys) > 4_000_000:
-                        yield from batches_of()
-                        keys, counts = keys[:0], counts[:0]
-        if held:
-            keys, counts = merged()
-        yield from batches_of()
-
-    return count
+
+def _packets(block: int, keys: np.ndarray, values: np.ndarray, groups: int) -> dict[str, pa.Array]:
+    """What a block adds to the sums of its distinct keys, a row per group; ``values`` has a column per key."""
+    order, group = _dealt(keys, groups)
+    cuts = np.split(order, np.flatnonzero(np.diff(group)) + 1)
+    return {"group": pa.array(group[np.cumsum([0, *map(len, cuts[:-1])])]), "block": pa.array([block] * len(cuts), pa.int64()),
+            "keys": pa.array([_pack_sorted(keys[c]) for c in cuts], pa.binary()),
+            "parts": pa.array([_pack(values[:, c].ravel()) for c in cuts], pa.binary())}
+
+
+def summed(packets: DataFrame, name: str) -> DataFrame:
+    """Sums over all blocks, sent back to each block for its own keys, see ``_answers``.
+
+    A last row of values is 1 in exactly one of the blocks that have the key.
+    """
+    def add_up(sent: pa.Table) -> pa.Table:
+        keys = [_unpack_sorted(k) for k in sent.column("keys")]
+        values = np.concatenate([_unpack(v, float).reshape(-1, len(k)) for k, v in zip(keys, sent.column("parts"))], axis=1)
+        ends = np.cumsum([len(k) for k in keys])[:-1]
+        keys = np.concatenate(keys)
+        order = np.argsort(keys)
+        first = np.concatenate([[True], np.diff(keys[order]) != 0])
+        answers = np.empty((len(values) + 1, len(keys)))
+        answers[:-1, order] = np.add.reduceat(values[:, order], np.flatnonzero(first), axis=1)[:, np.cumsum(first) - 1]
+        answers[-1, order] = first
+        return pa.table([sent.column("block"), sent.column("group"), pa.array([name] * len(sent)),
+                         pa.array([_pack(a.ravel()) for a in np.split(answers, ends, axis=1)], pa.binary())],
+                        names=["block", "group", "name", "sums"])
+
+    return saved(packets.groupBy("group").applyInArrow(add_up, "block bigint, group int, name string, sums binary"), name)
+
+
+def _answers(answers: pa.Table, name: str, keys: np.ndarray, groups: int, rows: int) -> np.ndarray:
+    """The sums of that name that a block got back, in the order of its keys."""
+    answers = answers.filter(pc.equal(answers.column("name"), name))
+    by_group = np.argsort(answers.column("group").to_numpy())
+    out = np.empty((rows + 1, len(keys)))
+    out[:, _dealt(keys, groups)[0]] = np.concatenate(
+        [_unpack(answers.column("sums")[int(i)], float).reshape(rows + 1, -1) for i in by_group], axis=1)
+    return out
 
 
 def discounts(counts_of_counts: dict[int, int], most: int = DISCOUNTED) -> list[float]:
@@ -127,198 +166,109 @@ def discounts(counts_of_counts: dict[int, int], most: int = DISCOUNTED) -> list[
     return [(r - absolute) / r for r in range(1, most + 1)]
 
 
-def pair_model(pairs: DataFrame, class_shares: DataFrame, ratios: Sequence[float]) -> DataFrame:
-    """Log10 probabilities by context and word, and each context's back-off weight.
+def kept_counts(counts: np.ndarray, ratios: Sequence[float]) -> np.ndarray:
+    """Counts of pairs after discounting."""
+    return counts * np.array([1.0, *ratios, 1.0])[np.minimum(counts, len(ratios) + 1).astype(int)]
+
 
-    ``pairs`` has context, word and n; ``class_shares`` has word and share. A
-    context without discounted counts gives one extra count to unseen words,
-    and one that has seen every word needs no discount.
+def context_weights(total: np.ndarray, kept: np.ndarray, seen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What a context's kept counts are divided by, and its log10 back-off weight.
+
+    ``seen`` is the share that the words seen after the context have among all
+    words. A context without discounted counts gives one extra count to unseen
+    words, and one that has seen every word needs no discount.
     """
-    ratio = F.get(F.array(*map(F.lit, ratios)), F.col("n").cast("int") - 1)
-    known = (pairs.join(F.broadcast(class_shares), "word")  # at most MAX_CLASSES rows
-             .withColumn("kept", F.when(F.col("n") <= len(ratios), F.col("n") * ratio)
-                         .otherwise(F.col("n").cast("double"))))
-    totals = known.groupBy("context").agg(F.sum("n").alias("total"), F.sum("kept").alias("kept_total"),
-                                          F.sum("share").alias("seen"))
-    complete = F.col("seen") > 1 - 1e-9
-    base = (F.when(complete, F.col("kept_total"))
-            .when(F.col("kept_total") > F.col("total") - 1e-6, F.col("total") + 1.0)
-            .otherwise(F.col("total").cast("double")))
-    totals = totals.select("context", base.alias("base"), F.when(complete, F.lit(0.0)).otherwise(
-        F.log10((1 - F.col("kept_total") / base) / (1 - F.col("seen")))).alias("weight"))
-    return (known.join(totals, "context").select("context", "word", F.log10(F.col("kept") / F.col("base")).alias("logp"))
-            .union(totals.select("context", F.lit(BACKOFF), "weight")))
-
-
-def most_frequent(words: DataFrame, most: int) -> list:
-    """The ``most`` rows of ``words`` (word, n) with the largest counts, ties by word.
-
-    A histogram of at most some thousand bands gives a count that about so many
-    words reach, so that all tasks together send the driver little more.
+    complete = seen > 1 - 1e-9
+    base = np.where(complete, kept, np.where(kept > total - 1e-6, total + 1.0, total))
+    with np.errstate(divide="ignore", invalid="ignore"):
+        return base, np.where(complete | (total == 0), 0.0, np.log10((1 - kept / base) / (1 - seen)))
+
+
+def pair_model(pairs: DataFrame, shares: DataFrame, ratios: Sequence[float]) -> DataFrame:
+    """The model as a table: log10 probabilities by context and word, and each context's back-off weight.
+
+    ``pairs`` has context, word and n; ``shares`` has word and share.
     """
-    band = F.floor(F.log2("n") * 64)
-    left, lowest = most, 0
-    for r in sorted(words.groupBy(band.alias("band")).count().collect(), key=lambda r: -r["band"]):
-        left, lowest = left - r["count"], r["band"]
-        if left <= 0:
-            break
-    return words.where(band >= lowest).orderBy(F.col("n").desc(), "word").limit(most).collect()
-
-
-def _groups(contexts: np.ndarray, tokens_per_task: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each context's first group and number of groups, so that a group has few enough tokens."""
-    first, splits, group, held = np.zeros(len(contexts), np.int32), np.ones(len(contexts), np.int32), 0, 0
-    for c in np.argsort(-contexts, kind="stable"):
-        if contexts[c] > tokens_per_task:
-            splits[c] = -(-int(contexts[c]) // tokens_per_task)
-            first[c], group = group, group + splits[c]
-            continue
-        if held + contexts[c] > tokens_per_task:
-            group, held = group + 1, 0
-        first[c], held = group, held + contexts[c]
-    return first, splits
+    def weigh(context: pa.Table) -> pa.Table:
+        n = context.column("n").to_numpy().astype(float)
+        kept = kept_counts(n, ratios)
+        base, weight = context_weights(n.sum(), kept.sum(), context.column("share").to_numpy().sum())
+        return pa.table({"context": pa.array([*context.column("context").to_pylist(), context.column("context")[0].as_py()], pa.int64()),
+                         "word": pa.array([*context.column("word").to_pylist(), BACKOFF], pa.int64()),
+                         "logp": np.append(np.log10(kept / base), weight)})
+
+    return pairs.join(shares, "word").groupBy("context").applyInArrow(weigh, "context bigint, word bigint, logp double")
 
 
 def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text",
-                classes: int = MAX_CLASSES - FIRST_WORD, tokens_per_task: int = 4_000_000) -> DataFrame:
+                tokens_per_group: int = 4_000_000) -> DataFrame:
     """Per row of ``docs``: token counts, a smoothed unigram score and the model's log10 probability.
 
     Rows where ``training`` holds train the model; all rows are scored. A
     document is its words, A-Z lower-cased, and an end token, so a null or
-    empty text has one token. ``classes`` (at most 65,531) words have classes
-    of their own. Columns: id, trained, n_tokens, n_known (tokens seen in
-    training), train_tokens, base_score and score.
+    empty text has one token. Columns: id, trained, n_tokens, n_known (tokens
+    seen in training), train_tokens, base_score and score.
     """
-    spark = docs.sparkSession
-    rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(id_col, whole(text_col)).alias("row"),
-                       whole(text_col).alias("text"), F.coalesce(training, F.lit(False)).alias("trained"))
-    train = rows.where("trained").select("text")
-    words = saved(train.mapInArrow(_counted(lambda: lambda h: h, "word"), "word bigint, n bigint")
-                  .groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
-    total, types = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    top = [(r["word"], r["n"]) for r in most_frequent(words.where(F.col("word") != END_HASH), classes)]
-    ends = (words.where(F.col("word") == END_HASH).agg(F.sum("n")).first()[0]) or 0
-    frequent = spark.sparkContext.broadcast([w for w, _ in top])
-    top_counts = np.array([n for _, n in top], np.int64)
-    other = total - ends - int(top_counts.sum())
-    # The class of other words has one more count, for words never seen.
-    class_counts = np.concatenate([[other + 1, 0, ends], top_counts]).astype(np.int64)
-    with np.errstate(divide="ignore"):
-        log_share = np.log10(class_counts / class_counts.sum())
-    if not ends:
-        log_share[END] = log_share[OTHER]
-    shares = spark.createDataFrame([(i, float(n)) for i, n in enumerate(class_counts / class_counts.sum())],
-                                   "word int, share double")
-
-    pairs = saved(train.mapInArrow(_counted(lambda: Classes(frequent.value).pairs, "pair"), "pair bigint, n bigint")
-                  .groupBy("pair").agg(F.sum("n").alias("n"))
-                  .select(F.shiftright("pair", 16).cast("int").alias("context"),
-                          F.col("pair").bitwiseAND(0xFFFF).cast("int").alias("word"), "n"), "pair-counts")
-    of_counts = {r["n"]: r["count"] for r in pairs.where(F.col("n") <= DISCOUNTED + 1).groupBy("n").count().collect()}
-    context_counts = class_counts.copy()
-    context_counts[START] = ends
-    first, splits = _groups(np.maximum(context_counts, 1), tokens_per_task)
-    placing = spark.createDataFrame([(c, int(f), int(s)) for c, (f, s) in enumerate(zip(first, splits))],
-                                    "context int, first int, splits int")
-    model = saved(pair_model(pairs, shares, discounts(of_counts)).join(F.broadcast(placing), "context")
-                  .select(F.explode(F.sequence("first", F.col("first") + F.col("splits") - 1)).alias("task"),
-                          (F.shiftleft(F.col("context").cast("bigint"), 16) + F.col("word")).alias("pair"),
-                          F.col("logp").cast("float").alias("logp"))
-                  .repartition("task").sortWithinPartitions("task", "pair"), "pair-model")
-    where = spark.sparkContext.broadcast((first, splits))
-
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        classes_of = Classes(frequent.value)
-        starts, parts = where.value
-        for batch in _parts(batches):
-            docs_pairs = [classes_of.pairs(_hashed_words(t.as_py())) for t in batch.column(1)]
-            keys = batch.column(0).to_numpy()
-            every = np.concatenate(docs_pairs)
-            doc = np.repeat(np.arange(len(keys)), [len(p) for p in docs_pairs])
-            context = every >> np.uint32(16)
-            task = starts[context] + (keys[doc] % parts[context]).astype(np.int32)
-            order = np.argsort(task, kind="stable")
-            cuts = np.flatnonzero(np.diff(task[order])) + 1
-            out, block = [], int(np.bitwise_xor.reduce(keys))
-            for part in np.split(order, cuts):
-                ids, lengths = _sums(doc[part], np.ones(len(part), np.int64))
-                planes = every[part].view(np.uint8).reshape(-1, 4).T.tobytes()  # like bytes together pack better
-                out.append((int(task[part[0]]), block, keys[ids].tobytes(), lengths.astype(np.int32).tobytes(),
-                            pa.compress(planes, "zstd", asbytes=True)))
-            yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*out), [pa.int32(), pa.int64(), *[pa.binary()] * 3])],
-                                  names=["task", "block", "rows", "lengths", "pairs"])
-
-    sent = rows.select("row", "text").mapInArrow(send, "task int, block bigint, rows binary, lengths binary, pairs binary")
-
-    def look_up(events: pa.Table, table: pa.Table) -> pa.Table:
-        known, logp = table.column("pair").to_numpy(), table.column("logp").to_numpy()
-        order = np.argsort(known)
-        known, logp = np.append(known[order], 1 << 40), np.append(logp[order], 0).astype(float)
-        scores = []
-        for e in range(len(events)):
-            lengths = np.frombuffer(events.column("lengths")[e].as_py(), np.int32)
-            n = int(lengths.sum())
-            planes = pa.decompress(events.column("pairs")[e].as_py(), 4 * n, "zstd", asbytes=True)
-            pair = np.frombuffer(planes, np.uint8).reshape(4, n).T.copy().view(np.uint32).ravel().astype(np.int64)
-            order = np.argsort(pair)  # a search in order stays in the processor's cache
-            pair = pair[order]
-            at, back = np.searchsorted(known, pair), pair | BACKOFF
-            weight_at = np.searchsorted(known, back)
-            # An unseen pair takes its context's weight and the word's own share; an unseen context has weight 1.
-            weight = np.where(known[weight_at] == back, logp[weight_at], 0.0)
-            score = np.empty(n)
-            score[order] = np.where(known[at] == pair, logp[at], weight + log_share[pair & 0xFFFF])
-            scores.append(np.add.reduceat(score, np.cumsum(lengths) - lengths).tobytes())
-        return pa.table([events.column("block"), events.column("rows"), pa.array(scores, pa.binary())],
-                        names=["block", "rows", "scores"])
-
-    def add_up(answers: pa.Table) -> pa.Table:
-        joined = lambda name, kind: np.frombuffer(b"".join(answers.column(name).to_pylist()), kind)
-        ids, sums = _sums(joined("rows", np.int64), joined("scores", float))
-        return pa.table({"row": ids, "score": sums})
-
-    # The answers for a block of texts, at most PART_BYTES and one more text, meet again and give one row per text.
-    from_pairs = (sent.groupBy("task").cogroup(model.groupBy("task"))
-                  .applyInArrow(look_up, "block bigint, rows binary, scores binary")
-                  .groupBy("block").applyInArrow(add_up, "row bigint, score double")
-                  .groupBy("row").agg(F.sum("score").alias("pair_score")))
-
-    # Base scores: frequent words are looked up on the spot, the others meet their counts in a join.
-    log_base = np.log10(total + types + 1) if total else 0.0
-    word_counts = spark.sparkContext.broadcast(top_counts)
-
-    def local(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        classes_of = Classes(frequent.value)
-        logs = np.log10(np.concatenate([[1, 1, ends + 1], word_counts.value + 1]))
-        for batch in _parts(batches):
-            rare, out = [], []
-            for text in batch.column(1):
-                hashes = _hashed_words(text.as_py())
-                of = classes_of.of(hashes)
-                rare.append(hashes[of == OTHER])
-                out.append((len(of), int(np.count_nonzero(of != OTHER)) - (not ends), float(logs[of].sum())))
-            yield pa.record_batch([batch.column(0), *[pa.array(c) for c in zip(*out)],
-                                   pa.array(rare, pa.list_(pa.int64()))],
-                                  names=["row", "n_tokens", "n_frequent", "log_frequent", "rare"])
-
-    counted = saved(rows.select("row", "text").mapInArrow(
-        local, "row bigint, n_tokens bigint, n_frequent bigint, log_frequent double, rare array<bigint>"), "rare-words")
-    from_rare = (counted.select("row", F.explode("rare").alias("word")).join(words, "word")
-                 .groupBy("row").agg(F.count(F.lit(1)).alias("n_rare_known"), F.sum(F.log10(F.col("n") + 1)).alias("log_rare")))
-    # Repeated rows have added their parts to the same sums.
-    per_row = (counted.groupBy("row").agg(F.count(F.lit(1)).alias("copies"), F.first("n_tokens").alias("n_tokens"),
-                                          F.first("n_frequent").alias("n_frequent"), F.first("log_frequent").alias("log_frequent"),
-                                          F.first(F.size("rare")).alias("n_rare"))
-               .join(from_rare, "row", "left").join(from_pairs, "row", "left"))
-    log_rare = F.coalesce(F.col("log_rare") / F.col("copies"), F.lit(0.0))
-    rare_types = types - len(top) - (ends > 0)
-    scored = per_row.select(
-        "row", "n_tokens",
-        (F.col("n_frequent") + F.coalesce(F.col("n_rare_known") / F.col("copies"), F.lit(0)).cast("bigint")).alias("n_known"),
-        (F.col("log_frequent") + log_rare - F.col("n_tokens") * float(log_base)).alias("base_score"),
-        # Inside the class of other words, a word's share is its count plus one; unseen words share one count.
-        (F.col("pair_score") / F.col("copies") + log_rare
-         - F.col("n_rare") * float(np.log10(other + rare_types + 1))).alias("score"))
-    return (rows.select("id", "row", "trained").join(scored, "row")
-            .select(F.col("id").alias(id_col), "trained", "n_tokens", "n_known", F.lit(int(total)).alias("train_tokens"),
-                    "base_score", "score"))
+    id_type = docs.select(id_col).schema[0].dataType.simpleString()
+    layout = (f"block bigint, size bigint, ids array<{id_type}>, trained array<boolean>, "
+              "lengths binary, tokens binary, words binary")
+    blocks = saved(docs.select(F.col(id_col).alias("id"), whole(text_col).alias("text"),
+                               F.coalesce(training, F.lit(False)).alias("trained")).mapInArrow(_encode, layout), "text-blocks")
+    size = blocks.agg(F.sum("size")).first()[0] or 0
+    groups = max(2 * shuffle_partitions(docs.sparkSession), size // tokens_per_group)
+
+    def send_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(len(batch)):
+                yield pa.record_batch(_packets(batch.column("block")[row].as_py(), *Block(batch, row).counts(), groups))
+
+    counts = summed(blocks.mapInArrow(send_counts, PACKET), "training-counts")
+
+    def counts_of(block: Block, answers: pa.Table) -> tuple[list[np.ndarray], list[np.ndarray]]:
+        """The training counts of the block's words and of its pairs, and which of them this block stands for."""
+        n, own = _answers(answers, "training-counts", block.counts()[0], groups, 1)
+        return np.split(n, [len(block.words)]), np.split(own > 0, [len(block.words)])
+
+    def add_totals(table: pa.Table, answers: pa.Table) -> pa.Table:
+        block = Block(table)
+        (words, pairs), (own_words, own_pairs) = counts_of(block, answers)
+        words = words[own_words & (block.words != START)]
+        of_counts = np.bincount(np.minimum(pairs[own_pairs], DISCOUNTED + 2).astype(int), minlength=DISCOUNTED + 3)
+        totals = [int(words.sum()), int(np.count_nonzero(words)), *of_counts[1:DISCOUNTED + 2].tolist()]
+        return pa.table({"totals": pa.array([totals], pa.list_(pa.int64()))})
+
+    # The blocks meet their counts three times: saving both together would take more disk than it saves time.
+    totals = saved(blocks.groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(add_totals, "totals array<bigint>"), "totals")
+    total, types, *of_counts = (n or 0 for n in totals.agg(*[F.sum(F.get("totals", F.lit(i))) for i in range(DISCOUNTED + 3)]).first())
+    ratios = discounts(dict(enumerate(of_counts, 1)))
+
+    def send_contexts(table: pa.Table, answers: pa.Table) -> pa.Table:
+        block = Block(table)
+        (words, pairs), (_, own) = counts_of(block, answers)
+        own &= pairs > 0  # so that each pair adds to its context once
+        sums = [np.bincount(block.context[own], values[own], len(block.words))
+                for values in (kept_counts(pairs, ratios), words[block.word])]
+        return pa.table(_packets(table.column("block")[0].as_py(), block.words, np.stack(sums), groups))
+
+    contexts = summed(blocks.groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(send_contexts, PACKET), "context-sums")
+
+    def score(table: pa.Table, answers: pa.Table) -> pa.Table:
+        block = Block(table)
+        (words, pairs), _ = counts_of(block, answers)
+        smoothed = np.maximum(words, 1)  # words never seen share one count
+        kept, seen, _ = _answers(answers, "context-sums", block.words, groups, 2)
+        base, weight = context_weights(words, kept, seen / (total + 1))
+        with np.errstate(divide="ignore", invalid="ignore"):
+            logp = np.where(pairs > 0, np.log10(kept_counts(pairs, ratios) / base[block.context]),
+                            weight[block.context] + np.log10(smoothed[block.word] / (total + 1)))
+        known = words[block.tokens]
+        return pa.table([block.ids, block.trained, pa.array(block.lengths - 1, pa.int64()),
+                         pa.array(block.per_text((known > 0).astype(np.int64))),
+                         pa.array(block.per_text(np.log10(known + 1) - np.log10(total + types + 1))),
+                         pa.array(block.per_text(logp[block.pair_at]))],
+                        names=["id", "trained", "n_tokens", "n_known", "base_score", "score"])
+
+    scored = (blocks.groupBy("block").cogroup(counts.union(contexts).groupBy("block"))
+              .applyInArrow(score, f"id {id_type}, trained boolean, n_tokens bigint, n_known bigint, base_score double, score double"))
+    return scored.select(F.col("id").alias(id_col), "trained", "n_tokens", "n_known", F.lit(int(total)).alias("train_tokens"),
+                         "base_score", "score")

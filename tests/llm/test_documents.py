@@ -257,6 +257,41 @@ def test_scores_are_normalised_and_better_than_unigrams(spark, odd_docs):
     assert len(odd) == odd_docs.count() and all(math.isfinite(r["score"]) for r in odd)
 
 
+def test_every_word_has_its_own_pairs(spark):
+    # Made-up words: 70,000 that occur once or twice, each in a fixed order, so that what follows a word is known.
+    names = [f"w{i}" for i in range(70_000)]
+    rows = [(i, " ".join(names[i * 1000:(i + 1) * 1000])) for i in range(70)]
+    rows += [(100 + i, " ".join(names[i * 1500:i * 1500 + 1000])) for i in range(30)]
+    held = [(200, " ".join(names[69_000:69_050])), (201, " ".join(reversed(names[69_000:69_050]))), (202, "w5 new w69999"), (203, None)]
+    docs = spark.createDataFrame(rows + held, "doc_id long, text string").repartition(3)
+    got = {r["doc_id"]: r["score"] for r in katz.score_texts(docs, F.col("doc_id") < 200).collect()}
+
+    def pairs_of(text):
+        tokens = ["<start>", *(text or "").split(), "<end>"]
+        return list(zip(tokens, tokens[1:]))
+
+    pairs = collections.Counter(p for _, text in rows for p in pairs_of(text))
+    words = collections.Counter(w for _, text in rows for _, w in pairs_of(text))
+    ratios = katz.discounts(collections.Counter(pairs.values()))
+    total = words.total()
+    share = lambda w: max(words[w], 1) / (total + 1)
+    after = collections.defaultdict(list)
+    for (context, w), n in pairs.items():
+        after[context].append((n, n * ratios[n - 1] if n <= len(ratios) else n, share(w)))
+
+    def logp(context, w):
+        if context not in after:
+            return math.log10(share(w))
+        n, kept, seen = map(sum, zip(*after[context]))
+        base = n + 1 if kept > n - 1e-6 else n
+        if (count := pairs[context, w]):
+            return math.log10((count * ratios[count - 1] if count <= len(ratios) else count) / base)
+        return math.log10((1 - kept / base) / (1 - seen) * share(w))
+
+    for i, text in held + rows[:2] + rows[-2:]:
+        assert got[i] == pytest.approx(sum(logp(*p) for p in pairs_of(text)), rel=1e-6)
+
+
 def test_pair_probabilities_sum_to_one(spark):
     pairs = spark.createDataFrame([(3, 3, 1), (3, 4, 2), (3, 5, 9), (4, 3, 50), (5, 3, 1), (5, 4, 1), (5, 5, 1), (5, 6, 7)],
                                   "context int, word int, n long")
